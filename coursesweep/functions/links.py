@@ -60,7 +60,7 @@ def _attribute_value(tag: Column, attribute: str) -> Column:
     names = F.regexp_extract_all(tag, F.lit(_ATTR), 1)
     values = F.regexp_extract_all(tag, F.lit(_ATTR), 2)
     idx = F.array_position(F.transform(names, lambda n: F.lower(n)), attribute)
-    raw = F.when(idx > 0, F.element_at(values, idx.cast("int")))
+    raw = F.when(idx > 0, F.try_element_at(values, idx.cast("int")))
     return decode_entities(_unquote(raw))
 
 
@@ -150,3 +150,14 @@ def managed_store_id(url: Column) -> Column:
     """Store file id of a managed link: the first digit run after ``xid-``."""
     digits = F.regexp_extract(url, r"xid-([0-9]+)", 1)
     return F.when(digits != "", digits.try_cast("bigint"))
+
+
+def first_bad_link(body: Column, rules: LinkRules) -> Column:
+    """The first bad normalised link of a body (anchors, then images), or null.
+
+    The per-row form of the hard-link rule, for jobs that keep one finding per
+    item rather than exploding every link.
+    """
+    urls = F.transform(link_array(body), lambda link: normalize_url(link["raw_url"], rules))
+    bad = F.filter(urls, lambda u: is_bad_rule(link_rule(u, rules)))
+    return F.try_element_at(bad, F.lit(1))

@@ -294,3 +294,8 @@ def html_file_courses(spark: SparkSession, root: str, site: SiteProfile = DEFAUL
     courses = t.courses("course_id").select(F.col("pk1").alias("crsmain_pk1"), "course_id")
     return rows.join(courses, "crsmain_pk1", "left").select("course_id", "item_pk1", "files_pk1", "link_name")
 
+
+
+def bad_link_course_keys(t: LmsTables, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
+    """Keys of courses with at least one bad link in any current item (no ``<a`` test)."""
+    return _verdicts(t, site).where("bad").select("course_pk1").distinct()

@@ -377,3 +377,55 @@ def user_id_anomalies(spark: SparkSession, root: str) -> DataFrame:
         (F.col("email").isNull() | (strip_space(F.col("email")) == "")).alias("no_email"),
     )
     return out.where(F.col("bad_initial") | F.col("padded") | F.col("no_email"))
+
+
+# ---------------------------------------------------------------- digest
+
+def instructor_action_digest(spark: SparkSession, root: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
+    """One line per instructor with everything the audits ask them to fix.
+
+    forced_tests: distinct force-completion test items of their courses (all
+    terms, no initial restriction); bad_link_courses: their courses with a bad
+    link anywhere in current content; media_files: media-report files in their
+    course folders. Instructors with nothing to fix are omitted.
+    """
+    from coursesweep.plans.links import bad_link_course_keys
+    from coursesweep.plans.storage import media_file_rows
+    from coursesweep.functions.paths import first_segment_after
+
+    t = LmsTables(spark, root)
+    pairs = _roster(t, site).select("course_pk1", "users_pk1", "user_id", "email", "course_id")
+    people = pairs.groupBy("users_pk1", "user_id", "email").agg(F.countDistinct("course_pk1").alias("courses"))
+    forced = (
+        pairs.select("users_pk1", "course_pk1")
+        .join(forced_tests(t, None, site).select("course_pk1", "item_pk1"), "course_pk1")
+        .groupBy("users_pk1").agg(F.countDistinct("item_pk1").alias("forced_tests"))
+    )
+    bad = (
+        pairs.select("users_pk1", "course_pk1")
+        .join(bad_link_course_keys(t, site), "course_pk1")
+        .groupBy("users_pk1").agg(F.countDistinct("course_pk1").alias("bad_link_courses"))
+    )
+    media_per_course = (
+        media_file_rows(t, None, site.media_mb_threshold, site.media_extensions, site)
+        .groupBy(first_segment_after(F.col("full_path"), site.courses_root).alias("course_id"))
+        .agg(F.count(F.lit(1)).alias("_files"))
+    )
+    media = (
+        pairs.select("users_pk1", "course_id").distinct()
+        .join(media_per_course, "course_id")
+        .groupBy("users_pk1").agg(F.sum("_files").alias("media_files"))
+    )
+    zero = F.lit(0).cast("bigint")
+    digest = (
+        people.join(forced, "users_pk1", "left")
+        .join(bad, "users_pk1", "left")
+        .join(media, "users_pk1", "left")
+        .select(
+            "user_id", "email", "courses",
+            F.coalesce("forced_tests", zero).alias("forced_tests"),
+            F.coalesce("bad_link_courses", zero).alias("bad_link_courses"),
+            F.coalesce("media_files", zero).cast("bigint").alias("media_files"),
+        )
+    )
+    return digest.where((F.col("forced_tests") > 0) | (F.col("bad_link_courses") > 0) | (F.col("media_files") > 0))
