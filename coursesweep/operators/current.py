@@ -22,7 +22,7 @@ def latest_versions(
     map-side); the versions, optionally narrowed by ``where`` (a predicate or a
     function of the versions, e.g. a semi join), join it on the key
     alone, so both sides are hash-partitioned on ``key`` and the final
-    per-key dedup reuses that partitioning with no further exchange. Late-arriving
+    dedup of copies (a hash aggregate) reuses that partitioning. Late-arriving
     older versions never win, whatever the file order.
     """
     latest = versions.groupBy(key).agg(F.max(ts).alias("_latest_ts"))
@@ -34,11 +34,14 @@ def latest_versions(
         rows = where(versions)
     keep = [key, ts] + [c for c in cols if c not in (key, ts)]
     rows = rows.select(*keep)
+    # ">=" against the maximum means "equal", but unlike "==" it is not turned
+    # into a second join key, so the join stays partitioned on ``key`` alone and
+    # the copy-removing distinct below needs no exchange of its own.
     current = (
         rows.join(latest, key)
-        .where(F.col(ts) == F.col("_latest_ts"))
+        .where(F.col(ts) >= F.col("_latest_ts"))
         .drop("_latest_ts")
-        .dropDuplicates([key])
+        .distinct()
     )
     out = [key] + [c for c in cols if c != key]
     return current.select(*out)

@@ -62,27 +62,35 @@ def _course_terms(t: LmsTables) -> DataFrame:
     )
 
 
-def first_bad_link_per_course(judged: DataFrame) -> DataFrame:
-    """Per course, the bad link of the lowest item key, first in that item's order."""
-    bad = judged.where("bad")
-    return bad.groupBy("course_pk1").agg(
-        F.min_by("url", F.struct("item_pk1", "position")).alias("link_found")
-    )
-
-
-def _hardlink_findings(t: LmsTables, courses: DataFrame, site: SiteProfile) -> DataFrame:
-    """Hard-link findings (course_id, link_found) for the given courses (pk1, course_id)."""
+def _scanned_items(t: LmsTables, courses: DataFrame) -> DataFrame:
+    """Current items of the given courses whose body contains a lower-case ``<a``."""
     scoped = courses.select(F.col("pk1").alias("crsmain_pk1"))
 
     def in_scope(versions: DataFrame) -> DataFrame:
         return versions.where(F.col("main_data").contains("<a")).join(scoped, "crsmain_pk1", "left_semi")
 
-    items = t.current_contents("crsmain_pk1", "main_data", where=in_scope)
-    judged = judge_links(explode_links(
-        items.select(F.col("pk1").alias("item_pk1"), F.col("crsmain_pk1").alias("course_pk1"), "main_data")
-    ), site)
-    found = first_bad_link_per_course(judged)
-    return found.join(courses.select(F.col("pk1").alias("course_pk1"), "course_id"), "course_pk1").select(
+    return t.current_contents("crsmain_pk1", "main_data", where=in_scope)
+
+
+def item_first_bad(items: DataFrame, site: SiteProfile) -> DataFrame:
+    """Per item (pk1, crsmain_pk1, main_data): its first bad link, or no row.
+
+    Evaluated per row with array functions, so no per-link rows are created.
+    """
+    finding = L.first_bad_link(F.col("main_data"), site.links)
+    return items.select("pk1", "crsmain_pk1", finding.alias("finding")).where(F.col("finding").isNotNull())
+
+
+def _hardlink_findings(t: LmsTables, courses: DataFrame, site: SiteProfile) -> DataFrame:
+    """Hard-link findings (course_id, link_found) for the given courses (pk1, course_id).
+
+    Per course the finding of the lowest-key item having one; ``min_by`` is
+    combined map-side, so each task ships one row per course.
+    """
+    found = item_first_bad(_scanned_items(t, courses), site).groupBy("crsmain_pk1").agg(
+        F.min_by("finding", F.col("pk1")).alias("link_found")
+    )
+    return found.join(courses.select(F.col("pk1").alias("crsmain_pk1"), "course_id"), "crsmain_pk1").select(
         "course_id", "link_found"
     )
 
@@ -254,17 +262,9 @@ def hardlink_rate_by_term(spark: SparkSession, root: str, site: SiteProfile = DE
     prefix_len = len("1157") + len(f"-{site.institution}-")
     initial = F.substring(F.col("course_id"), prefix_len + 1, 1)
     scoped = in_inst.where((F.length("course_id") > prefix_len) & (initial >= "A") & (initial <= "Z"))
-    scoped_keys = scoped.select(F.col("course_pk1").alias("crsmain_pk1"))
-
-    def in_scope(versions: DataFrame) -> DataFrame:
-        return versions.where(F.col("main_data").contains("<a")).join(scoped_keys, "crsmain_pk1", "left_semi")
-
-    items = t.current_contents("crsmain_pk1", "main_data", where=in_scope)
+    items = _scanned_items(t, scoped.select(F.col("course_pk1").alias("pk1")))
     scanned = items.select(F.col("crsmain_pk1").alias("course_pk1")).distinct()
-    judged = judge_links(explode_links(
-        items.select(F.col("pk1").alias("item_pk1"), F.col("crsmain_pk1").alias("course_pk1"), "main_data")
-    ), site)
-    flagged = judged.where("bad").select("course_pk1").distinct()
+    flagged = item_first_bad(items, site).select(F.col("crsmain_pk1").alias("course_pk1")).distinct()
     per_course = (
         in_inst.select("course_pk1", "term")
         .join(scanned.withColumn("_scanned", F.lit(1)), "course_pk1", "left")

@@ -1,12 +1,18 @@
-"""The queries by name, as the tests use them."""
+"""The queries by name, as the tests use them: public functions of (spark, root)."""
 
 from __future__ import annotations
 
+import inspect
+
 from coursesweep.plans import content, domains, links, roster, storage
 
 QUERIES = {}
 for module in (content, domains, links, roster, storage):
-    for name in dir(module):
-        fn = getattr(module, name)
-        if callable(fn) and getattr(fn, "__module__", None) == module.__name__ and not name.startswith("_"):
+    for name, fn in inspect.getmembers(module, inspect.isfunction):
+        if fn.__module__ != module.__name__ or name.startswith("_"):
+            continue
+        if list(inspect.signature(fn).parameters)[:2] == ["spark", "root"]:
             QUERIES[name] = fn
+
+# Queries that run jobs while they are being built (the tree walk materialises its levels).
+EAGER = {"content_item_paths", "content_tree_integrity", "force_completion_report"}
