@@ -20,6 +20,7 @@ only recomputes the current level.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,19 @@ from coursesweep.session import checkpoint_dir
 WALK_COLUMNS = ("id", "depth", "top_id", "labels", "broken", "in_cycle")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    The frame is persisted first so the checkpoint writes the cached rows
+    instead of recomputing the join that produced them; the cache is dropped
+    once the checkpoint files exist.
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    saved = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return saved
+
+
 def ancestor_walk(spark: SparkSession, nodes: DataFrame, max_levels: int = 100_000) -> DataFrame:
     """Walk every node of ``nodes(id, parent, label)`` to its topmost ancestor.
 
@@ -43,13 +57,13 @@ def ancestor_walk(spark: SparkSession, nodes: DataFrame, max_levels: int = 100_0
     tagged = (
         n.join(known, F.col("parent") == F.col("_pid"), "left")
         .select("id", "parent", "label", F.col("_pid").isNotNull().alias("parent_found"))
-        .checkpoint()
+        .transform(materialize)
     )
     children = (
         tagged.where("parent_found")
         .select("id", "parent", "label")
         .repartition("parent")
-        .checkpoint()
+        .transform(materialize)
     )
 
     frontier = tagged.where(~F.col("parent_found")).select(
@@ -59,8 +73,9 @@ def ancestor_walk(spark: SparkSession, nodes: DataFrame, max_levels: int = 100_0
         F.col("id").alias("top_id"),
         F.array().cast("array<string>").alias("labels"),
         F.col("parent").isNotNull().alias("broken"),
-    ).checkpoint()
+    ).transform(materialize)
     levels = [frontier]
+    reached_count = frontier.count()
     for _ in range(max_levels):
         step = frontier.select(
             F.col("id").alias("parent"),
@@ -72,10 +87,12 @@ def ancestor_walk(spark: SparkSession, nodes: DataFrame, max_levels: int = 100_0
         frontier = (
             children.join(step, "parent")
             .select("id", "label", "depth", "top_id", "labels", "broken")
-            .checkpoint()
+            .transform(materialize)
         )
-        if frontier.isEmpty():
+        level_count = frontier.count()
+        if level_count == 0:
             break
+        reached_count += level_count
         levels.append(frontier)
     else:
         raise RuntimeError(f"forest deeper than {max_levels} levels")
@@ -83,9 +100,9 @@ def ancestor_walk(spark: SparkSession, nodes: DataFrame, max_levels: int = 100_0
     reached = _union(levels).select(
         "id", "depth", "top_id", "labels", "broken", F.lit(False).alias("in_cycle")
     )
-    remainder = children.join(reached.select("id"), "id", "left_anti").checkpoint()
-    if remainder.isEmpty():
+    if reached_count == tagged.count():
         return reached
+    remainder = children.join(reached.select("id"), "id", "left_anti").transform(materialize)
     return reached.unionByName(_walk_cycles(remainder, max_levels))
 
 
@@ -107,26 +124,26 @@ def _walk_cycles(remainder: DataFrame, max_levels: int) -> DataFrame:
             F.col("p.label").alias("next_label"),
         )
         .repartition("cur")
-        .checkpoint()
+        .transform(materialize)
     )
     active = remainder.select(
         "id",
         F.col("id").alias("cur"),
         F.array("id").alias("visited"),
         F.array().cast("array<string>").alias("up_labels"),
-    ).checkpoint()
+    ).transform(materialize)
     done = []
     for _ in range(max_levels):
         moved = active.join(step_of, "cur").withColumn(
             "_stop", F.array_contains("visited", F.col("next"))
-        ).checkpoint()
+        ).transform(materialize)
         done.append(moved.where("_stop").select("id", "cur", "up_labels"))
         active = moved.where(~F.col("_stop")).select(
             "id",
             F.col("next").alias("cur"),
             F.concat("visited", F.array("next")).alias("visited"),
             F.concat("up_labels", F.array("next_label")).alias("up_labels"),
-        ).checkpoint()
+        )
         if active.isEmpty():
             break
     else:

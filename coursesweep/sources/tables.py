@@ -22,8 +22,27 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+_CHECKED: set[tuple[str, str, int, int]] = set()
+
+
+def _path_state(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Modification time and length of a path, read from the file system (no job)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    status = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath)
+    return status.getModificationTime(), status.getLen()
+
+
 def check_schema(spark: SparkSession, name: str, path: str) -> None:
-    """Compare the files' own schema (read from one footer) with the declared one."""
+    """Compare the files' own schema (read from one footer) with the declared one.
+
+    Reading a footer is a small Spark job, so a path that was already checked
+    and has not changed since (same modification time and length) is not
+    checked again within the process.
+    """
+    key = (name, path, *_path_state(spark, path))
+    if key in _CHECKED:
+        return
     found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
     for field in SCHEMAS[name].fields:
         if field.name not in found:
@@ -33,6 +52,7 @@ def check_schema(spark: SparkSession, name: str, path: str) -> None:
                 f"{name}: column {field.name} is {found[field.name].simpleString()}, "
                 f"expected {field.dataType.simpleString()}"
             )
+    _CHECKED.add(key)
 
 
 def read_table(spark: SparkSession, root: str, name: str, check: bool = True) -> DataFrame:
