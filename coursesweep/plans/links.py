@@ -35,11 +35,11 @@ def explode_links(items: DataFrame, body_col: str = "main_data") -> DataFrame:
     )
 
 
-def judge_links(links: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
+def classify_links(links: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """Adds the normalised ``url``, its ``rule`` and ``bad``."""
-    judged = links.withColumn("url", L.normalize_url(F.col("raw_url"), site.links))
-    judged = judged.withColumn("rule", L.link_rule(F.col("url"), site.links))
-    return judged.withColumn("bad", L.is_bad_rule(F.col("rule")))
+    classified = links.withColumn("url", L.normalize_url(F.col("raw_url"), site.links))
+    classified = classified.withColumn("rule", L.link_rule(F.col("url"), site.links))
+    return classified.withColumn("bad", L.is_bad_rule(F.col("rule")))
 
 
 def _inventory(t: LmsTables, where=None) -> DataFrame:
@@ -53,7 +53,7 @@ def _inventory(t: LmsTables, where=None) -> DataFrame:
 
 
 def _verdicts(t: LmsTables, site: SiteProfile, where=None) -> DataFrame:
-    return judge_links(_inventory(t, where), site)
+    return classify_links(_inventory(t, where), site)
 
 
 def _course_terms(t: LmsTables) -> DataFrame:
@@ -129,7 +129,7 @@ def link_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def link_verdicts(spark: SparkSession, root: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
-    """Each extracted link normalised and judged by the ordered unmanaged-link rules."""
+    """Each extracted link normalised and classified by the ordered unmanaged-link rules."""
     return _verdicts(LmsTables(spark, root), site).select("item_pk1", "position", "url", "rule", "bad")
 
 
@@ -137,11 +137,11 @@ def bad_links_by_item(spark: SparkSession, root: str, site: SiteProfile = DEFAUL
     """Every bad link of every course and term, for follow-up by course staff."""
     t = LmsTables(spark, root)
     items = t.current_contents("crsmain_pk1", "title", "main_data", where=F.col("main_data").isNotNull())
-    judged = judge_links(explode_links(
+    classified = classify_links(explode_links(
         items.select(F.col("pk1").alias("item_pk1"), F.col("crsmain_pk1").alias("course_pk1"), "title", "main_data")
     ), site).where("bad")
     courses = t.courses("course_id").select(F.col("pk1").alias("course_pk1"), "course_id")
-    return judged.join(courses, "course_pk1", "left").select(
+    return classified.join(courses, "course_pk1", "left").select(
         "course_id", "item_pk1", "title", "position", "url", "rule"
     )
 
@@ -149,8 +149,8 @@ def bad_links_by_item(spark: SparkSession, root: str, site: SiteProfile = DEFAUL
 def link_rule_counts(spark: SparkSession, root: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """Links per term and verdict rule, to track link hygiene across terms."""
     t = LmsTables(spark, root)
-    judged = _verdicts(t, site).join(_course_terms(t).select("course_pk1", "term"), "course_pk1", "left")
-    return judged.groupBy("term", "rule").agg(
+    classified = _verdicts(t, site).join(_course_terms(t).select("course_pk1", "term"), "course_pk1", "left")
+    return classified.groupBy("term", "rule").agg(
         F.count(F.lit(1)).alias("links"),
         F.countDistinct("item_pk1").alias("items"),
         F.countDistinct("course_pk1").alias("courses"),
@@ -159,8 +159,8 @@ def link_rule_counts(spark: SparkSession, root: str, site: SiteProfile = DEFAULT
 
 def embedded_host_usage(spark: SparkSession, root: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """Per external host linked from content: links, items and courses using it."""
-    judged = _verdicts(LmsTables(spark, root), site)
-    hosts = judged.select("item_pk1", "course_pk1", L.url_host(F.col("url")).alias("host")).where(
+    classified = _verdicts(LmsTables(spark, root), site)
+    hosts = classified.select("item_pk1", "course_pk1", L.url_host(F.col("url")).alias("host")).where(
         F.col("host").isNotNull()
     )
     return hosts.groupBy("host").agg(
@@ -179,8 +179,8 @@ def distinct_link_hosts_approx(
     inside a 5% tolerance, with sketches of a few kilobytes per term.
     """
     t = LmsTables(spark, root)
-    judged = _verdicts(t, site)
-    hosts = judged.select("course_pk1", L.url_host(F.col("url")).alias("host")).where(F.col("host").isNotNull())
+    classified = _verdicts(t, site)
+    hosts = classified.select("course_pk1", L.url_host(F.col("url")).alias("host")).where(F.col("host").isNotNull())
     with_term = hosts.join(_course_terms(t).select("course_pk1", "term"), "course_pk1", "left")
     return with_term.groupBy("term").agg(
         F.approx_count_distinct("host", rsd).cast("bigint").alias("hosts_estimate")

@@ -45,8 +45,8 @@ VERDICT_CASES = [
 def test_verdict_cases(spark):
     rows = [(raw,) for raw, _, _ in VERDICT_CASES] + [(None,)]
     df = spark.createDataFrame(rows, "raw_url string")
-    judged = links.judge_links(df, DEFAULT_SITE).collect()
-    got = {r.raw_url: (r.url, r.rule, r.bad) for r in judged}
+    classified = links.classify_links(df, DEFAULT_SITE).collect()
+    got = {r.raw_url: (r.url, r.rule, r.bad) for r in classified}
     for raw, rule, url in VERDICT_CASES:
         expected_url = None if url == "<null>" else (url or raw.lower())
         assert got[raw] == (expected_url, rule, rule in L.BAD_RULES), raw
