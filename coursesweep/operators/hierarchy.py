@@ -29,17 +29,24 @@ from coursesweep.session import checkpoint_dir
 WALK_COLUMNS = ("id", "depth", "top_id", "labels", "broken", "in_cycle")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """Compute ``df`` once, cut its lineage with a reliable checkpoint, and count it.
 
-    The frame is persisted first so the checkpoint writes the cached rows
-    instead of recomputing the join that produced them; the cache is dropped
-    once the checkpoint files exist.
+    The frame is persisted so the checkpoint writes the cached rows instead of
+    recomputing the join that produced them; the count that fills the cache
+    also triggers the checkpoint, and the cache is dropped once the checkpoint
+    files exist.
     """
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    saved = cached.checkpoint(eager=True)
+    saved = cached.checkpoint(eager=False)
+    rows = saved.count()
     cached.unpersist()
-    return saved
+    return saved, rows
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """``materialize_counted`` without the count."""
+    return materialize_counted(df)[0]
 
 
 def ancestor_walk(spark: SparkSession, nodes: DataFrame, max_levels: int = 100_000) -> DataFrame:
@@ -54,10 +61,9 @@ def ancestor_walk(spark: SparkSession, nodes: DataFrame, max_levels: int = 100_0
     checkpoint_dir(spark)
     n = nodes.select("id", "parent", "label")
     known = n.select(F.col("id").alias("_pid"))
-    tagged = (
+    tagged, node_count = materialize_counted(
         n.join(known, F.col("parent") == F.col("_pid"), "left")
         .select("id", "parent", "label", F.col("_pid").isNotNull().alias("parent_found"))
-        .transform(materialize)
     )
     children = (
         tagged.where("parent_found")
@@ -66,16 +72,15 @@ def ancestor_walk(spark: SparkSession, nodes: DataFrame, max_levels: int = 100_0
         .transform(materialize)
     )
 
-    frontier = tagged.where(~F.col("parent_found")).select(
+    frontier, reached_count = materialize_counted(tagged.where(~F.col("parent_found")).select(
         "id",
         "label",
         F.lit(0).alias("depth"),
         F.col("id").alias("top_id"),
         F.array().cast("array<string>").alias("labels"),
         F.col("parent").isNotNull().alias("broken"),
-    ).transform(materialize)
+    ))
     levels = [frontier]
-    reached_count = frontier.count()
     for _ in range(max_levels):
         step = frontier.select(
             F.col("id").alias("parent"),
@@ -84,12 +89,9 @@ def ancestor_walk(spark: SparkSession, nodes: DataFrame, max_levels: int = 100_0
             "top_id",
             "broken",
         )
-        frontier = (
-            children.join(step, "parent")
-            .select("id", "label", "depth", "top_id", "labels", "broken")
-            .transform(materialize)
+        frontier, level_count = materialize_counted(
+            children.join(step, "parent").select("id", "label", "depth", "top_id", "labels", "broken")
         )
-        level_count = frontier.count()
         if level_count == 0:
             break
         reached_count += level_count
@@ -100,7 +102,7 @@ def ancestor_walk(spark: SparkSession, nodes: DataFrame, max_levels: int = 100_0
     reached = _union(levels).select(
         "id", "depth", "top_id", "labels", "broken", F.lit(False).alias("in_cycle")
     )
-    if reached_count == tagged.count():
+    if reached_count == node_count:
         return reached
     remainder = children.join(reached.select("id"), "id", "left_anti").transform(materialize)
     return reached.unionByName(_walk_cycles(remainder, max_levels))

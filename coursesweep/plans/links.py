@@ -72,24 +72,27 @@ def _scanned_items(t: LmsTables, courses: DataFrame) -> DataFrame:
     return t.current_contents("crsmain_pk1", "main_data", where=in_scope)
 
 
-def item_first_bad(items: DataFrame, site: SiteProfile) -> DataFrame:
-    """Per item (pk1, crsmain_pk1, main_data): its first bad link, or no row.
-
-    Evaluated per row with array functions, so no per-link rows are created.
+def course_first_bad(items: DataFrame, site: SiteProfile) -> DataFrame:
+    """Per course of ``items`` (pk1, crsmain_pk1, main_data): scanned, and its finding.
+
+    ``link_found`` is the first bad link of the lowest-key item that has one
+    (null when none has). The per-item finding is evaluated once per item with
+    array functions, and no filter refers to it: a filter on the parsed value
+    would be pushed below the latest-version join into the scan and parse
+    every version there. Items without a finding get a null ordering key, which
+    ``min_by`` skips; it is combined map-side, so each task ships one row per
+    course.
     """
     finding = L.first_bad_link(F.col("main_data"), site.links)
-    return items.select("pk1", "crsmain_pk1", finding.alias("finding")).where(F.col("finding").isNotNull())
+    per_item = items.select("pk1", "crsmain_pk1", finding.alias("finding"))
+    return per_item.groupBy("crsmain_pk1").agg(
+        F.min_by("finding", F.when(F.col("finding").isNotNull(), F.col("pk1"))).alias("link_found")
+    )
 
 
 def _hardlink_findings(t: LmsTables, courses: DataFrame, site: SiteProfile) -> DataFrame:
-    """Hard-link findings (course_id, link_found) for the given courses (pk1, course_id).
-
-    Per course the finding of the lowest-key item having one; ``min_by`` is
-    combined map-side, so each task ships one row per course.
-    """
-    found = item_first_bad(_scanned_items(t, courses), site).groupBy("crsmain_pk1").agg(
-        F.min_by("finding", F.col("pk1")).alias("link_found")
-    )
+    """Hard-link findings (course_id, link_found) for the given courses (pk1, course_id)."""
+    found = course_first_bad(_scanned_items(t, courses), site).where(F.col("link_found").isNotNull())
     return found.join(courses.select(F.col("pk1").alias("crsmain_pk1"), "course_id"), "crsmain_pk1").select(
         "course_id", "link_found"
     )
@@ -262,9 +265,9 @@ def hardlink_rate_by_term(spark: SparkSession, root: str, site: SiteProfile = DE
     prefix_len = len("1157") + len(f"-{site.institution}-")
     initial = F.substring(F.col("course_id"), prefix_len + 1, 1)
     scoped = in_inst.where((F.length("course_id") > prefix_len) & (initial >= "A") & (initial <= "Z"))
-    items = _scanned_items(t, scoped.select(F.col("course_pk1").alias("pk1")))
-    scanned = items.select(F.col("crsmain_pk1").alias("course_pk1")).distinct()
-    flagged = item_first_bad(items, site).select(F.col("crsmain_pk1").alias("course_pk1")).distinct()
+    per_scanned = course_first_bad(_scanned_items(t, scoped.select(F.col("course_pk1").alias("pk1"))), site)
+    scanned = per_scanned.select(F.col("crsmain_pk1").alias("course_pk1"))
+    flagged = per_scanned.where(F.col("link_found").isNotNull()).select(F.col("crsmain_pk1").alias("course_pk1"))
     per_course = (
         in_inst.select("course_pk1", "term")
         .join(scanned.withColumn("_scanned", F.lit(1)), "course_pk1", "left")
