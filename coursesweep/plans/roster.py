@@ -429,3 +429,25 @@ def instructor_action_digest(spark: SparkSession, root: str, site: SiteProfile =
         )
     )
     return digest.where((F.col("forced_tests") > 0) | (F.col("bad_link_courses") > 0) | (F.col("media_files") > 0))
+
+
+def stale_course_notices(
+    spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, days: int = 365,
+    site: SiteProfile = DEFAULT_SITE,
+) -> DataFrame:
+    """Stale non-credit courses with each instructor to notify before the course is removed.
+
+    One row per stale course and instructor (role ``P``, existing user); a
+    stale course without instructors keeps one row with null contact columns
+    so it is not silently dropped from the notice run. Sorted by course id,
+    then user id.
+    """
+    t = LmsTables(spark, root)
+    stale = stale_course_rows(t, as_of, days, site).select("course_pk1", "course_id", "course_name", "last_access").distinct()
+    users = t["users"].select(F.col("pk1").alias("users_pk1"), "user_id", "firstname", "lastname", "email")
+    contacts = instructor_pairs(t, site).join(users, "users_pk1")
+    return (
+        stale.join(contacts, "course_pk1", "left")
+        .select("course_id", "course_name", "last_access", "user_id", "firstname", "lastname", "email")
+        .orderBy("course_id", F.col("user_id").asc_nulls_last())
+    )
