@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursesweep.config import DEFAULT_SITE, SiteProfile
+from coursesweep.functions.filters import content_type_filter
 from coursesweep.functions.terms import term_of
 from coursesweep.operators.current import latest_versions
 from coursesweep.operators.hierarchy import ancestor_walk
@@ -144,7 +145,9 @@ def content_tree_integrity(spark: SparkSession, root: str, site: SiteProfile = D
 # ---------------------------------------------------------------- assessments
 
 def _test_items(t: LmsTables, site: SiteProfile) -> DataFrame:
-    return t.current_contents("crsmain_pk1", where=F.col("cnthndlr_handle").like(site.test_handler_like)).select(
+    return t.current_contents(
+        "crsmain_pk1", where=content_type_filter(F.col("cnthndlr_handle"), site.test_handler_like)
+    ).select(
         F.col("pk1").alias("item_pk1"), F.col("crsmain_pk1").alias("item_course_pk1")
     )
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from coursesweep.config import DEFAULT_SITE, SiteProfile, validate_term
 from coursesweep.functions import links as L
+from coursesweep.functions.filters import body_search, content_type_filter, filename_match
 from coursesweep.functions.terms import in_scanned_scope, term_of
 from coursesweep.sources.tables import LmsTables
 
@@ -67,7 +68,7 @@ def _scanned_items(t: LmsTables, courses: DataFrame) -> DataFrame:
     scoped = courses.select(F.col("pk1").alias("crsmain_pk1"))
 
     def in_scope(versions: DataFrame) -> DataFrame:
-        return versions.where(F.col("main_data").contains("<a")).join(scoped, "crsmain_pk1", "left_semi")
+        return versions.where(body_search(F.col("main_data"), "<a")).join(scoped, "crsmain_pk1", "left_semi")
 
     return t.current_contents("crsmain_pk1", "main_data", where=in_scope)
 
@@ -102,7 +103,9 @@ def _html_file_items(t: LmsTables, site: SiteProfile, courses: DataFrame | None
     """Current available file items joined to the HTML files they deploy (not e-reserve pages)."""
 
     def deployable(versions: DataFrame) -> DataFrame:
-        out = versions.where((F.col("available_ind") == "Y") & (F.col("cnthndlr_handle") == site.file_handler))
+        out = versions.where(
+            content_type_filter(F.col("cnthndlr_handle"), site.file_handler, available=F.col("available_ind"))
+        )
         if courses is not None:
             out = out.join(courses.select(F.col("pk1").alias("crsmain_pk1")), "crsmain_pk1", "left_semi")
         return out
@@ -112,7 +115,7 @@ def _html_file_items(t: LmsTables, site: SiteProfile, courses: DataFrame | None
         F.col("course_contents_pk1").alias("pk1"), "files_pk1"
     ).distinct()
     files = t["files"].where(
-        F.col("link_name").contains(".htm") & ~F.col("link_name").rlike(site.ereserve_loose)
+        body_search(F.col("link_name"), ".htm") & filename_match(F.col("link_name"), site.ereserve_loose, negate=True)
     ).select(F.col("pk1").alias("files_pk1"), "link_name")
     return (
         items.select("pk1", "crsmain_pk1")

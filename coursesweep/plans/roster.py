@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursesweep.config import DEFAULT_SITE, SiteProfile, validate_term
+from coursesweep.functions.filters import body_search, content_type_filter, inactive_since, suffix_filter
 from coursesweep.functions.terms import (
     course_kind,
     id_prefix,
@@ -63,16 +64,15 @@ def course_instructor_roster(spark: SparkSession, root: str, site: SiteProfile =
 
 def stale_course_rows(t: LmsTables, as_of: dt.date, days: int, site: SiteProfile) -> DataFrame:
     """Stale-course rows plus the course key (``course_pk1``)."""
-    cutoff = dt.datetime.combine(as_of, dt.time()) - dt.timedelta(days=days)
     courses = t.courses("course_id", "course_name", "dtcreated").where(
-        ~F.col("course_id").endswith(site.sis_suffix) & ~F.col("course_id").endswith(site.content_suffix)
+        suffix_filter(F.col("course_id"), exclude=(site.sis_suffix, site.content_suffix))
     )
     accesses = t.enrolments("crsmain_pk1", "last_access_date").where(F.col("last_access_date").isNotNull())
     maxima = (
         accesses.groupBy("crsmain_pk1")
         .agg(F.max("last_access_date").alias("_max"))
         .join(courses.withColumnRenamed("pk1", "crsmain_pk1"), "crsmain_pk1")
-        .where((F.col("_max") <= F.lit(cutoff).cast("timestamp_ntz")) & (F.col("_max") > F.col("dtcreated")))
+        .where(inactive_since(F.col("_max"), F.col("dtcreated"), as_of, days))
     )
     tied = rows_at_group_max(
         accesses, ["crsmain_pk1"], "last_access_date",
@@ -109,7 +109,7 @@ def forced_tests(t: LmsTables, term: str | None, site: SiteProfile) -> DataFrame
     Columns: item_pk1, course_pk1, course_id, course_name, test_name.
     """
     items = t.current_contents(
-        "title", where=F.col("cnthndlr_handle").like(site.test_handler_like)
+        "title", where=content_type_filter(F.col("cnthndlr_handle"), site.test_handler_like)
     ).select(F.col("pk1").alias("item_pk1"), F.col("title").alias("test_name"))
     links = t.links("course_contents_pk1", "link_source_table", "link_source_pk1").where(
         F.col("link_source_table") == site.assessment_table
@@ -197,7 +197,7 @@ def integration_usage_report(
 ) -> DataFrame:
     """Instructors, courses and item titles using a content integration, in every term."""
     t = LmsTables(spark, root)
-    items = t.current_contents("crsmain_pk1", "title", where=F.col("cnthndlr_handle") == handler)
+    items = t.current_contents("crsmain_pk1", "title", where=content_type_filter(F.col("cnthndlr_handle"), handler))
     return _items_with_instructors(t, items, site).orderBy("user_id", "course_id")
 
 
@@ -213,7 +213,7 @@ def embedded_url_usage_report(
     )
 
     def mentions(versions: DataFrame) -> DataFrame:
-        return versions.where(F.col("main_data").contains(url)).join(scoped, "crsmain_pk1", "left_semi")
+        return versions.where(body_search(F.col("main_data"), url)).join(scoped, "crsmain_pk1", "left_semi")
 
     items = t.current_contents("crsmain_pk1", "title", where=mentions)
     return _items_with_instructors(t, items, site).orderBy(

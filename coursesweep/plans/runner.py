@@ -85,7 +85,9 @@ def run_reports_for_term(
         written = spark.read.parquet(data)
         order = EXPORT_ORDER.get(report)
         export = written.orderBy(*order()) if order else written
-        write_report(export, f"{out_dir}/export", report, None if report_term == "all" else term, run_ts)
+        write_report(
+            export, f"{out_dir}/export", report, None if report_term == "all" else term, run_ts, labelled=True
+        )
         rows = written.agg(F.count(F.lit(1)).alias("rows"))
         rows.select(F.lit(report_term).alias("term"), "rows").write.mode("overwrite").parquet(entry)
     return spark.read.parquet(manifest).select("report", "term", F.col("rows").cast("bigint").alias("rows"))

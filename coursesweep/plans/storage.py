@@ -12,23 +12,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coursesweep.config import DEFAULT_SITE, TERM_PATTERN, SiteProfile, validate_term
+from coursesweep.functions.filters import filename_match, is_live, large_or_media, media_name
 from coursesweep.functions.paths import first_segment_after, folder_prefixes
 from coursesweep.functions.sizes import size_mb
 from coursesweep.operators.relational import not_in, single_entry_id
 from coursesweep.sources.tables import LmsTables
 
 
-def media_name(file_name, extensions) -> F.Column:
-    """At least one character, a dot and one of the extensions at the very end, any case."""
-    alternatives = "|".join(extensions)
-    return file_name.rlike(rf"(?i)\A.+\.({alternatives})\z")
-
-
-def is_live(mime_type) -> F.Column:
-    """A stored object that is typed and not in the trash."""
-    return mime_type.isNotNull() & (mime_type != "trash")
-
-
 def _catalog(t: LmsTables) -> DataFrame:
     return t["xyf_urls"].join(t["xyf_files"], "file_id")
 
@@ -45,14 +35,8 @@ def store_file_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 def media_file_rows(t: LmsTables, term: str | None, mb_threshold: int, extensions, site: SiteProfile) -> DataFrame:
     prefix = f"{site.courses_root}/" + (site.term_prefix(term) if term else "")
-    size = F.col("file_size")
-    keep = (
-        is_live(F.col("mime_type"))
-        & F.col("full_path").startswith(prefix)
-        & (
-            ((size > F.lit(1_000_000)) & media_name(F.col("file_name"), extensions))
-            | (size > F.lit(mb_threshold * 1_000_000))
-        )
+    keep = F.col("full_path").startswith(prefix) & large_or_media(
+        F.col("file_name"), F.col("file_size"), F.col("mime_type"), extensions, mb_threshold
     )
     return _catalog(t).where(keep)
 
@@ -91,7 +75,7 @@ def ereserve_html_files(
     return (
         urls.where(
             F.col("full_path").startswith(f"{site.courses_root}/{site.term_prefix(term)}")
-            & F.col("file_name").rlike(site.ereserve_strict)
+            & filename_match(F.col("file_name"), site.ereserve_strict)
         )
         .select("file_name", "full_path")
         .distinct()

@@ -17,6 +17,30 @@ from coursesweep.session import scratch_path
 
 NULL_TEXT = "N/A"
 
+# Column headings of the exported reports, in output order.
+REPORT_LABELS: dict[str, dict[str, str]] = {
+    "stale_courses_report": {
+        "last_access": "last access", "date_created": "date created",
+        "course_id": "course id", "course_name": "course name",
+    },
+    "force_completion_report": {
+        "user_id": "PI UID", "first_name": "PI First Name", "last_name": "PI Last Name",
+        "email": "PI Email", "course_id": "Course ID", "course_name": "Course Name",
+        "test_name": "Test Name", "path": "Path to Test",
+    },
+    "hardlinks_report": {"course_id": "course id", "link_found": "link found"},
+    "hardlinks_greedy_report": {"course_id": "course id", "link_found": "link found"},
+    "media_files_report": {
+        "file_path": "file path", "file_name": "file name", "size_mb": "size (mb)", "mime_type": "mime type",
+    },
+    "orphaned_internal_report": {"course_id": "course id", "size_mb": "size (mb)", "path": "path"},
+}
+
+
+def label_columns(df: DataFrame, labels: dict[str, str]) -> DataFrame:
+    """Select, order and rename columns: ``labels`` maps column name to heading."""
+    return df.select(*[F.col(name).alias(heading) for name, heading in labels.items()])
+
 
 def report_name(report: str, term: str | None, run_ts: dt.datetime, mode: str | None = None) -> str:
     """``stale_courses_report_all_20160701-000000`` style name."""
@@ -31,11 +55,15 @@ def write_report(
     term: str | None = None,
     run_ts: dt.datetime | None = None,
     mode: str | None = None,
+    labelled: bool = False,
 ) -> str:
     """Write ``df`` as a headed CSV report and return the folder written.
 
-    Array columns are written as their elements joined by ``; ``.
+    Array columns are written as their elements joined by ``; ``. With
+    ``labelled`` the report's human-readable headings are used when known.
     """
+    if labelled and report in REPORT_LABELS:
+        df = label_columns(df, REPORT_LABELS[report])
     run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
     path = f"{out_dir.rstrip('/')}/{report_name(report, term, run_ts, mode)}"
     cols = [

@@ -63,6 +63,31 @@ def read_table(spark: SparkSession, root: str, name: str, check: bool = True) ->
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def load_tables(
+    spark: SparkSession, location: str, fmt: str = "parquet", options: dict[str, str] | None = None,
+    names=None,
+) -> dict[str, DataFrame]:
+    """Every extract table under ``location`` (``<location>/<table>.<fmt>``) with its declared schema.
+
+    Any file format Spark reads works (``parquet``, ``orc``, ``json``, ``csv``
+    with ``options={"header": "true"}``); Parquet files are also checked
+    against the declared schema before use. For the live database see
+    ``sources.jdbc.read_jdbc_table``.
+    """
+    from coursesweep.sources.schemas import TABLE_NAMES
+
+    out = {}
+    for name in names or TABLE_NAMES:
+        if fmt == "parquet":
+            out[name] = read_table(spark, location, name)
+        else:
+            out[name] = (
+                spark.read.format(fmt).options(**(options or {})).schema(SCHEMAS[name])
+                .load(f"{location.rstrip('/')}/{name}.{fmt}")
+            )
+    return out
+
+
 class LmsTables:
     """Lazy access to the extract tables of one root folder, plus shared views."""
 

@@ -35,3 +35,23 @@ def test_read_checks_declared_schema(spark, scratch):
         "overwrite").parquet(f"{scratch}/files.parquet")
     with pytest.raises(SchemaMismatch):
         read_table(spark, scratch, "files")
+
+
+def test_load_tables_reads_other_formats(spark, scratch):
+    from coursesweep.sources.tables import load_tables
+
+    spark.createDataFrame([(1, "a.html", 10)], "pk1 bigint, link_name string, file_size bigint").write.option(
+        "header", True).csv(f"{scratch}/files.csv")
+    tables = load_tables(spark, scratch, "csv", {"header": "true"}, names=["files"])
+    assert [tuple(r) for r in tables["files"].collect()] == [(1, "a.html", 10)]
+
+
+def test_labelled_export_uses_headings(spark, scratch):
+    import os
+
+    from coursesweep.sources.export import write_report
+
+    df = spark.createDataFrame([("c1", "/x")], "course_id string, link_found string")
+    path = write_report(df, scratch, "hardlinks_report", "1157", labelled=True)
+    texts = [open(os.path.join(path, f), encoding="utf-8").read() for f in os.listdir(path) if f.endswith(".csv")]
+    assert any(t.startswith("course id,link found") for t in texts)
