@@ -32,24 +32,45 @@ def content_current_state(spark: SparkSession, root: str) -> DataFrame:
     return LmsTables(spark, root).current_contents(*CONTENT_COLUMNS)
 
 
+def _hash_pair(col):
+    """Two independent hashes (xxHash64 and Murmur3, 96 bits together) of a non-null value."""
+    return F.when(col.isNotNull(), F.xxhash64(col)), F.when(col.isNotNull(), F.hash(col))
+
+
 def content_versions_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Items edited at least once: versions, first and last edit, and what changed."""
+    """Items edited at least once: versions, first and last edit, and what changed.
+
+    Values are compared through a pair of independent hashes: the versions of an
+    item differ exactly when the smallest and largest hash pair differ (barring
+    a 96-bit collision). The versions are reduced to narrow fixed-width rows in
+    the scan, hash-partitioned by item once, and both the distinct count and the
+    per-item aggregate reuse that partitioning; bodies never cross the shuffle.
+    """
     versions = LmsTables(spark, root)["course_contents"]
-    body = F.col("main_data")
-    summary = versions.groupBy("pk1").agg(
+    body64, body32 = _hash_pair(F.col("main_data"))
+    avail64, avail32 = _hash_pair(F.col("available_ind"))
+    narrow = versions.select(
+        "pk1", "dtmodified",
+        body64.alias("b64"), body32.alias("b32"), avail64.alias("a64"), avail32.alias("a32"),
+        F.col("main_data").isNull().alias("no_body"),
+    ).repartition("pk1")
+    summary = narrow.groupBy("pk1").agg(
         F.countDistinct("dtmodified").alias("versions"),
         F.min("dtmodified").alias("first_modified"),
         F.max("dtmodified").alias("last_modified"),
-        (F.min("available_ind") != F.max("available_ind")).alias("availability_changed"),
-        F.min(body).alias("_lo"),
-        F.max(body).alias("_hi"),
-        F.count(body).alias("_bodies"),
-        F.count(F.when(body.isNull(), 1)).alias("_nulls"),
+        *[f(c).alias(f"_{f.__name__}_{c}") for c in ("b64", "b32", "a64", "a32") for f in (F.min, F.max)],
+        F.max(~F.col("no_body")).alias("_some_body"),
+        F.max("no_body").alias("_some_null"),
     )
-    changed = (F.col("_bodies") > 0) & ((F.col("_lo") != F.col("_hi")) | (F.col("_nulls") > 0))
+
+    def differs(c):
+        return F.col(f"_min_{c}") != F.col(f"_max_{c}")
+
+    body_changed = F.col("_some_body") & (differs("b64") | differs("b32") | F.col("_some_null"))
     return summary.where(F.col("versions") >= 2).select(
-        "pk1", "versions", "first_modified", "last_modified", "availability_changed",
-        changed.alias("body_changed"),
+        "pk1", "versions", "first_modified", "last_modified",
+        (differs("a64") | differs("a32")).alias("availability_changed"),
+        body_changed.alias("body_changed"),
     )
 
 
