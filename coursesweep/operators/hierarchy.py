@@ -49,7 +49,9 @@ def materialize(df: DataFrame) -> DataFrame:
     return materialize_counted(df)[0]
 
 
-def ancestor_walk(spark: SparkSession, nodes: DataFrame, max_levels: int = 100_000) -> DataFrame:
+def ancestor_walk(
+    spark: SparkSession, nodes: DataFrame, max_levels: int = 100_000, broadcast_rows: int = 10_000
+) -> DataFrame:
     """Walk every node of ``nodes(id, parent, label)`` to its topmost ancestor.
 
     ``id`` must be unique. Returns ``id``, ``depth`` (ancestors found),
@@ -57,6 +59,10 @@ def ancestor_walk(spark: SparkSession, nodes: DataFrame, max_levels: int = 100_0
     ancestors' labels from the top down to the direct parent), ``broken`` (the
     walk ended at a missing parent or a cycle) and ``in_cycle`` (the walk from
     this node revisits a node).
+
+    A frontier whose counted size is at most ``broadcast_rows`` rows is
+    broadcast to the partitioned child table instead of being shuffled; the
+    deep levels of a forest are usually that small.
     """
     checkpoint_dir(spark)
     n = nodes.select("id", "parent", "label")
@@ -81,6 +87,7 @@ def ancestor_walk(spark: SparkSession, nodes: DataFrame, max_levels: int = 100_0
         F.col("parent").isNotNull().alias("broken"),
     ))
     levels = [frontier]
+    level_count = reached_count
     for _ in range(max_levels):
         step = frontier.select(
             F.col("id").alias("parent"),
@@ -89,6 +96,8 @@ def ancestor_walk(spark: SparkSession, nodes: DataFrame, max_levels: int = 100_0
             "top_id",
             "broken",
         )
+        if level_count <= broadcast_rows:
+            step = F.broadcast(step)
         frontier, level_count = materialize_counted(
             children.join(step, "parent").select("id", "label", "depth", "top_id", "labels", "broken")
         )

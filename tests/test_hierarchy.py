@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -55,11 +56,13 @@ def test_walk_matches_plain_loop(spark, data):
     assert got == expected
 
 
-def test_chain_dangling_and_cycle(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, 10_000])
+def test_chain_dangling_and_cycle(spark, broadcast_rows):
     # 1 <- 2 <- 3 ; 4 -> 99 (missing) ; 5 <-> 6 ; 7 -> 5 ; 8 -> 8
     rows = [(1, None, "root"), (2, 1, "A"), (3, 2, "B"), (4, 99, "D"), (5, 6, "C5"), (6, 5, "C6"), (7, 5, "T"), (8, 8, "S")]
     nodes = spark.createDataFrame(rows, "id bigint, parent bigint, label string")
-    got = {r.id: (r.depth, r.top_id, list(r.labels), r.broken, r.in_cycle) for r in ancestor_walk(spark, nodes).collect()}
+    walk = ancestor_walk(spark, nodes, broadcast_rows=broadcast_rows)
+    got = {r.id: (r.depth, r.top_id, list(r.labels), r.broken, r.in_cycle) for r in walk.collect()}
     assert got[1] == (0, 1, [], False, False)
     assert got[3] == (2, 1, ["root", "A"], False, False)
     assert got[4] == (0, 4, [], True, False)
