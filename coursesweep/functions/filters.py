@@ -71,4 +71,6 @@ def large_or_media(
 def inactive_since(last_access: Column, created: Column, as_of: dt.date, days: int) -> Column:
     """Last access at or before midnight ``days`` before ``as_of``, and after creation."""
     cutoff = dt.datetime.combine(as_of, dt.time()) - dt.timedelta(days=days)
-    return (last_access <= F.lit(cutoff).cast("timestamp_ntz")) & (last_access > created)
+    # From text, so no session or process time zone can shift the cutoff.
+    at = F.lit(cutoff.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+    return (last_access <= at) & (last_access > created)

@@ -206,3 +206,17 @@ def test_usage_reports_collapse_duplicates(spark, scratch):
     })
     rows = sorted(tuple(r) for r in roster.integration_usage_report(spark, root).collect())
     assert rows == [("ab1", "a@example.edu", "1157-INST00-A", "Video"), ("cd2", None, "1157-INST00-A", "Video")]
+
+
+def test_stale_cutoff_ignores_session_time_zone(spark):
+    from conftest import data_dir
+
+    root = data_dir("sf0.01")
+    base = sorted(tuple(r) for r in roster.stale_courses_report(spark, root).collect())
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+        shifted = sorted(tuple(r) for r in roster.stale_courses_report(spark, root).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert shifted == base
