@@ -305,3 +305,49 @@ def html_file_courses(spark: SparkSession, root: str, site: SiteProfile = DEFAUL
 def bad_link_course_keys(t: LmsTables, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """Keys of courses with at least one bad link in any current item (no ``<a`` test)."""
     return _verdicts(t, site).where("bad").select("course_pk1").distinct()
+
+
+def version_bad_links(t: LmsTables, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
+    """Per content version (pk1, dtmodified): its course and the sorted set of its bad links.
+
+    Bodies are reduced to the array of bad links in the scan stage; only the
+    narrow result is shuffled, partitioned by item once for the dedup of copies
+    and for any per-item window that follows.
+    """
+    urls = F.transform(L.link_array(F.col("main_data")), lambda link: L.normalize_url(link["raw_url"], site.links))
+    bad = F.array_sort(F.array_distinct(F.filter(urls, lambda u: L.is_bad_rule(L.link_rule(u, site.links)))))
+    return (
+        t["course_contents"]
+        .select("pk1", "crsmain_pk1", "dtmodified", F.coalesce(bad, F.array().cast("array<string>")).alias("bad"))
+        .repartition("pk1")
+        .dropDuplicates(["pk1", "dtmodified"])
+    )
+
+
+def term_link_trend(spark: SparkSession, root: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
+    """Per term and week, bad links that content edits added and removed.
+
+    Each version of an item is compared with the item's previous version (by
+    ``dtmodified``); a first version adds all of its bad links. ``week`` is the
+    Monday starting the week of the edit; ``term`` is the version's course's
+    term code (null when the course is missing or its prefix is not a term).
+    Columns: term, week, versions, bad_added, bad_removed.
+    """
+    from pyspark.sql import Window
+
+    t = LmsTables(spark, root)
+    v = version_bad_links(t, site)
+    prev = F.lag("bad").over(Window.partitionBy("pk1").orderBy("dtmodified"))
+    empty = F.array().cast("array<string>")
+    diffs = v.select(
+        "crsmain_pk1",
+        F.date_trunc("week", F.col("dtmodified")).cast("timestamp_ntz").alias("week"),
+        F.size(F.array_except("bad", F.coalesce(prev, empty))).alias("added"),
+        F.size(F.array_except(F.coalesce(prev, empty), "bad")).alias("removed"),
+    )
+    terms = _course_terms(t).select(F.col("course_pk1").alias("crsmain_pk1"), "term")
+    return diffs.join(terms, "crsmain_pk1", "left").groupBy("term", "week").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.sum("added").cast("bigint").alias("bad_added"),
+        F.sum("removed").cast("bigint").alias("bad_removed"),
+    )

@@ -179,3 +179,36 @@ def test_current_state_merge_is_idempotent(spark):
     key = sorted(tuple(r) for r in state.collect())
     assert sorted(tuple(r) for r in merged.collect()) == key
     assert sorted(tuple(r) for r in again.collect()) == key
+
+
+def test_term_link_trend(spark):
+    import datetime as dt
+
+    root = data_dir("sf0.01")
+    con = _con(root)
+    courses = dict(con.execute("SELECT pk1, course_id FROM course_main").fetchall())
+    rows = con.execute("SELECT DISTINCT pk1, crsmain_pk1, dtmodified, main_data FROM course_contents").fetchall()
+    by_item = defaultdict(list)
+    for pk, crs, when, body in rows:
+        by_item[pk].append((when, crs, body))
+    agg = defaultdict(lambda: [0, 0, 0])
+    for versions in by_item.values():
+        versions.sort(key=lambda v: v[0])
+        prev = set()
+        for when, crs, body in versions:
+            bad = set()
+            for _, raw in brute.extract_links(body) if body is not None else []:
+                url = brute.normalize(raw)
+                if brute.is_bad(brute.rule_of(url)):
+                    bad.add(url)
+            cid = courses.get(crs)
+            prefix = cid.split("-")[0] if cid else None
+            term = prefix if prefix and TERM.match(prefix) else None
+            week = dt.datetime.combine(when.date() - dt.timedelta(days=when.weekday()), dt.time())
+            a = agg[(term, week)]
+            a[0] += 1
+            a[1] += len(bad - prev)
+            a[2] += len(prev - bad)
+            prev = bad
+    got = {(r.term, r.week): [r.versions, r.bad_added, r.bad_removed] for r in links.term_link_trend(spark, root).collect()}
+    assert got == dict(agg)
