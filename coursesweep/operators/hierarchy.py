@@ -20,11 +20,14 @@ only recomputes the current level.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from coursesweep.session import checkpoint_dir
+from coursesweep.session import checkpoint_dir, scratch_path
 
 WALK_COLUMNS = ("id", "depth", "top_id", "labels", "broken", "in_cycle")
 
@@ -50,7 +53,12 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def ancestor_walk(
-    spark: SparkSession, nodes: DataFrame, max_levels: int = 100_000, broadcast_rows: int = 10_000
+    spark: SparkSession,
+    nodes: DataFrame,
+    max_levels: int = 100_000,
+    broadcast_rows: int = 50_000,
+    hot_children: int = 100_000,
+    salts: int = 32,
 ) -> DataFrame:
     """Walk every node of ``nodes(id, parent, label)`` to its topmost ancestor.
 
@@ -63,6 +71,13 @@ def ancestor_walk(
     A frontier whose counted size is at most ``broadcast_rows`` rows is
     broadcast to the partitioned child table instead of being shuffled; the
     deep levels of a forest are usually that small.
+
+    Skew: the child table is partitioned by (parent, salt). A parent with more
+    than ``hot_children`` children is hot; its children are spread over
+    ``salts`` salt values and its frontier row is repeated once per salt, so no
+    partition holds more than a ``1 / salts`` share of one folder. Every other
+    parent has salt 0. There are at most ``nodes / hot_children`` hot parents,
+    so their list is broadcast with a bound that follows from the threshold.
     """
     checkpoint_dir(spark)
     n = nodes.select("id", "parent", "label")
@@ -71,13 +86,24 @@ def ancestor_walk(
         n.join(known, F.col("parent") == F.col("_pid"), "left")
         .select("id", "parent", "label", F.col("_pid").isNotNull().alias("parent_found"))
     )
-    children = (
-        tagged.where("parent_found")
-        .select("id", "parent", "label")
-        .repartition("parent")
-        .transform(materialize)
+    edges = tagged.where("parent_found").select("id", "parent", "label")
+    # At most nodes / hot_children rows, cached for the walk (its lineage is one
+    # aggregate over the checkpointed nodes).
+    hot = (
+        edges.groupBy("parent").count().where(F.col("count") > hot_children)
+        .select(F.col("parent").alias("hot_parent"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-
+    hot_count = hot.count()
+    # Without hot parents there is no salt at all: a constant salt would be
+    # folded away and the child table reshuffled on every level.
+    join_keys = ["parent", "salt"] if hot_count else ["parent"]
+    if hot_count:
+        edges = edges.join(F.broadcast(hot), F.col("parent") == F.col("hot_parent"), "left").withColumn(
+            "salt",
+            F.when(F.col("hot_parent").isNotNull(), F.pmod(F.xxhash64("id"), F.lit(salts)).cast("int"))
+            .otherwise(F.lit(0)),
+        )
     frontier, reached_count = materialize_counted(tagged.where(~F.col("parent_found")).select(
         "id",
         "label",
@@ -86,6 +112,14 @@ def ancestor_walk(
         F.array().cast("array<string>").alias("labels"),
         F.col("parent").isNotNull().alias("broken"),
     ))
+    # A level can outgrow the broadcast bound only if there are more edges than
+    # the bound; only then is the child table laid out for shuffle joins.
+    child_rows = edges.select("id", "label", *join_keys)
+    if node_count - reached_count > broadcast_rows:
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        children, bucket_table = _bucketed(spark, child_rows, join_keys, parts)
+    else:
+        children, bucket_table = child_rows.transform(materialize), None
     levels = [frontier]
     level_count = reached_count
     for _ in range(max_levels):
@@ -96,10 +130,17 @@ def ancestor_walk(
             "top_id",
             "broken",
         )
+        if hot_count:
+            spread = F.when(F.col("hot_parent").isNotNull(), F.sequence(F.lit(0), F.lit(salts - 1)))
+            step = (
+                step.join(F.broadcast(hot), F.col("parent") == F.col("hot_parent"), "left")
+                .withColumn("salt", F.explode(F.coalesce(spread, F.array(F.lit(0)))))
+                .drop("hot_parent")
+            )
         if level_count <= broadcast_rows:
             step = F.broadcast(step)
         frontier, level_count = materialize_counted(
-            children.join(step, "parent").select("id", "label", "depth", "top_id", "labels", "broken")
+            children.join(step, join_keys).select("id", "label", "depth", "top_id", "labels", "broken")
         )
         if level_count == 0:
             break
@@ -111,10 +152,42 @@ def ancestor_walk(
     reached = _union(levels).select(
         "id", "depth", "top_id", "labels", "broken", F.lit(False).alias("in_cycle")
     )
-    if reached_count == node_count:
-        return reached
-    remainder = children.join(reached.select("id"), "id", "left_anti").transform(materialize)
-    return reached.unionByName(_walk_cycles(remainder, max_levels))
+    if reached_count != node_count:
+        remainder = (
+            children.select("id", "parent", "label").join(reached.select("id"), "id", "left_anti")
+            .transform(materialize)
+        )
+        reached = reached.unionByName(_walk_cycles(remainder, max_levels))
+    # Every level and the cycle part are checkpointed, so the result no longer
+    # refers to the hot list or the child table.
+    hot.unpersist()
+    if bucket_table:
+        # Only the catalog entry goes; the files stay in the checkpoint folder.
+        spark.sql(f"DROP TABLE IF EXISTS {bucket_table}")
+    return reached
+
+
+def _bucketed(spark: SparkSession, edges: DataFrame, keys: list[str], parts: int) -> tuple[DataFrame, str | None]:
+    """The child table, laid out once by ``keys`` so every level's join reuses the layout.
+
+    Written as an external bucketed table under the checkpoint folder: a
+    bucketed scan reports its hash partitioning to the planner, so a level's
+    join shuffles only the frontier. (A checkpointed frame would not do: under
+    adaptive execution it records no partitioning, and the child table would
+    be reshuffled on every level.) Falls back to a checkpoint when the catalog
+    does not accept the table.
+    """
+    table = f"coursesweep_walk_children_{uuid.uuid4().hex[:16]}"
+    try:
+        (
+            edges.write.bucketBy(parts, *keys)
+            .option("path", scratch_path(spark, "walk-children"))
+            .format("parquet")
+            .saveAsTable(table)
+        )
+        return spark.table(table), table
+    except AnalysisException:
+        return edges.repartition(parts, *keys).transform(materialize), None
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:

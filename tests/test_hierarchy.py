@@ -48,7 +48,8 @@ def test_walk_matches_plain_loop(spark, data):
     nodes = spark.createDataFrame(
         [(i, parent[i], label[i] or "") for i in range(n)], "id bigint, parent bigint, label string"
     )
-    got = {r.id: (r.depth, r.top_id, list(r.labels), r.broken, r.in_cycle) for r in ancestor_walk(spark, nodes).collect()}
+    walk = ancestor_walk(spark, nodes, hot_children=2, salts=3)
+    got = {r.id: (r.depth, r.top_id, list(r.labels), r.broken, r.in_cycle) for r in walk.collect()}
     expected = {}
     for i in range(n):
         depth, top, labels, broken, cyc = walk_one(i, parent, {k: v or "" for k, v in label.items()})
@@ -56,12 +57,12 @@ def test_walk_matches_plain_loop(spark, data):
     assert got == expected
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 10_000])
-def test_chain_dangling_and_cycle(spark, broadcast_rows):
+@pytest.mark.parametrize("broadcast_rows, hot_children", [(0, 100_000), (10_000, 100_000), (0, 1), (10_000, 1)])
+def test_chain_dangling_and_cycle(spark, broadcast_rows, hot_children):
     # 1 <- 2 <- 3 ; 4 -> 99 (missing) ; 5 <-> 6 ; 7 -> 5 ; 8 -> 8
     rows = [(1, None, "root"), (2, 1, "A"), (3, 2, "B"), (4, 99, "D"), (5, 6, "C5"), (6, 5, "C6"), (7, 5, "T"), (8, 8, "S")]
     nodes = spark.createDataFrame(rows, "id bigint, parent bigint, label string")
-    walk = ancestor_walk(spark, nodes, broadcast_rows=broadcast_rows)
+    walk = ancestor_walk(spark, nodes, broadcast_rows=broadcast_rows, hot_children=hot_children, salts=4)
     got = {r.id: (r.depth, r.top_id, list(r.labels), r.broken, r.in_cycle) for r in walk.collect()}
     assert got[1] == (0, 1, [], False, False)
     assert got[3] == (2, 1, ["root", "A"], False, False)
