@@ -39,12 +39,17 @@ def single_entry_id(entries: DataFrame, condition: Column, id_col: str) -> Colum
 
 
 def first_per_group(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str, alias: str
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str, alias: str,
+    skip_nulls: bool = False,
 ) -> DataFrame:
     """Per group, ``value`` of the row that sorts first by ``order``.
 
-    ``min_by`` over a struct of the order columns is combined map-side, so each
-    task ships one row per group however skewed the groups are.
+    With ``skip_nulls`` rows whose value is null are passed over (their
+    ordering key is null, which ``min_by`` ignores); a group with no value
+    gives null. ``min_by`` is combined map-side, so each task ships one row
+    per group however skewed the groups are.
     """
     key = F.struct(*[F.col(c) for c in order])
+    if skip_nulls:
+        key = F.when(F.col(value).isNotNull(), key)
     return rows.groupBy(*group).agg(F.min_by(F.col(value), key).alias(alias))

@@ -15,6 +15,7 @@ from coursesweep.config import DEFAULT_SITE, SiteProfile, validate_term
 from coursesweep.functions import links as L
 from coursesweep.functions.filters import body_search, content_type_filter, filename_match
 from coursesweep.functions.terms import in_scanned_scope, term_of
+from coursesweep.operators.relational import first_per_group
 from coursesweep.sources.tables import LmsTables
 
 HTML_FILE_MARKER = "HTML FILE"
@@ -86,9 +87,7 @@ def course_first_bad(items: DataFrame, site: SiteProfile) -> DataFrame:
     """
     finding = L.first_bad_link(F.col("main_data"), site.links)
     per_item = items.select("pk1", "crsmain_pk1", finding.alias("finding"))
-    return per_item.groupBy("crsmain_pk1").agg(
-        F.min_by("finding", F.when(F.col("finding").isNotNull(), F.col("pk1"))).alias("link_found")
-    )
+    return first_per_group(per_item, ["crsmain_pk1"], ["pk1"], "finding", "link_found", skip_nulls=True)
 
 
 def _hardlink_findings(t: LmsTables, courses: DataFrame, site: SiteProfile) -> DataFrame:
