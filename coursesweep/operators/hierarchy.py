@@ -69,10 +69,12 @@ def ancestor_walk(
     this node revisits a node).
 
     A frontier whose counted size is at most ``broadcast_rows`` rows is
-    broadcast to the partitioned child table instead of being shuffled; the
-    deep levels of a forest are usually that small.
+    broadcast to the child table instead of being shuffled; the deep levels of
+    a forest are usually that small. When a level can be larger than that, the
+    child table is first written as a bucketed table, so larger frontiers are
+    shuffled into its layout and the child table itself never moves again.
 
-    Skew: the child table is partitioned by (parent, salt). A parent with more
+    Skew: the join keys are (parent, salt). A parent with more
     than ``hot_children`` children is hot; its children are spread over
     ``salts`` salt values and its frontier row is repeated once per salt, so no
     partition holds more than a ``1 / salts`` share of one folder. Every other
