@@ -350,3 +350,37 @@ def term_link_trend(spark: SparkSession, root: str, site: SiteProfile = DEFAULT_
         F.sum("added").cast("bigint").alias("bad_added"),
         F.sum("removed").cast("bigint").alias("bad_removed"),
     )
+
+
+def cross_course_links(spark: SparkSession, root: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
+    """Links in current content that point into another course's folder.
+
+    Such links usually come from content copied out of an earlier course and
+    break when that course is removed. The target is the path segment after
+    ``/courses/`` in the normalised (lower-cased) URL, passing over an
+    all-digit segment first (the LMS's ``/courses/1/<course id>/`` form); it is
+    compared with the
+    item's own course id without regard to case, and ``target_exists`` tells
+    whether any course has that id (again without regard to case). Items of
+    courses missing from the course table keep a null course_id and are always
+    listed. Columns: course_id, item_pk1, position, url, target, target_exists.
+    """
+    t = LmsTables(spark, root)
+    classified = _verdicts(t, site).where(F.col("url").isNotNull())
+    targeted = classified.select(
+        "course_pk1", "item_pk1", "position", "url",
+        F.regexp_extract(F.col("url"), r"/courses/(?:[0-9]+/)?([^/?#]+)/", 1).alias("target"),
+    ).where(F.col("target") != "")
+    courses = t.courses("course_id").select(F.col("pk1").alias("course_pk1"), "course_id")
+    known = t.courses("course_id").select(F.lower("course_id").alias("target")).distinct().withColumn(
+        "target_exists", F.lit(True)
+    )
+    return (
+        targeted.join(courses, "course_pk1", "left")
+        .where(F.col("course_id").isNull() | (F.lower(F.col("course_id")) != F.col("target")))
+        .join(known, "target", "left")
+        .select(
+            "course_id", "item_pk1", "position", "url", "target",
+            F.coalesce("target_exists", F.lit(False)).alias("target_exists"),
+        )
+    )

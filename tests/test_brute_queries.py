@@ -212,3 +212,47 @@ def test_term_link_trend(spark):
             prev = bad
     got = {(r.term, r.week): [r.versions, r.bad_added, r.bad_removed] for r in links.term_link_trend(spark, root).collect()}
     assert got == dict(agg)
+
+
+def test_cross_course_links(spark):
+    root = data_dir("sf0.01")
+    con = _con(root)
+    courses = dict(con.execute("SELECT pk1, course_id FROM course_main").fetchall())
+    known = {c.lower() for c in courses.values() if c is not None}
+    expected = Counter()
+    for pk, crs, body in con.execute("SELECT pk1, crsmain_pk1, main_data FROM current_item WHERE main_data IS NOT NULL").fetchall():
+        for i, (_, raw) in enumerate(brute.extract_links(body)):
+            url = brute.normalize(raw)
+            if url is None:
+                continue
+            m = re.search(r"/courses/(?:[0-9]+/)?([^/?#]+)/", url)
+            if not m:
+                continue
+            target = m.group(1)
+            cid = courses.get(crs)
+            if cid is None or cid.lower() != target:
+                expected[(cid, pk, i, url, target, target in known)] += 1
+    got = Counter(tuple(r) for r in links.cross_course_links(spark, root).collect())
+    assert got == expected
+
+
+def test_cross_course_links_cases(spark, scratch):
+    import datetime as dt
+
+    from extract_builder import write_extract
+
+    T = dt.datetime(2013, 1, 1)
+    # Made-up bodies: own-course links, links into another course, the shard form, a missing course.
+    body = (
+        '<a href="@X@EmbeddedFile.requestUrlStub@X@bbcswebdav/courses/1157-INST00-A/x.pdf">own</a>'
+        '<a href="/bbcswebdav/courses/1154-INST00-B/y.pdf">other</a>'
+        '<a href="https://bblearn.example.edu/courses/1/1154-INST00-B/content/z">shard</a>'
+        '<a href="/courses/1157-inst00-a/lower.pdf">own, other case</a>'
+        '<a href="/courses/GONE-1/old.pdf">gone</a>'
+    )
+    root = write_extract(spark, scratch, {
+        "course_main": [(1, "1157-INST00-A", "A", "Y", T, T), (2, "1154-INST00-B", "B", "Y", T, T)],
+        "course_contents": [(10, None, 1, "t", "resource/x-bb-document", "Y", body, T, T)],
+    })
+    got = sorted((r.position, r.target, r.target_exists) for r in links.cross_course_links(spark, root).collect())
+    assert got == [(1, "1154-inst00-b", True), (2, "1154-inst00-b", True), (4, "gone-1", False)]
