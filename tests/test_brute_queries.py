@@ -39,8 +39,9 @@ def _bad_links(con):
     return out
 
 
-def test_broken_managed_links(spark):
-    root = data_dir("sf0.01")
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_broken_managed_links(spark, dataset):
+    root = data_dir(dataset)
     con = _con(root)
     store = defaultdict(list)
     for fid, mime in con.execute("SELECT file_id, mime_type FROM xyf_files").fetchall():
@@ -63,8 +64,9 @@ def test_broken_managed_links(spark):
     assert set(got) == expected
 
 
-def test_instructor_action_digest(spark):
-    root = data_dir("sf0.01")
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_instructor_action_digest(spark, dataset):
+    root = data_dir(dataset)
     con = _con(root)
     pairs = con.execute("""SELECT DISTINCT cm.pk1, cm.course_id, u.pk1, u.user_id, u.email
                            FROM course_users cu JOIN course_main cm ON cm.pk1 = cu.crsmain_pk1
@@ -97,8 +99,9 @@ def test_instructor_action_digest(spark):
     assert got == expected
 
 
-def test_hardlinks_greedy_report(spark):
-    root = data_dir("sf0.01")
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_hardlinks_greedy_report(spark, dataset):
+    root = data_dir(dataset)
     con = _con(root)
     markers = {r[0] for r in con.execute("""
         SELECT DISTINCT cm.course_id FROM course_main cm, current_item cc, course_contents_files ccf, files f
@@ -181,10 +184,11 @@ def test_current_state_merge_is_idempotent(spark):
     assert sorted(tuple(r) for r in again.collect()) == key
 
 
-def test_term_link_trend(spark):
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_term_link_trend(spark, dataset):
     import datetime as dt
 
-    root = data_dir("sf0.01")
+    root = data_dir(dataset)
     con = _con(root)
     courses = dict(con.execute("SELECT pk1, course_id FROM course_main").fetchall())
     rows = con.execute("SELECT DISTINCT pk1, crsmain_pk1, dtmodified, main_data FROM course_contents").fetchall()
@@ -214,8 +218,9 @@ def test_term_link_trend(spark):
     assert got == dict(agg)
 
 
-def test_cross_course_links(spark):
-    root = data_dir("sf0.01")
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_cross_course_links(spark, dataset):
+    root = data_dir(dataset)
     con = _con(root)
     courses = dict(con.execute("SELECT pk1, course_id FROM course_main").fetchall())
     known = {c.lower() for c in courses.values() if c is not None}
