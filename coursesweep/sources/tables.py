@@ -9,7 +9,6 @@ is a lazy plan, so Catalyst prunes columns and pushes filters into each scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from coursesweep.sources.schemas import SCHEMAS
 
