@@ -9,7 +9,8 @@ Structured Streaming query:
 2. a streaming aggregation keyed by item keeps ``max_by(..., dtmodified)``, so a
    late older version or a repeated row can never replace a newer one;
 3. every micro-batch (``foreachBatch``, update mode) merges the changed items
-   into an item table and rewrites the per-course findings from it.
+   into a table of the items that currently have a finding and rewrites the
+   per-course findings from it.
 
 Both tables are versioned by batch id and each batch reads only the version
 of the batch before it, so a batch replayed after a failure rewrites the same
@@ -107,7 +108,9 @@ class _BatchMerger:
         items_dir = f"{self.state_dir}/{ITEM_STATE}"
         earlier = [v for v in _versions(spark, items_dir) if v < batch_id]
         cols = ["pk1", "dtmodified", "crsmain_pk1", "finding"]
-        merged = changed.select(*cols)
+        # Only items whose newest version has a finding are kept; a changed item
+        # without one simply drops out of the table.
+        merged = changed.where(F.col("finding").isNotNull()).select(*cols)
         if earlier:
             previous = spark.read.parquet(f"{items_dir}/v={earlier[-1]}")
             kept = previous.join(changed.select("pk1"), "pk1", "left_anti")
