@@ -166,16 +166,20 @@ def orphaned_internal_total_size(spark: SparkSession, root: str, site: SiteProfi
 
 # ---------------------------------------------------------------- usage
 
-def course_usage(t: LmsTables, site: SiteProfile) -> DataFrame:
-    """Per course_main row: live files and bytes below ``/courses/<course_id>/``, and the media part."""
-    courses = t.courses("course_id").select(
+def course_usage(t: LmsTables, site: SiteProfile, courses: DataFrame | None = None) -> DataFrame:
+    """Per course (all of course_main, or the given ``courses(pk1, course_id)``): live
+    files and bytes below ``/courses/<course_id>/``, and the media part."""
+    courses = (t.courses("course_id") if courses is None else courses).select(
         F.col("pk1").alias("course_pk1"), "course_id",
         F.concat(F.lit(f"{site.courses_root}/"), F.col("course_id")).alias("folder"),
     )
-    placed = t["xyf_urls"].where(F.col("full_path").startswith(f"{site.courses_root}/")).select(
+    below_root = f"{site.courses_root}/"
+    placed = t["xyf_urls"].where(F.col("full_path").startswith(below_root)).select(
         "file_id",
         media_name(F.col("file_name"), site.media_extensions).alias("_media"),
-        F.explode(folder_prefixes(F.col("full_path"))).alias("folder"),
+        F.explode(
+            F.filter(folder_prefixes(F.col("full_path")), lambda p: p.startswith(below_root))
+        ).alias("folder"),
     )
     live = t["xyf_files"].where(is_live(F.col("mime_type"))).select("file_id", "file_size")
     per_file = (
@@ -213,7 +217,9 @@ def stale_course_storage(spark: SparkSession, root: str, as_of=None, site: SiteP
     stale = stale_course_rows(t, as_of or DEFAULT_AS_OF, 365, site).select(
         "course_pk1", "course_id", "last_access"
     ).distinct()
-    usage = course_usage(t, site).select("course_pk1", F.col("bytes").alias("course_bytes"))
+    usage = course_usage(t, site, stale.select(F.col("course_pk1").alias("pk1"), "course_id")).select(
+        "course_pk1", F.col("bytes").alias("course_bytes")
+    )
     internal = (
         t["xyf_urls"]
         .where(F.col("full_path").startswith(f"{site.internal_root}/"))
