@@ -192,8 +192,9 @@ def test_host_and_rule_counts_match_brute_force(spark):
     assert got_hosts == {k: (v[0], len(v[1]), len(v[2])) for k, v in hosts.items()}
 
 
-def test_hardlink_rate_agrees_with_per_term_reports(spark):
-    root = data_dir("sf0.01")
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_hardlink_rate_agrees_with_per_term_reports(spark, dataset):
+    root = data_dir(dataset)
     rates = {r.term: r for r in links.hardlink_rate_by_term(spark, root).collect()}
     assert rates
     for term in ("1157", "1161"):
