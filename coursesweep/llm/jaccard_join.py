@@ -13,11 +13,12 @@ filled cells; by the pigeonhole principle similar documents share cells.
    the similarity allows, it has no partner. This removes nearly all documents.
 2. The others join on their rarest cells only: as many as the similarity allows
    to differ, and one more.
-3. Candidates are verified with their whole shingle sets. First each
-   document is compared with one document that shares most cells; what that
-   links is one group. Then all pairs that share a cell and are in different
-   groups are compared, so a large group of copies never becomes all its pairs,
-   and no link that connects different groups is lost.
+3. Candidates are verified with their whole shingle sets. First each document is
+   compared with the central one of those it shares cells with; what that
+   links is one group. Then all that share a cell and are in different groups
+   are compared, unless a second sketch of BITS single bits, the parities of
+   the shingles that fall on them, differs in too many. So a large group of
+   copies never becomes all its pairs, and no link between groups is lost.
 
 Sizes are kept apart in bands [2^k, 2^(k+1)), each with a fixed number of cells.
 A document whose partners may be in the next band also has a sketch for that.
@@ -38,6 +39,7 @@ from coursesweep.llm.words import hashed, mixed, slices, windows, words
 
 WIDTH = 5
 PERCENT = 80
+BITS = 1024
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -153,6 +155,14 @@ def _hear(table: pa.Table) -> pa.Table:
     })
 
 
+def _bits(shingles: np.ndarray) -> np.ndarray:
+    """Of each bit whether an odd number of shingles falls on it. Sets differ by no fewer shingles than their bits do."""
+    return np.packbits(np.bincount((shingles % np.uint64(BITS)).astype(np.int64), minlength=BITS).astype(np.uint8) & 1).view(np.int64)
+
+
+_SETS = "doc_id long, shingles binary, sketches array<struct<differ:int,cells:array<long>>>, bits array<long>"
+
+
 def _sets(width: int, percent: int):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -163,8 +173,8 @@ def _sets(width: int, percent: int):
             ]
             kind = pa.list_(pa.struct([("differ", pa.int32()), ("cells", pa.list_(pa.int64()))]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([x.tobytes() for x in found], pa.binary()), pa.array(cells, kind)],
-                ["doc_id", "shingles", "sketches"],
+                [batch.column("doc_id"), pa.array([x.tobytes() for x in found], pa.binary()), pa.array(cells, kind), pa.array(map(_bits, found), pa.list_(pa.int64()))],
+                ["doc_id", "shingles", "sketches", "bits"],
             )
 
     return sets
@@ -219,7 +229,7 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     )
     every = stored(
         docs.join(possible, "doc_id", "left_semi")
-        .mapInArrow(_sets(width, percent), "doc_id long, shingles binary, sketches array<struct<differ:int,cells:array<long>>>")
+        .mapInArrow(_sets(width, percent), _SETS)
         .withColumn("digest", F.unhex(F.sha2("shingles", 256))),
         "possible",
     )
@@ -228,11 +238,9 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     alone = member.where("doc_id = first").select("doc_id")
     sets = every.join(alone, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     cells = _rare_cells(sets)
-    links = _verified(_nearest(cells), sets, percent)
-    group = stored(components(links), "groups")
-    rest = _verified(_across(cells, group), sets, percent)
-    joined = rest.select("a", "b").union(group.select(F.col("node").alias("a"), F.col("component").alias("b")))
-    group = components(joined)
+    group = components(_verified(_nearest(cells), sets, percent))
+    links = _verified(_across(cells, group, sets, percent), sets, percent)
+    group = components(links.union(group.select(F.col("node").alias("a"), F.col("component").alias("b"))))
     return (
         sizes.join(member, "doc_id", "left")
         .join(group.withColumnRenamed("node", "first"), "first", "left")
@@ -241,7 +249,10 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
 
 
 def _rare_cells(sets: DataFrame) -> DataFrame:
-    """(doc_id, cell): of each sketch the rarest cells, one more than may differ, without those that no other has."""
+    """(doc_id, central, cell): of each sketch the rarest cells, one more than may differ, without those that no other has.
+
+    central is how often documents meet this one in any cell. The text that copies were made from leads there.
+    """
     own = sets.select("doc_id", F.posexplode("sketches").alias("sketch", "s")).select(
         "doc_id", "sketch", F.col("s.differ").alias("differ"), F.explode("s.cells").alias("cell")
     )
@@ -251,32 +262,38 @@ def _rare_cells(sets: DataFrame) -> DataFrame:
     )
     total = sets.select("doc_id", F.posexplode("sketches").alias("sketch", "s")).select("doc_id", "sketch", F.size("s.cells").alias("filled"))
     room = F.greatest(F.lit(0), F.col("differ") + 1 - F.col("filled") + F.size("common"))
+    central = F.aggregate("common", F.lit(0).cast("long"), lambda met, c: met + c["docs"])
+    rare = F.explode(F.slice("common", F.lit(1), room.cast("int"))).alias("c")
     return stored(
-        common.join(total, ["doc_id", "sketch"]).select("doc_id", F.explode(F.slice("common", F.lit(1), room.cast("int"))).alias("c")).select("doc_id", "c.cell"),
+        common.join(total, ["doc_id", "sketch"]).select("doc_id", central.alias("central"), rare).select("doc_id", "central", "c.cell"),
         "rare-cells",
     )
 
 
 def _nearest(cells: DataFrame) -> DataFrame:
-    """(a, b): for each document the one it shares most cells with, among the one of least hash in each cell."""
-    order = F.struct(F.xxhash64("doc_id").alias("h"), F.col("doc_id").alias("b"))
-    pivots = cells.groupBy("cell").agg(F.min(order).alias("p")).select("cell", "p.b")
+    """(a, b): for each document the one it shares most cells with, among the most central one of each cell."""
+    pivots = cells.groupBy("cell").agg(F.max(F.struct("central", F.col("doc_id").alias("b"))).alias("p")).select("cell", "p.b")
     pairs = cells.withColumnRenamed("doc_id", "a").join(pivots, "cell").where("a != b").groupBy("a", "b").agg(F.count("*").alias("n"))
     return pairs.groupBy("a").agg(F.max(F.struct("n", "b")).alias("m")).select("a", "m.b")
 
 
-def _across(cells: DataFrame, group: DataFrame) -> DataFrame:
-    """(a, b): every two documents that share a cell and are in different groups."""
+def _across(cells: DataFrame, group: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(a, b): every two documents that share a cell, are in different groups, and whose bits leave them a chance.
+
+    In each cell all documents meet only those outside its largest group.
+    """
+    placed = cells.join(group.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "cell", "doc_id", F.coalesce("component", "doc_id").alias("component")
+    )
+    several = placed.groupBy("cell", "component").agg(F.count("*").alias("n")).groupBy("cell")
+    several = several.agg(F.count("*").alias("groups"), F.max(F.struct("n", "component")).alias("most")).where("groups > 1")
+    size = (F.length("shingles") / 8).alias("size")
     placed = stored(
-        cells.join(group.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-            "cell", "doc_id", F.coalesce("component", "doc_id").alias("component")
-        ),
-        "placed-cells",
+        placed.join(several.select("cell", F.col("most.component").alias("largest")), "cell").join(sets.select("doc_id", size, "bits"), "doc_id"),
+        "cells-of-several-groups",
     )
-    mixed_cells = placed.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    split = placed.join(mixed_cells.select("cell"), "cell", "left_semi")
-    kinds = split.select("cell", "component").distinct()
-    apart = kinds.withColumnRenamed("component", "ca").join(kinds.withColumnRenamed("component", "cb"), "cell").where("ca < cb")
-    left = split.select("cell", F.col("component").alias("ca"), F.col("doc_id").alias("a"))
-    right = split.select("cell", F.col("component").alias("cb"), F.col("doc_id").alias("b"))
-    return apart.join(left, ["cell", "ca"]).join(right, ["cell", "cb"]).select("a", "b").distinct()
+    differ = sum((F.bit_count(F.col("x.bits")[k].bitwiseXOR(F.col("y.bits")[k])) for k in range(BITS // 64)), F.lit(0))
+    close = differ * (100 + percent) <= (F.col("x.size") + F.col("y.size")) * (100 - percent)
+    outside = placed.where("component != largest")
+    pairs = outside.alias("x").join(placed.alias("y"), (F.col("x.cell") == F.col("y.cell")) & (F.col("x.component") != F.col("y.component")) & close)
+    return pairs.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
