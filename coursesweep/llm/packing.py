@@ -17,6 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -73,11 +74,17 @@ def plan_packs(counts: dict[int, int], capacity: int) -> Plan:
     return Plan(*np.array(sorted(rows), np.int64).reshape(-1, 3).T)
 
 
+def _plain(pieces: pa.Array) -> pa.Array:
+    """Without what this kind of tokenizer drops: white space before words, and capitals where only ASCII is concerned."""
+    bare = pc.ascii_ltrim_whitespace(pieces)
+    return pc.if_else(pc.string_is_ascii(bare), pc.ascii_lower(bare), bare)
+
+
 @lru_cache(1)
 def _encoder(tokenizer: str) -> PieceEncoder:
     loaded = Tokenizer.from_str(tokenizer)
     loaded.encode_special_tokens = True  # their strings in a text are ordinary text
-    return PieceEncoder(loaded)
+    return PieceEncoder(loaded, _plain)
 
 
 def _cut(tokenizer: str, end: int, capacity: int):
@@ -85,15 +92,16 @@ def _cut(tokenizer: str, end: int, capacity: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         for batch in slices(batches, "text"):
             ids, rows = _encoder(tokenizer).encode(batch.column("text"))
-            out = []
-            for doc, a, b in zip(batch.column("doc_id").to_pylist(), rows[:-1], rows[1:]):
-                own = np.append(ids[a:b], np.uint32(end))
-                for start in range(0, len(own), capacity):
-                    part = own[start : start + capacity]
-                    out.append((doc, start, len(part), zlib.crc32(part.tobytes()), len(own), part))
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32()))
+            ids, rows = np.insert(ids, rows[1:], end), rows + np.arange(len(rows))
+            tokens = np.diff(rows)
+            count = -(-tokens // capacity)
+            doc = np.repeat(np.arange(len(count)), count)
+            start = (np.arange(len(doc)) - np.repeat(np.cumsum(count) - count, count)) * capacity
+            begins = np.append(rows[doc] + start, len(ids))
+            crc = [zlib.crc32(ids[a:b]) for a, b in zip(begins[:-1], begins[1:])]
+            parts = pa.ListArray.from_arrays(begins.astype(np.int32), ids.view(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(zip(*out), kinds)],
+                [batch.column("doc_id").take(pa.array(doc)), *map(pa.array, (start, np.diff(begins))), pa.array(crc, pa.int64()), pa.array(tokens[doc]), parts],
                 ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"],
             )
 
@@ -103,7 +111,7 @@ def _cut(tokenizer: str, end: int, capacity: int):
 def tokenized(docs: DataFrame, tokenizer: str, end: int, capacity: int = CAPACITY) -> DataFrame:
     """(doc_id, start, length, ids_crc32, doc_tokens, ids): each text as token ids and ``end``, cut to ``capacity``.
 
-    ``tokenizer`` is the content of a tokenizer file. A null or empty text is
+    ``tokenizer`` is the content of a tokenizer file that ignores case and white space. A null or empty text is
     the end token alone. Other columns of ``docs`` (doc_id, text) are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))

@@ -35,8 +35,9 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 # Spans that may be personal data but lack the standard form.
 _SPELLED = re.compile(r"\b[\w.+-]{1,64} ?(?:\(at\)|\[at\]) ?[\w-]{1,63}(?: ?(?:\.|\(dot\)|\[dot\]) ?[\w-]{2,63}){1,4}")
-_LOCAL_PHONE = re.compile(r"(?<![\w+])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?!\w)")
+_LOCAL_PHONE = re.compile(r"[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?!\w)")
 _CREDENTIAL = re.compile(r"\bAKIA[0-9A-Z]{16}\b|\b(?:password|passwd|secret|token|api_key) ?[=:] ?\"?[\w/+-]{8,200}\"?")
+_CREDENTIAL_WORDS = ("AKIA", "password", "passwd", "secret", "token", "api_key")
 
 # Words that announce personal data of a kind, in English, German, French and Spanish.
 CUES = {
@@ -85,8 +86,12 @@ def _candidates(text: str, standard: list[tuple[str, int, int]]) -> list[tuple[s
     if "at)" in text or "at]" in text:
         found += [("email", *m.span()) for m in _SPELLED.finditer(text)]
     found += [("card", *m.span()) for m in _CARD.finditer(text) if 13 <= len(_digits(m[0])) <= 19]
-    found += [("phone", *m.span()) for m in _LOCAL_PHONE.finditer(text)]
-    found += [("credential", *m.span()) for m in _CREDENTIAL.finditer(text)]
+    for m in _LOCAL_PHONE.finditer(text):
+        start = m.start() - (text[max(0, m.start() - 1) : m.start()] == "(")
+        if not re.match(r"[\w+]", text[max(0, start - 1) : start]):
+            found.append(("phone", start, m.end()))
+    if any(word in text for word in _CREDENTIAL_WORDS):
+        found += [("credential", *m.span()) for m in _CREDENTIAL.finditer(text)]
     taken = sorted((a, b) for _, a, b in standard)
     starts = np.array([a for a, _ in taken])
     ends = np.maximum.accumulate([b for _, b in taken]) if taken else starts

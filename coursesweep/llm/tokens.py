@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from array import array
+from collections.abc import Callable
 from itertools import islice
 
 import numpy as np
@@ -10,7 +12,7 @@ from tokenizers import Tokenizer
 
 from coursesweep.llm.words import pieces
 
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 20
 
 
 def gathered(flat: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -26,21 +28,22 @@ class PieceEncoder:
     """Encodes texts piece by piece. It suits tokenizers that never merge across white space or into punctuation.
 
     What pieces became is remembered for the next batch, up to REMEMBERED of them.
+    ``simplify`` may take from pieces what the tokenizer ignores, so that fewer differ.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
+    def __init__(self, tokenizer: Tokenizer, simplify: Callable[[pa.Array], pa.Array] = lambda values: values):
+        self.tokenizer, self.simplify = tokenizer, simplify
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and for text i where its ids begin (i) and end (i + 1)."""
         cut = pieces(texts, marks=True)
-        values = cut.values.to_pylist()
+        values = self.simplify(cut.values).to_pylist()
         if len(self.known) + len(values) > REMEMBERED:
             self.known = dict(islice(self.known.items(), REMEMBERED // 4))  # the first met are the most frequent
-        new = [v for v in values if v not in self.known]
+        new = list({v for v in values if v not in self.known})
         for value, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[value] = np.array(found.ids, np.uint32).tobytes()
+            self.known[value] = array("I", found.ids).tobytes()
         own = [self.known[v] for v in values]
         lengths = np.fromiter(map(len, own), np.int64, len(own)) // 4
         ids, ends = gathered(np.frombuffer(b"".join(own), np.uint32), lengths, cut.codes)
