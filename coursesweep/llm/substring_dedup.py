@@ -6,13 +6,14 @@ of what it stands for and a pair is merged or not by its two names alone, so
 all tasks give equal passages equal names inside, whatever surrounds
 them. Only near the ends of a passage may names differ.
 
-Every window of WIDTH words is therefore known by one name from its middle: the
-longest, and of those the one with the largest hash. Two equal windows have the
-same one. So
-
-1. each document lists the names its windows are known by, a small part of its words,
-2. names that only one document has are dropped,
-3. the windows behind the others are hashed whole and compared exactly,
+Every window of WIDTH words therefore has one name from its middle that stands out: the
+longest, and of those the one with the largest hash. Equal windows have it in the same
+place, so they share the CORE of words around it that no window with
+that name there can lack.
+
+1. Each document lists its cores, a small part of its words,
+2. cores that only one document has are dropped,
+3. the windows around the others are hashed whole and compared exactly,
 4. words in windows that a document with a smaller id has too are removed.
 """
 
@@ -70,31 +71,37 @@ def _pairs(x: Names, most: int) -> Names:
     return Names(name[~follows], x.start[~follows], length[~follows], x.row[~follows])
 
 
-def known_by(coded: Coded, hashes: np.ndarray, width: int) -> np.ndarray:
-    """For each word the name that the window starting there is known by. Those that leave their row mean nothing."""
+def cores(coded: Coded, hashes: np.ndarray, width: int) -> np.ndarray:
+    """For each word the hash of the core of the window that starts there. Those that leave their row mean nothing."""
     row = np.repeat(np.arange(len(coded.rows) - 1), np.diff(coded.rows))
     names = _runs(Names(hashes, np.arange(len(hashes)), np.ones(len(hashes), np.int64), row))
     for most in PAIRS:
         names = _pairs(names, most)
-    best = np.zeros(len(hashes) + width, np.uint64)
-    best[names.start] = (names.length.astype(np.uint64) << np.uint64(60)) | (names.name >> np.uint64(4))
-    reach, need = 1, width - 2 * EDGE - PAIRS[-1] + 1
-    while reach < need:
-        step = min(reach, need - reach)
-        best[:-step] = np.maximum(best[:-step], best[step:])
+    rank, core = np.zeros(len(hashes) + width, np.uint64), np.zeros(len(hashes) + width, np.uint64)
+    rank[names.start] = (names.length.astype(np.uint64) << np.uint64(60)) | (names.name >> np.uint64(4))
+    # The name begins at one of ``places`` words of the window, so all windows that have it there share the rest.
+    places = width - 2 * EDGE - PAIRS[-1] + 1
+    around = rolling(hashes, width - places + 1)
+    core[EDGE : EDGE + len(around)] = around
+    reach = 1
+    while reach < places:
+        step = min(reach, places - reach)
+        higher = rank[step:] > rank[:-step]
+        for x in (core, rank):
+            x[:-step] = np.where(higher, x[step:], x[:-step])
         reach += step
-    return best[EDGE : EDGE + len(hashes)]
+    return core[EDGE : EDGE + len(hashes)]
 
 
-def _anchors(width: int):
-    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cores(width: int):
+    def own_cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             coded = words(batch.column("text"))
-            known = known_by(coded, hashed(coded), width).view(np.int64)
-            own = [np.unique(known[a : max(a, b - width + 1)]) for a, b in zip(coded.rows[:-1], coded.rows[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(own, pa.list_(pa.int64()))], ["doc_id", "names"])
+            core = cores(coded, hashed(coded), width).view(np.int64)
+            own = [np.unique(core[a : max(a, b - width + 1)]) for a, b in zip(coded.rows[:-1], coded.rows[1:])]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(own, pa.list_(pa.int64()))], ["doc_id", "cores"])
 
-    return anchors
+    return own_cores
 
 
 def _windows(width: int):
@@ -102,16 +109,17 @@ def _windows(width: int):
         for batch in slices(batches, "text"):
             coded = words(batch.column("text"))
             hashes = hashed(coded)
-            known, whole = known_by(coded, hashes, width).view(np.int64), rolling(hashes, width).view(np.int64)
-            starts, found = [], []
-            for a, b, names in zip(coded.rows[:-1], coded.rows[1:], batch.column("names")):
-                at = np.flatnonzero(np.isin(known[a : max(a, b - width + 1)], names.values.to_numpy()))
-                starts.append(at.astype(np.int32))
-                found.append(whole[a + at])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(starts, pa.list_(pa.int32())), pa.array(found, pa.list_(pa.int64()))],
-                ["doc_id", "start", "window"],
-            )
+            core, whole = cores(coded, hashes, width).view(np.int64), rolling(hashes, width).view(np.int64)
+            columns = {"start": [], "window": [], "earlier": []}
+            for a, b, shared, earlier in zip(coded.rows[:-1], coded.rows[1:], batch.column("shared"), batch.column("earlier")):
+                own = core[a : max(a, b - width + 1)]
+                at = np.flatnonzero(np.isin(own, shared.values.to_numpy()))
+                columns["start"].append(at.astype(np.int32))
+                columns["window"].append(whole[a + at])
+                columns["earlier"].append(np.isin(own[at], earlier.values.to_numpy()))
+            kinds = (pa.int32(), pa.int64(), pa.bool_())
+            lists = [pa.array(column, pa.list_(kind)) for column, kind in zip(columns.values(), kinds)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *lists], ["doc_id", *columns])
 
     return windows
 
@@ -152,13 +160,16 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     if width < LEAST_WIDTH:
         raise ValueError(f"windows need at least {LEAST_WIDTH} words")
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    named = stored(docs.where("doc_id is not null").mapInArrow(_anchors(width), "doc_id long, names array<long>").where("size(names) > 0"), "names")
-    each = named.select("doc_id", F.explode("names").alias("name"))
-    shared = each.groupBy("name").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("name")
-    own = each.join(shared, "name").groupBy("doc_id").agg(F.collect_set("name").alias("names"))
-    compared = stored(
-        docs.join(own, "doc_id").mapInArrow(_windows(width), "doc_id long, start array<int>, window array<long>"), "windows"
-    ).select("doc_id", F.explode(F.arrays_zip("start", "window")).alias("w")).select("doc_id", "w.start", "w.window")
+    found = docs.where("doc_id is not null").mapInArrow(_cores(width), "doc_id long, cores array<long>").where("size(cores) > 0")
+    each = stored(found, "cores").select("doc_id", F.explode("cores").alias("core"))
+    shared = each.groupBy("core").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    own = each.join(shared.select("core", "low"), "core").groupBy("doc_id").agg(
+        F.collect_set("core").alias("shared"), F.collect_set(F.when(F.col("low") < F.col("doc_id"), F.col("core"))).alias("earlier")
+    )
+    shape = "doc_id long, start array<int>, window array<long>, earlier array<boolean>"
+    compared = stored(docs.join(own, "doc_id").mapInArrow(_windows(width), shape), "windows")
+    compared = compared.select("doc_id", F.explode(F.arrays_zip("start", "window", "earlier")).alias("w")).select("doc_id", "w.*")
     first = compared.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    compared = compared.where("earlier").drop("earlier")  # the others' cores are in no smaller document
     covered = compared.join(first, "window").where("low < doc_id").groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
     return docs.join(covered, "doc_id", "left").mapInArrow(_kept(width), "doc_id long, text string, n_words long, n_removed long")
