@@ -107,8 +107,8 @@ class SiteProfile:
     courses_root: str = "/courses"
     # Deployed library e-reserve pages; the hard-link scan uses the loose form
     # (unanchored, any case, the dot is a wildcard), the e-reserve listing the strict one.
-    ereserve_loose: str = "(?i)(DVD|VT|T)[0-9]{2,5}_(.+).html"
-    ereserve_strict: str = r"\A(DVD|VT|T)[0-9]{2,5}_(.+)\.html\z"
+    ereserve_loose: str = "(?is)(DVD|VT|T)[0-9]{2,5}_(.+).html"
+    ereserve_strict: str = r"(?s)\A(DVD|VT|T)[0-9]{2,5}_(.+)\.html\z"
     media_extensions: tuple[str, ...] = MEDIA_EXTENSIONS
     media_mb_threshold: int = 50
     title_labels: tuple[tuple[str, str], ...] = TITLE_LABELS

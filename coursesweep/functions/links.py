@@ -5,8 +5,9 @@ so a body is parsed inside the JVM scan stage; no Python runs per row.
 
 Extraction follows a tolerant reading of HTML:
 
-* comments, ``<script>`` and ``<style>`` elements are removed first, in document
-  order, so links inside them are ignored (an unterminated one runs to the end);
+* comments, ``<script>`` and ``<style>`` elements and tags are found in document
+  order, so links inside the former are ignored (an unterminated one runs to the end)
+  and an attribute value may contain ``<!--``;
 * an ``a`` element is ``<a`` followed by white space, ``/`` or ``>``, in any case;
   a quoted attribute value may contain ``>``;
 * attributes are read left to right, so ``href=`` inside another attribute's
@@ -22,25 +23,24 @@ from pyspark.sql import functions as F
 
 from coursesweep.config import LinkRules
 
-# Comments, scripts and styles, whichever starts first.
-_HIDDEN = (
+# What a tag holds up to its ">". A quote only opens a value right after "=".
+_INSIDE = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
+
+# Comments, scripts, styles and tags in document order, so that none is seen inside another.
+_MARKUP = (
     r"(?is)<!--.*?(?:-->|\z)"
     r"|<script(?=[\s/>]).*?(?:</script\s*>|\z)"
     r"|<style(?=[\s/>]).*?(?:</style\s*>|\z)"
+    rf"|<[a-z]{_INSIDE}"
 )
 
 # One attribute: name, then optionally "=" and a value in any of the three quotings.
-_ATTR = r"""(?<=[\s"'/])([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?"""
-
-
-def _tag_pattern(name: str) -> str:
-    # Unrolled loop: runs of ordinary characters and whole quoted strings up to ">".
-    return rf"""(?is)<{name}(?=[\s/>])[^>"']*+(?:(?:"[^"]*+"|'[^']*+')[^>"']*+)*+>"""
+_ATTR = r"""(?<=[\s"'/])([^\s>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?"""
 
 
-def visible_html(body: Column) -> Column:
-    """The body with comments, scripts and styles removed."""
-    return F.regexp_replace(body, _HIDDEN, "")
+def markup(body: Column) -> Column:
+    """Array of the body's tags in document order, with comments, scripts and styles as one element each."""
+    return F.regexp_extract_all(body, F.lit(_MARKUP), 0)
 
 
 def decode_entities(value: Column) -> Column:
@@ -64,24 +64,24 @@ def _attribute_value(tag: Column, attribute: str) -> Column:
     return decode_entities(_unquote(raw))
 
 
-def attribute_values(html: Column, tag: str, attribute: str) -> Column:
-    """Array of one attribute's values over every ``tag`` element, in document order.
+def attribute_values(tags: Column, tag: str, attribute: str) -> Column:
+    """Array of one attribute's values over every ``tag`` element of ``markup``, in document order.
 
     Elements without the attribute are skipped; empty values are kept.
     """
-    tags = F.regexp_extract_all(html, F.lit(_tag_pattern(tag)), 0)
-    values = F.transform(tags, lambda t: _attribute_value(t, attribute))
+    own = F.filter(tags, lambda t: t.rlike(rf"(?i)\A<{tag}[\s/>]"))
+    values = F.transform(own, lambda t: _attribute_value(t, attribute))
     return F.filter(values, lambda v: v.isNotNull())
 
 
 def link_array(body: Column) -> Column:
     """Array of ``struct(tag, raw_url)``: anchors' ``href`` in order, then images' ``src``."""
-    html = visible_html(body)
-    anchors = F.transform(attribute_values(html, "a", "href"),
-                          lambda v: F.struct(F.lit("a").alias("tag"), v.alias("raw_url")))
-    images = F.transform(attribute_values(html, "img", "src"),
-                         lambda v: F.struct(F.lit("img").alias("tag"), v.alias("raw_url")))
-    return F.concat(anchors, images)
+    tags = markup(body)
+
+    def links(tag: str, attribute: str) -> Column:
+        return F.transform(attribute_values(tags, tag, attribute), lambda v: F.struct(F.lit(tag).alias("tag"), v.alias("raw_url")))
+
+    return F.concat(links("a", "href"), links("img", "src"))
 
 
 _EDGE_SPACE = r"\A\p{IsWhite_Space}+|\p{IsWhite_Space}+\z"

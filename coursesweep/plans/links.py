@@ -355,7 +355,7 @@ def term_link_trend(spark: SparkSession, root: str, site: SiteProfile = DEFAULT_
 def cross_course_links(spark: SparkSession, root: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """Links in current content that point into another course's folder.
 
-    Such links usually come from content copied out of an earlier course and
+    Only relative links and those to the LMS host count. They usually come from content copied out of an earlier course and
     break when that course is removed. The target is the path segment after
     ``/courses/`` in the normalised (lower-cased) URL, passing over an
     all-digit segment first (the LMS's ``/courses/1/<course id>/`` form); it is
@@ -366,7 +366,9 @@ def cross_course_links(spark: SparkSession, root: str, site: SiteProfile = DEFAU
     listed. Columns: course_id, item_pk1, position, url, target, target_exists.
     """
     t = LmsTables(spark, root)
-    classified = _verdicts(t, site).where(F.col("url").isNotNull())
+    url = F.col("url")
+    own = ~url.rlike(r"\A(?:[a-z][a-z0-9+.-]*:)?//") | url.startswith(site.links.lms_base_url)
+    classified = _verdicts(t, site).where(url.isNotNull() & own)
     targeted = classified.select(
         "course_pk1", "item_pk1", "position", "url",
         F.regexp_extract(F.col("url"), r"/courses/(?:[0-9]+/)?([^/?#]+)/", 1).alias("target"),

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursesweep.config import DEFAULT_SITE, validate_term
-from coursesweep.plans import links, roster, storage
-from coursesweep.session import checkpoint_dir
+from coursesweep.plans import domains, links, roster, storage
+from coursesweep.session import lasting_path
 from coursesweep.sources.export import write_report
 
 # Reports of a term run, and whether each one takes the term.
@@ -30,6 +30,13 @@ SCHEDULED_REPORTS: dict[str, Callable[..., DataFrame]] = {
     "media_files_report": storage.media_files_report,
     "orphaned_internal_report": storage.orphaned_internal_report,
 }
+# Reports that are run when somebody asks for them; they can be exported like the others.
+REQUESTED_REPORTS: dict[str, Callable[..., DataFrame]] = {
+    "integration_usage_report": roster.integration_usage_report,
+    "embedded_url_usage_report": roster.embedded_url_usage_report,
+    "ereserve_html_files": storage.ereserve_html_files,
+    "zero_credit_managed_courses": domains.zero_credit_managed_courses,
+}
 TERMLESS = ("stale_courses_report", "orphaned_internal_report")
 
 # Order of the exported rows, re-applied to the stored data when it is exported.
@@ -57,16 +64,15 @@ def run_reports_for_term(
 ) -> DataFrame:
     """Run, write and record every scheduled report for ``term``; returns the manifest.
 
-    ``out_dir`` defaults to a folder under the shared checkpoint folder named
-    by the extract, term and date, so repeating the call resumes the same run.
+    ``out_dir`` defaults to a lasting folder on the shared storage. Each extract, term and
+    date has its own folder in it, so repeating the call resumes the same run, also
+    from another application, and other terms run beside it.
     Manifest columns: ``report``, ``term`` (``all`` for reports that ignore it)
     and ``rows``.
     """
     term = validate_term(term, required=True)
-    if out_dir is None:
-        tag = zlib.crc32(root.rstrip("/").encode())
-        out_dir = f"{checkpoint_dir(spark).rstrip('/')}/term-run-{tag}-{term}-{as_of:%Y%m%d}"
-    out_dir = out_dir.rstrip("/")
+    run = f"{term}-{as_of:%Y%m%d}-{zlib.crc32(root.rstrip('/').encode()):08x}"
+    out_dir = f"{(out_dir or lasting_path(spark, 'term-runs')).rstrip('/')}/{run}"
     run_ts = dt.datetime.combine(as_of, dt.time())
     manifest = f"{out_dir}/_manifest"
     for report, build in SCHEDULED_REPORTS.items():

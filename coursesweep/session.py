@@ -42,3 +42,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint folder for one job's outputs."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def lasting_path(spark: SparkSession, name: str) -> str:
+    """A folder path that is the same in every application, for outputs that a restarted job continues.
+
+    Spark's own checkpoint folder gets a new random part in each application,
+    so this one lies beside it, in the folder that ``spark.checkpoint.dir`` names.
+    """
+    base = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    return f"{(base or checkpoint_dir(spark)).rstrip('/')}/lasting/{name}"

@@ -75,7 +75,8 @@ def write_report(
         .write.mode("overwrite")
         .option("header", True)
         .option("nullValue", NULL_TEXT)
-        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return path
@@ -95,9 +96,9 @@ def export_report(
     spark: SparkSession, root: str, report: str = "stale_courses_report", out_dir: str | None = None
 ) -> DataFrame:
     """Run one registered report over ``root``, write it, and return the file read back."""
-    from coursesweep.plans.runner import SCHEDULED_REPORTS
+    from coursesweep.plans.runner import REQUESTED_REPORTS, SCHEDULED_REPORTS
 
-    build = SCHEDULED_REPORTS[report]
+    build = (SCHEDULED_REPORTS | REQUESTED_REPORTS)[report]
     df = build(spark, root)
     path = write_report(df, out_dir or scratch_path(spark, "reports"), report)
     return read_report(spark, path)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from coursesweep.config import DEFAULT_SITE, SiteProfile
 from coursesweep.functions.links import first_bad_link
 from coursesweep.functions.terms import has_valid_term_scope
-from coursesweep.session import checkpoint_dir
+from coursesweep.session import lasting_path
 from coursesweep.sources.schemas import SCHEMAS
 from coursesweep.sources.tables import read_table, table_path
 
@@ -166,5 +166,5 @@ def hardlinks_stream(spark: SparkSession, root: str, site: SiteProfile = DEFAULT
     import zlib
 
     tag = zlib.crc32(root.rstrip("/").encode())
-    state_dir = f"{checkpoint_dir(spark).rstrip('/')}/hardlinks-stream-{tag}"
+    state_dir = lasting_path(spark, f"hardlinks-stream-{tag}")
     return run_hardlinks_stream(spark, table_path(root, "course_contents"), root, state_dir, site=site)

@@ -1,15 +1,14 @@
 """Plain-Python versions of the link rules, used to check the Spark expressions.
 
 Extraction uses the standard library's tolerant ``html.parser`` (attribute
-decoding limited to the five basic entities); classification transcribes the
-ordered rules one by one as ``if`` statements.
+decoding limited to the five basic entities); a URL's
+rule is the first one whose pattern it matches.
 """
 
 from __future__ import annotations
 
 import html.parser
-
-from coursesweep.config import LinkRules
+import re
 
 _ENTITIES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&amp;", "&"))
 
@@ -52,43 +51,35 @@ def extract_links(body: str) -> list[tuple[str, str]]:
     return [("a", u) for u in p.anchors] + [("img", u) for u in p.images]
 
 
-def normalize(raw: str | None, rules: LinkRules = LinkRules()) -> str | None:
-    if raw is None or raw == "":
-        return None
-    trimmed = raw.replace("%20", " ").strip()
-    if trimmed == "":
-        return None
-    url = trimmed.replace(" ", "%20").replace(rules.url_stub, rules.lms_base_url)
-    return url.lower()
-
-
-def rule_of(url: str | None, rules: LinkRules = LinkRules()) -> str:
-    if url is None:
-        return "dropped"
-    if rules.webmail_redirect in url:
-        return "webmail_redirect"
-    if url == "about:blank":
-        return "blank"
-    if "xid" in url and "bbcswebdav" in url:
-        return "managed"
-    if (url.startswith("http://") or url.startswith("https://")) and rules.lms_host_word not in url:
-        return "external"
-    if rules.editor_image_marker in url:
-        return "editor_image"
-    if any(m in url for m in rules.lms_markers) and not any(x in url for x in rules.lms_exemptions):
-        return "internal"
-    if not any(url.startswith(p) for p in rules.safe_prefixes) and not any(s in url for s in rules.safe_substrings):
-        return "relative"
-    return "other"
+LMS = "https://bblearn.example.edu/"
+
+# The rules in the order they are tried, each as what the whole normalised URL has to match.
+RULES = {
+    "webmail_redirect": r".*mail\.example\.edu/owa/redir\.aspx.*",
+    "blank": r"about:blank",
+    "managed": r"(?=.*xid)(?=.*bbcswebdav).*",
+    "external": r"(?!.*bblearn)https?://.*",
+    "editor_image": r".*/images/ci/.*",
+    "internal": r"(?!.*(/institution/|/execute/viewdocumentation\?|/wvms-bb-bblearn|/bb-collaborate-bblearn|/vtbe-tinymce/tiny_mce"
+    r"|webapps/login|webapps/portal|bbgs-nbc-content-integration-bblearn|bb-selfpeer-bblearn))"
+    r".*(courses|webapps|bbcswebdav|webct|vista).*",
+    "relative": r"(?!https?://|www|javascript:|mailto:|#|data:image/)(?!.*(webapps|\.com|\.net|\.edu|\.org)).*",
+    "other": r".*",
+}
+
+
+def normalize(raw: str | None) -> str | None:
+    words = (raw or "").replace("%20", " ").strip()
+    return words.replace(" ", "%20").replace("@X@EmbeddedFile.requestUrlStub@X@", LMS).lower() or None
+
+
+def rule_of(url: str | None) -> str:
+    return "dropped" if url is None else next(r for r, pattern in RULES.items() if re.fullmatch(pattern, url, re.DOTALL))
 
 
 def is_bad(rule: str) -> bool:
     return rule in ("webmail_redirect", "internal", "relative")
 
 
-def first_bad(body: str, rules: LinkRules = LinkRules()) -> str | None:
-    for _, raw in extract_links(body):
-        url = normalize(raw, rules)
-        if is_bad(rule_of(url, rules)):
-            return url
-    return None
+def first_bad(body: str) -> str | None:
+    return next((url for _, raw in extract_links(body) if is_bad(rule_of(url := normalize(raw)))), None)

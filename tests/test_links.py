@@ -70,6 +70,8 @@ EXTRACTION_CASES = [
     ('<a href="1" href="2">', [("a", "1")]),
     ('<a title=">" href="after">', [("a", "after")]),
     ("<a href='x'><!-- unterminated <a href='y'>", [("a", "x")]),
+    ("<a href=it's.html>1</a> it's <a href='next'>", [("a", "it's.html"), ("a", "next")]),
+    ('<a title="<!--" href="shown">1</a><a href="too">', [("a", "shown"), ("a", "too")]),
     ("plain text, no markup", []),
 ]
 

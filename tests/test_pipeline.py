@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 from pyspark.sql import functions as F
@@ -48,16 +49,16 @@ def test_load_lms_extract_quarantines_and_publishes(spark, scratch):
 
 
 def test_export_round_trip(spark, scratch):
-    df = spark.createDataFrame([("a", None, ["x", "y"]), ("b", 2, [])], "k string, v int, tags array<string>")
+    df = spark.createDataFrame([("  a ", None, ["x", "y"]), ("b", 2, [])], "k string, v int, tags array<string>")
     path = export.write_report(df, scratch, "demo", "1157", T(2016, 7, 1), mode="greedy")
     assert os.path.basename(path) == "demo_greedy_1157_20160701-000000"
     back = sorted(tuple(r) for r in export.read_report(spark, path).collect())
-    # Nulls are written as N/A and come back as nulls; an empty list is an empty field.
-    assert back == [("a", None, "x; y"), ("b", "2", None)]
+    # Nulls are written as N/A and come back as nulls; blanks and empty fields stay as they are.
+    assert back == [("  a ", None, "x; y"), ("b", "2", "")]
     parts = sorted(f for f in os.listdir(path) if f.endswith(".csv"))
     texts = [open(os.path.join(path, f), encoding="utf-8").read() for f in parts]
     assert all(t.splitlines()[0] == "k,v,tags" for t in texts)
-    assert "a,N/A,x; y" in "".join(texts)
+    assert "  a ,N/A,x; y" in "".join(texts)
 
 
 def test_run_reports_for_term_resumes(spark, scratch):
@@ -67,10 +68,11 @@ def test_run_reports_for_term_resumes(spark, scratch):
     assert set(first) == set(runner.SCHEDULED_REPORTS)
     assert first["stale_courses_report"][0] == "all" and first["hardlinks_report"][0] == "1157"
     assert first["hardlinks_report"][1] == links.hardlinks_report(spark, root, "1157").count()
-    stamp = os.path.getmtime(f"{out}/data/hardlinks_report")
+    [data] = glob.glob(f"{out}/1157-*/data/hardlinks_report")
+    stamp = os.path.getmtime(data)
     second = {r.report: (r.term, r.rows) for r in runner.run_reports_for_term(spark, root, "1157", out_dir=out).collect()}
     assert second == first
-    assert os.path.getmtime(f"{out}/data/hardlinks_report") == stamp
+    assert os.path.getmtime(data) == stamp
 
 
 def _write_changes(spark, rows, folder):
