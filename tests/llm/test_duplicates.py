@@ -13,7 +13,7 @@ from pathlib import Path
 import pytest
 
 sys.path.insert(0, str(Path(__file__).parent))
-from corpus import SCHEMA, WORDS, documents, passage, words_of  # noqa: E402
+from corpus import SCHEMA, WORDS, documents, passage, words_of
 
 from coursesweep.llm.components import components
 from coursesweep.llm.exact_dedup import DigestIndex, new_index

@@ -15,7 +15,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 sys.path.insert(0, str(Path(__file__).parent))
-from corpus import SCHEMA, documents  # noqa: E402
+from corpus import SCHEMA, documents
 
 from coursesweep.llm import byte_bpe, packing, sharding, words
 
