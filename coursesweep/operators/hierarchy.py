@@ -1,244 +1,153 @@
-"""Ancestor walks over a parent-pointer forest, set-at-a-time.
+"""Ancestor walks over a parent-pointer forest, all nodes at once.
 
 Every node gets the labels of its ancestors (topmost first), its depth, its
 topmost ancestor and whether the walk was cut short by a missing parent or a
-cycle. The walk is written as a few Spark jobs over all nodes at once instead
-of one lookup per node:
-
-1. Nodes whose parent is null or missing are the roots (level 0).
-2. Level ``d + 1`` is the children of level ``d``: one join of the frontier with
-   the child table, which is hash-partitioned by parent once and reused, so
-   each level only shuffles the frontier. Every node is touched once, so the
-   total work is linear in the forest plus the size of the paths produced.
-3. Nodes never reached from a root lie on or below a cycle. They are walked
-   upwards carrying the ids visited so far, stopping before an id repeats.
-
-Each level is checkpointed to the session's shared checkpoint folder, which
-cuts the lineage (the plan stays one level deep) and means a lost executor
-only recomputes the current level.
+cycle.
+
+1. Only nodes that are a parent themselves (folders) are walked. In each round
+   every folder asks the ancestor it has reached how far that one has come, and
+   goes on from there, so the distance doubles and the number of rounds grows
+   with the logarithm of the depth.
+2. A round that brings no further folder to the top leaves only those on or below
+   a cycle. These are told apart by hops as long as there are such folders.
+3. All other nodes take the path of their parent, in one join.
+
+Each round is written below the session's checkpoint folder and read back, so
+plans stay short and a lost executor costs only the tasks it was running.
 """
 
 from __future__ import annotations
 
-import uuid
+from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from coursesweep.session import checkpoint_dir, scratch_path
+from coursesweep.session import scratch_path
 
 WALK_COLUMNS = ("id", "depth", "top_id", "labels", "broken", "in_cycle")
+# A folder answers its children in this many groups, so that no task serves all of a large one.
+CHILD_GROUPS = 16
 
 
-def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """Compute ``df`` once, cut its lineage with a reliable checkpoint, and count it.
+def _saved(df: DataFrame) -> DataFrame:
+    path = scratch_path(df.sparkSession, "walk")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
-    The frame is persisted so the checkpoint writes the cached rows instead of
-    recomputing the join that produced them; the count that fills the cache
-    also triggers the checkpoint, and the cache is dropped once the checkpoint
-    files exist.
+
+def _asking(rows: DataFrame, key: str, table: DataFrame, how: str = "inner") -> DataFrame:
+    """``rows`` with ``found``: the row of ``table`` whose id is in column ``key``.
+
+    Each id is looked up once a group of the rows that ask for it, then joined to the groups.
     """
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    saved = cached.checkpoint(eager=False)
-    rows = saved.count()
-    cached.unpersist()
-    return saved, rows
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """``materialize_counted`` without the count."""
-    return materialize_counted(df)[0]
-
-
-def ancestor_walk(
-    spark: SparkSession,
-    nodes: DataFrame,
-    max_levels: int = 100_000,
-    broadcast_rows: int = 50_000,
-    hot_children: int = 100_000,
-    salts: int = 32,
-) -> DataFrame:
+    rows = rows.withColumn("child_group", F.pmod(F.xxhash64("id"), F.lit(CHILD_GROUPS)))
+    asked = rows.where(F.col(key).isNotNull()).select(F.col(key).alias("asked"), F.col("child_group").alias("asked_group")).distinct()
+    answers = asked.join(table.select(F.col("id").alias("asked"), F.struct(*table.columns).alias("found")), "asked")
+    return rows.join(answers, (F.col(key) == F.col("asked")) & (F.col("child_group") == F.col("asked_group")), how)
+
+
+def _starts(rows: DataFrame, is_top, broken) -> DataFrame:
+    """Where folders (id, parent, label) stand before the first round: at the top, or one step below ``next``."""
+    return rows.select(
+        "id", "label",
+        F.when(~is_top, F.col("parent")).alias("next"),
+        F.when(is_top, F.col("id")).alias("top_id"),
+        F.array().cast("array<string>").alias("labels"),
+        broken.alias("broken"),
+    )
+
+
+def _climb(state: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The folders that reach a top, and those that never do (None if there are none).
+
+    ``labels`` holds the ancestors between a folder and its ``next``.
+    """
+    arrived, climbing = [state.where("next is null")], state.where("next is not null")
+    left = climbing.count()
+    while left:
+        known = reduce(DataFrame.unionByName, [*arrived, climbing])
+        moved = _saved(_asking(climbing, "next", known).select(
+            "id", "label", "found.next", "found.top_id",
+            F.concat("found.labels", F.array("found.label"), "labels").alias("labels"),
+            "found.broken",
+        ))
+        arrived.append(moved.where("next is null"))
+        climbing = moved.where("next is not null")
+        before, left = left, climbing.count()
+        if left == before:
+            break
+    return reduce(DataFrame.unionByName, arrived), climbing if left else None
+
+
+def _walk_cycles(rest: DataFrame) -> DataFrame:
+    """The walks of folders (id, parent, label) on or below cycles. They end before a folder repeats."""
+    rows, reach = rest.count(), 1
+    hops = rest.select("id", F.col("parent").alias("next"), F.col("id").alias("least"))
+    while reach < rows:
+        hops = _saved(_asking(hops, "next", hops).select("id", "found.next", F.least("least", "found.least").alias("least")))
+        reach *= 2
+    # No way to a cycle is longer than there are rows: all hops now end on one, and have been all around it.
+    on_cycle = _saved(hops.select(F.col("next").alias("id")).distinct())
+    cycles = rest.join(on_cycle, "id").join(hops.select("id", "least"), "id")
+    # Cut at its smallest id, a cycle is a chain. Each member's walk is that chain, begun behind the member.
+    chain, _ = _climb(_saved(_starts(cycles, F.col("id") == F.col("least"), F.lit(True))))
+    chain = chain.select("id", "label", "top_id", F.size("labels").alias("place"))
+    rings = chain.groupBy("top_id").agg(F.sort_array(F.collect_list(F.struct("place", "id", "label"))).alias("ring"))
+    length, place = F.size("ring"), F.col("place")
+    around = F.concat(F.slice("ring", place + 2, length), F.slice("ring", F.lit(1), place))
+    members = _saved(chain.join(rings, "top_id").select(
+        "id", "label",
+        F.get("ring", (place + 1) % length)["id"].alias("top_id"),
+        F.transform(around, lambda x: x["label"]).alias("labels"),
+    ))
+    marked = rest.join(on_cycle.withColumn("member", F.lit(True)), "id", "left")
+    below, _ = _climb(_saved(_starts(marked, F.col("member").isNotNull(), F.lit(True))))
+    below = _asking(below.where("id != top_id").select("id", "label", F.col("top_id").alias("entry"), "labels"), "entry", members)
+    return members.unionByName(below.select("id", "label", "found.top_id", F.concat("found.labels", "labels").alias("labels")))
+
+
+def _walk_folders(folders: DataFrame) -> DataFrame:
+    """id, label, top_id, labels, broken, in_cycle of every folder (id, parent, label)."""
+    known = _asking(folders, "parent", folders.select("id"), "left")
+    is_top = F.col("found").isNull()
+    walked, lost = _climb(_saved(_starts(known, is_top, is_top & F.col("parent").isNotNull())))
+    walked = walked.select("id", "label", "top_id", "labels", "broken", F.lit(False).alias("in_cycle"))
+    if lost is None:
+        return walked
+    cyclic = _walk_cycles(_saved(folders.join(lost.select("id"), "id", "left_semi")))
+    return walked.unionByName(cyclic.withColumns({"broken": F.lit(True), "in_cycle": F.lit(True)}))
+
+
+def ancestor_walk(spark: SparkSession, nodes: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """Walk every node of ``nodes(id, parent, label)`` to its topmost ancestor.
 
     ``id`` must be unique. Returns ``id``, ``depth`` (ancestors found),
     ``top_id`` (topmost ancestor found, or the node itself), ``labels`` (the
     ancestors' labels from the top down to the direct parent), ``broken`` (the
     walk ended at a missing parent or a cycle) and ``in_cycle`` (the walk from
-    this node revisits a node).
-
-    A frontier whose counted size is at most ``broadcast_rows`` rows is
-    broadcast to the child table instead of being shuffled; the deep levels of
-    a forest are usually that small. When a level can be larger than that, the
-    child table is first written as a bucketed table, so larger frontiers are
-    shuffled into its layout and the child table itself never moves again.
-
-    Skew: the join keys are (parent, salt). A parent with more
-    than ``hot_children`` children is hot; its children are spread over
-    ``salts`` salt values and its frontier row is repeated once per salt, so no
-    partition holds more than a ``1 / salts`` share of one folder. Every other
-    parent has salt 0. There are at most ``nodes / hot_children`` hot parents,
-    so their list is broadcast with a bound that follows from the threshold.
+    this node revisits a node). With ``wanted(id)``, only the nodes in it are returned.
     """
-    checkpoint_dir(spark)
-    n = nodes.select("id", "parent", "label")
-    known = n.select(F.col("id").alias("_pid"))
-    tagged, node_count = materialize_counted(
-        n.join(known, F.col("parent") == F.col("_pid"), "left")
-        .select("id", "parent", "label", F.col("_pid").isNotNull().alias("parent_found"))
-    )
-    edges = tagged.where("parent_found").select("id", "parent", "label")
-    # At most nodes / hot_children rows, cached for the walk (its lineage is one
-    # aggregate over the checkpointed nodes).
-    hot = (
-        edges.groupBy("parent").count().where(F.col("count") > hot_children)
-        .select(F.col("parent").alias("hot_parent"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    hot_count = hot.count()
-    # Without hot parents there is no salt at all: a constant salt would be
-    # folded away and the child table reshuffled on every level.
-    join_keys = ["parent", "salt"] if hot_count else ["parent"]
-    if hot_count:
-        edges = edges.join(F.broadcast(hot), F.col("parent") == F.col("hot_parent"), "left").withColumn(
-            "salt",
-            F.when(F.col("hot_parent").isNotNull(), F.pmod(F.xxhash64("id"), F.lit(salts)).cast("int"))
-            .otherwise(F.lit(0)),
-        )
-    frontier, reached_count = materialize_counted(tagged.where(~F.col("parent_found")).select(
+    nodes = _saved(nodes.select("id", "parent", "label"))
+    parents = nodes.where("parent is not null").select(F.col("parent").alias("id")).distinct()
+    folders = _walk_folders(_saved(nodes.join(parents, "id", "left_semi")))
+    leaves = nodes.join(parents, "id", "left_anti")
+    if wanted is not None:
+        leaves = leaves.join(wanted, "id", "left_semi")
+    below = leaves.where("parent is not null")
+    found = F.col("found").isNotNull()
+    below = _asking(below, "parent", folders, "left").select(
         "id",
-        "label",
-        F.lit(0).alias("depth"),
-        F.col("id").alias("top_id"),
-        F.array().cast("array<string>").alias("labels"),
-        F.col("parent").isNotNull().alias("broken"),
-    ))
-    # A level can outgrow the broadcast bound only if there are more edges than
-    # the bound; only then is the child table laid out for shuffle joins.
-    child_rows = edges.select("id", "label", *join_keys)
-    if node_count - reached_count > broadcast_rows:
-        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        children, bucket_table = _bucketed(spark, child_rows, join_keys, parts)
-    else:
-        children, bucket_table = child_rows.transform(materialize), None
-    levels = [frontier]
-    level_count = reached_count
-    for _ in range(max_levels):
-        step = frontier.select(
-            F.col("id").alias("parent"),
-            F.concat("labels", F.array("label")).alias("labels"),
-            (F.col("depth") + 1).alias("depth"),
-            "top_id",
-            "broken",
-        )
-        if hot_count:
-            spread = F.when(F.col("hot_parent").isNotNull(), F.sequence(F.lit(0), F.lit(salts - 1)))
-            step = (
-                step.join(F.broadcast(hot), F.col("parent") == F.col("hot_parent"), "left")
-                .withColumn("salt", F.explode(F.coalesce(spread, F.array(F.lit(0)))))
-                .drop("hot_parent")
-            )
-        if level_count <= broadcast_rows:
-            step = F.broadcast(step)
-        frontier, level_count = materialize_counted(
-            children.join(step, join_keys).select("id", "label", "depth", "top_id", "labels", "broken")
-        )
-        if level_count == 0:
-            break
-        reached_count += level_count
-        levels.append(frontier)
-    else:
-        raise RuntimeError(f"forest deeper than {max_levels} levels")
-
-    reached = _union(levels).select(
-        "id", "depth", "top_id", "labels", "broken", F.lit(False).alias("in_cycle")
-    )
-    if reached_count != node_count:
-        remainder = (
-            children.select("id", "parent", "label").join(reached.select("id"), "id", "left_anti")
-            .transform(materialize)
-        )
-        reached = reached.unionByName(_walk_cycles(remainder, max_levels))
-    # Every level and the cycle part are checkpointed, so the result no longer
-    # refers to the hot list or the child table.
-    hot.unpersist()
-    if bucket_table:
-        # Only the catalog entry goes; the files stay in the checkpoint folder.
-        spark.sql(f"DROP TABLE IF EXISTS {bucket_table}")
-    return reached
-
-
-def _bucketed(spark: SparkSession, edges: DataFrame, keys: list[str], parts: int) -> tuple[DataFrame, str | None]:
-    """The child table, laid out once by ``keys`` so every level's join reuses the layout.
-
-    Written as an external bucketed table under the checkpoint folder: a
-    bucketed scan reports its hash partitioning to the planner, so a level's
-    join shuffles only the frontier. (A checkpointed frame would not do: under
-    adaptive execution it records no partitioning, and the child table would
-    be reshuffled on every level.) Falls back to a checkpoint when the catalog
-    does not accept the table.
-    """
-    table = f"coursesweep_walk_children_{uuid.uuid4().hex[:16]}"
-    try:
-        (
-            edges.write.bucketBy(parts, *keys)
-            .option("path", scratch_path(spark, "walk-children"))
-            .format("parquet")
-            .saveAsTable(table)
-        )
-        return spark.table(table), table
-    except AnalysisException:
-        return edges.repartition(parts, *keys).transform(materialize), None
-
-
-def _union(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
-
-
-def _walk_cycles(remainder: DataFrame, max_levels: int) -> DataFrame:
-    """Upward walks for nodes on or below a cycle; every parent here is found."""
-    step_of = (
-        remainder.alias("c")
-        .join(remainder.alias("p"), F.col("c.parent") == F.col("p.id"))
-        .select(
-            F.col("c.id").alias("cur"),
-            F.col("p.id").alias("next"),
-            F.col("p.label").alias("next_label"),
-        )
-        .repartition("cur")
-        .transform(materialize)
+        F.coalesce("found.top_id", "id").alias("top_id"),
+        F.when(found, F.concat("found.labels", F.array("found.label"))).otherwise(F.array().cast("array<string>")).alias("labels"),
+        F.coalesce("found.broken", F.lit(True)).alias("broken"),
+        F.coalesce("found.in_cycle", F.lit(False)).alias("in_cycle"),
     )
-    active = remainder.select(
-        "id",
-        F.col("id").alias("cur"),
-        F.array("id").alias("visited"),
-        F.array().cast("array<string>").alias("up_labels"),
-    ).transform(materialize)
-    done = []
-    for _ in range(max_levels):
-        moved = active.join(step_of, "cur").withColumn(
-            "_stop", F.array_contains("visited", F.col("next"))
-        ).transform(materialize)
-        done.append(moved.where("_stop").select("id", "cur", "up_labels"))
-        active = moved.where(~F.col("_stop")).select(
-            "id",
-            F.col("next").alias("cur"),
-            F.concat("visited", F.array("next")).alias("visited"),
-            F.concat("up_labels", F.array("next_label")).alias("up_labels"),
-        )
-        if active.isEmpty():
-            break
-    else:
-        raise RuntimeError(f"cycle walk longer than {max_levels} steps")
-    return _union(done).select(
-        "id",
-        F.size("up_labels").alias("depth"),
-        F.col("cur").alias("top_id"),
-        F.reverse("up_labels").alias("labels"),
-        F.lit(True).alias("broken"),
-        F.lit(True).alias("in_cycle"),
+    tops = leaves.where("parent is null").select(
+        "id", F.col("id").alias("top_id"), F.array().cast("array<string>").alias("labels"),
+        F.lit(False).alias("broken"), F.lit(False).alias("in_cycle"),
     )
+    if wanted is not None:
+        folders = folders.join(wanted, "id", "left_semi")
+    every = folders.drop("label").unionByName(below).unionByName(tops)
+    return every.withColumn("depth", F.size("labels")).select(*WALK_COLUMNS)

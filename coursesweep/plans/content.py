@@ -114,18 +114,22 @@ def display_title(title, site: SiteProfile = DEFAULT_SITE):
     return F.coalesce(out, F.lit(""))
 
 
-def item_walk(spark: SparkSession, t: LmsTables, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
-    """The ancestor walk of every current item (see ``operators.hierarchy``)."""
+def item_walk(
+    spark: SparkSession, t: LmsTables, site: SiteProfile = DEFAULT_SITE, wanted: DataFrame | None = None
+) -> DataFrame:
+    """The ancestor walk of every current item, or of those in ``wanted(id)`` (see ``operators.hierarchy``)."""
     nodes = t.current_contents("parent_pk1", "title").select(
         F.col("pk1").alias("id"), F.col("parent_pk1").alias("parent"),
         display_title(F.col("title"), site).alias("label"),
     )
-    return ancestor_walk(spark, nodes)
+    return ancestor_walk(spark, nodes, wanted)
 
 
-def item_paths(spark: SparkSession, t: LmsTables, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
-    """item_pk1, depth, top_pk1, path, broken, in_cycle for every current item."""
-    walk = item_walk(spark, t, site)
+def item_paths(
+    spark: SparkSession, t: LmsTables, site: SiteProfile = DEFAULT_SITE, wanted: DataFrame | None = None
+) -> DataFrame:
+    """item_pk1, depth, top_pk1, path, broken, in_cycle for every current item, or for those in ``wanted(id)``."""
+    walk = item_walk(spark, t, site, wanted)
     return walk.select(
         F.col("id").alias("item_pk1"),
         F.col("depth").cast("int").alias("depth"),
@@ -150,7 +154,9 @@ def content_tree_integrity(spark: SparkSession, root: str, site: SiteProfile = D
     t = LmsTables(spark, root)
     items = t.current_contents("parent_pk1", "crsmain_pk1", "cnthndlr_handle")
     parents = items.select(F.col("pk1").alias("parent_pk1"), F.col("crsmain_pk1").alias("_parent_course"))
-    with_parent = items.join(parents, "parent_pk1", "left")
+    with_parent = items.where("parent_pk1 is not null").join(parents, "parent_pk1", "left").unionByName(
+        items.where("parent_pk1 is null"), allowMissingColumns=True
+    )
     walk = item_paths(spark, t, site).select(F.col("item_pk1").alias("pk1"), "depth", "in_cycle")
     facts = with_parent.join(walk, "pk1")
     return facts.groupBy(F.col("crsmain_pk1").alias("course_pk1")).agg(

@@ -149,15 +149,16 @@ def force_completion_report(
 ) -> DataFrame:
     """Force-completion tests, once per instructor of the test's course, with the test's folder path.
 
-    The path is the breadcrumb of the item's ancestors (top first), computed for
-    all items at once by the content-tree walk. Sorted by user id.
+    The path is the breadcrumb of the item's ancestors (top first), from a walk
+    over the folders. Sorted by user id.
     """
     from coursesweep.plans.content import item_paths
 
     term = validate_term(term)
     t = LmsTables(spark, root)
     rows = forced_test_rows(t, term, site)
-    paths = item_paths(spark, t, site).select("item_pk1", "path")
+    tests = forced_tests(t, term, site).select(F.col("item_pk1").alias("id"))
+    paths = item_paths(spark, t, site, tests).select("item_pk1", "path")
     return rows.join(paths, "item_pk1", "left").select(
         "user_id", "first_name", "last_name", "email", "course_id", "course_name", "test_name",
         F.coalesce("path", F.lit("")).alias("path"),

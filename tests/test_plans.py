@@ -37,34 +37,3 @@ def test_term_filter_and_columns_reach_the_scan(spark):
 def test_top_k_limits_before_the_shuffle(spark):
     text = plan_text(registry.QUERIES["large_file_top_k"](spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in text
-
-
-@pytest.mark.parametrize("hot_children", [100_000, 2])
-def test_walk_levels_shuffle_only_the_frontier(spark, monkeypatch, hot_children):
-    from coursesweep.operators import hierarchy
-
-    plans = []
-    original = hierarchy.materialize_counted
-
-    def recording(df):
-        plans.append(plan_text(df))
-        return original(df)
-
-    monkeypatch.setattr(hierarchy, "materialize_counted", recording)
-    rows = [(i, i // 3 if i else None, f"t{i}") for i in range(200)]
-    nodes = spark.createDataFrame(rows, "id bigint, parent bigint, label string")
-    # Large-data behaviour: no side is small enough for the planner to broadcast.
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        hierarchy.ancestor_walk(spark, nodes, broadcast_rows=0, hot_children=hot_children, salts=4).count()
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-    level_joins = [p for p in plans if "SortMergeJoin" in p and ", Inner" in p]
-    assert level_joins
-    for p in level_joins:
-        # The child table is read as a bucketed scan straight under the join;
-        # only the frontier side is exchanged.
-        child_side = p[p.index("SortMergeJoin"): p.index("Bucketed: true")]
-        assert "Exchange" not in child_side, p
-        assert "Exchange hashpartitioning" in p[p.index("Bucketed: true"):], p
