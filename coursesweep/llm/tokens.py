@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from coursesweep.llm.words import pieces
 
-REMEMBERED = 1 << 20
+REMEMBERED = 1 << 18
 
 
 def gathered(flat: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
