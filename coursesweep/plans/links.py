@@ -1,9 +1,9 @@
 """Link audits over course content HTML: inventory, verdicts, hard-link reports.
 
-A body is parsed once, in the scan stage, into a short array of links that is
-exploded in place; after that only small per-link rows move. The hard-link
-reports reduce those rows with a map-side ``min_by``, so each task ships at
-most one candidate per course however large a course is.
+Each version's body becomes a short array of links, or its first bad link, in the
+stage that reads it. Only that is shuffled to find the current version of an item.
+The hard-link reports reduce the rest with a map-side ``min_by``, so each task
+ships at most one candidate per course however large a course is.
 """
 
 from __future__ import annotations
@@ -23,17 +23,17 @@ HTML_FILE_MARKER = "HTML FILE"
 
 # ---------------------------------------------------------------- building blocks
 
-def explode_links(items: DataFrame, body_col: str = "main_data") -> DataFrame:
-    """One row per link of each item: ``position`` (0-based), ``tag``, ``raw_url``.
+def current_links(t: LmsTables, *cols: str) -> DataFrame:
+    """One row per link of each current item: item_pk1, ``cols``, ``position`` (0-based), ``tag``, ``raw_url``.
 
-    Keeps every other column of ``items`` except the body.
+    The newest version is picked by an aggregation over the links, not over the
+    bodies. No later filter can move below it, so none makes the scan parse bodies twice.
     """
-    keep = [c for c in items.columns if c != body_col]
-    return items.select(*keep, F.posexplode(L.link_array(F.col(body_col)))).select(
-        *keep,
-        F.col("pos").cast("int").alias("position"),
-        F.col("col.tag").alias("tag"),
-        F.col("col.raw_url").alias("raw_url"),
+    version = F.struct(*cols, L.link_array(F.col("main_data")).alias("links"))
+    versions = t["course_contents"].where("pk1 is not null").select("pk1", "dtmodified", version.alias("version"))
+    items = versions.groupBy(F.col("pk1").alias("item_pk1")).agg(F.max_by("version", "dtmodified").alias("v"))
+    return items.select("item_pk1", *[f"v.{c}" for c in cols], F.posexplode("v.links").alias("position", "link")).select(
+        "item_pk1", *cols, "position", "link.tag", "link.raw_url"
     )
 
 
@@ -44,18 +44,12 @@ def classify_links(links: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFr
     return classified.withColumn("bad", L.is_bad_rule(F.col("rule")))
 
 
-def _inventory(t: LmsTables, where=None) -> DataFrame:
-    items = t.current_contents(
-        "crsmain_pk1", "main_data",
-        where=F.col("main_data").isNotNull() if where is None else (F.col("main_data").isNotNull() & where),
-    )
-    return explode_links(
-        items.select(F.col("pk1").alias("item_pk1"), F.col("crsmain_pk1").alias("course_pk1"), "main_data")
-    )
+def _inventory(t: LmsTables) -> DataFrame:
+    return current_links(t, "crsmain_pk1").withColumnRenamed("crsmain_pk1", "course_pk1")
 
 
-def _verdicts(t: LmsTables, site: SiteProfile, where=None) -> DataFrame:
-    return classify_links(_inventory(t, where), site)
+def _verdicts(t: LmsTables, site: SiteProfile) -> DataFrame:
+    return classify_links(_inventory(t), site)
 
 
 def _course_terms(t: LmsTables) -> DataFrame:
@@ -64,35 +58,29 @@ def _course_terms(t: LmsTables) -> DataFrame:
     )
 
 
-def _scanned_items(t: LmsTables, courses: DataFrame) -> DataFrame:
-    """Current items of the given courses whose body contains a lower-case ``<a``."""
-    scoped = courses.select(F.col("pk1").alias("crsmain_pk1"))
-
-    def in_scope(versions: DataFrame) -> DataFrame:
-        return versions.where(body_search(F.col("main_data"), "<a")).join(scoped, "crsmain_pk1", "left_semi")
-
-    return t.current_contents("crsmain_pk1", "main_data", where=in_scope)
-
-
-def course_first_bad(items: DataFrame, site: SiteProfile) -> DataFrame:
-    """Per course of ``items`` (pk1, crsmain_pk1, main_data): scanned, and its finding.
+def _course_first_bad(t: LmsTables, site: SiteProfile, courses: DataFrame | None = None) -> DataFrame:
+    """Per course with a current item whose body contains a lower-case ``<a``: its finding.
 
     ``link_found`` is the first bad link of the lowest-key item that has one
-    (null when none has). The per-item finding is evaluated once per item with
-    array functions, and no filter refers to it: a filter on the parsed value
-    would be pushed below the latest-version join into the scan and parse
-    every version there. Items without a finding get a null ordering key, which
-    ``min_by`` skips; it is combined map-side, so each task ships one row per
-    course.
+    (null when none has). ``courses`` (pk1) limits which bodies are parsed. No
+    filter refers to the parsed value: it would be pushed into the scan and parse every
+    body twice. Items without a finding get a null ordering key, which
+    ``min_by`` skips.
     """
-    finding = L.first_bad_link(F.col("main_data"), site.links)
-    per_item = items.select("pk1", "crsmain_pk1", finding.alias("finding"))
-    return first_per_group(per_item, ["crsmain_pk1"], ["pk1"], "finding", "link_found", skip_nulls=True)
+
+    def parsed(versions: DataFrame) -> DataFrame:
+        rows = versions.where(body_search(F.col("main_data"), "<a"))
+        if courses is not None:
+            rows = rows.join(courses.select(F.col("pk1").alias("crsmain_pk1")), "crsmain_pk1", "left_semi")
+        return rows.select("pk1", "dtmodified", "crsmain_pk1", L.first_bad_link(F.col("main_data"), site.links).alias("finding"))
+
+    items = t.current_contents("crsmain_pk1", "finding", where=parsed)
+    return first_per_group(items, ["crsmain_pk1"], ["pk1"], "finding", "link_found", skip_nulls=True)
 
 
 def _hardlink_findings(t: LmsTables, courses: DataFrame, site: SiteProfile) -> DataFrame:
     """Hard-link findings (course_id, link_found) for the given courses (pk1, course_id)."""
-    found = course_first_bad(_scanned_items(t, courses), site).where(F.col("link_found").isNotNull())
+    found = _course_first_bad(t, site, courses).where(F.col("link_found").isNotNull())
     return found.join(courses.select(F.col("pk1").alias("crsmain_pk1"), "course_id"), "crsmain_pk1").select(
         "course_id", "link_found"
     )
@@ -141,12 +129,9 @@ def link_verdicts(spark: SparkSession, root: str, site: SiteProfile = DEFAULT_SI
 def bad_links_by_item(spark: SparkSession, root: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """Every bad link of every course and term, for follow-up by course staff."""
     t = LmsTables(spark, root)
-    items = t.current_contents("crsmain_pk1", "title", "main_data", where=F.col("main_data").isNotNull())
-    classified = classify_links(explode_links(
-        items.select(F.col("pk1").alias("item_pk1"), F.col("crsmain_pk1").alias("course_pk1"), "title", "main_data")
-    ), site).where("bad")
-    courses = t.courses("course_id").select(F.col("pk1").alias("course_pk1"), "course_id")
-    return classified.join(courses, "course_pk1", "left").select(
+    classified = classify_links(current_links(t, "crsmain_pk1", "title"), site).where("bad")
+    courses = t.courses("course_id").select(F.col("pk1").alias("crsmain_pk1"), "course_id")
+    return classified.join(courses, "crsmain_pk1", "left").select(
         "course_id", "item_pk1", "title", "position", "url", "rule"
     )
 
@@ -266,21 +251,16 @@ def hardlink_rate_by_term(spark: SparkSession, root: str, site: SiteProfile = DE
     )
     prefix_len = len("1157") + len(f"-{site.institution}-")
     initial = F.substring(F.col("course_id"), prefix_len + 1, 1)
-    scoped = in_inst.where((F.length("course_id") > prefix_len) & (initial >= "A") & (initial <= "Z"))
-    per_scanned = course_first_bad(_scanned_items(t, scoped.select(F.col("course_pk1").alias("pk1"))), site)
-    scanned = per_scanned.select(F.col("crsmain_pk1").alias("course_pk1"))
-    flagged = per_scanned.where(F.col("link_found").isNotNull()).select(F.col("crsmain_pk1").alias("course_pk1"))
-    per_course = (
-        in_inst.select("course_pk1", "term")
-        .join(scanned.withColumn("_scanned", F.lit(1)), "course_pk1", "left")
-        .join(flagged.withColumn("_flagged", F.lit(1)), "course_pk1", "left")
+    in_scope = (F.length("course_id") > prefix_len) & (initial >= "A") & (initial <= "Z")
+    found = _course_first_bad(t, site).select(
+        F.col("crsmain_pk1").alias("course_pk1"), F.lit(True).alias("scanned"), F.col("link_found").isNotNull().alias("flagged")
     )
-    terms = all_courses.select("term").distinct()
-    counts = per_course.groupBy("term").agg(
+    counts = in_inst.withColumn("in_scope", in_scope).join(found, "course_pk1", "left").groupBy("term").agg(
         F.count(F.lit(1)).alias("courses"),
-        F.count("_scanned").alias("scanned"),
-        F.count("_flagged").alias("flagged"),
+        F.count_if(F.col("in_scope") & F.col("scanned")).alias("scanned"),
+        F.count_if(F.col("in_scope") & F.col("flagged")).alias("flagged"),
     )
+    terms = all_courses.select("term").distinct()
     out = terms.join(counts, "term", "left").select(
         "term",
         F.coalesce("courses", F.lit(0)).cast("bigint").alias("courses"),

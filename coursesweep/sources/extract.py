@@ -15,14 +15,16 @@ replaces what an interrupted run left instead of appending to it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import zlib
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from coursesweep.operators.current import latest_versions
-from coursesweep.session import scratch_path
+from coursesweep.session import lasting_path
 from coursesweep.sources.schemas import FILLED, SCHEMAS, TABLE_NAMES
-from coursesweep.sources.tables import read_table
+from coursesweep.sources.tables import read_table, table_path
 
 
 def blank_to_null(df: DataFrame) -> DataFrame:
@@ -56,32 +58,23 @@ def load_lms_extract(
 ) -> DataFrame:
     """Validate and publish an extract; returns per-table counts.
 
-    Writes ``<out>/current/<table>`` and ``<out>/quarantine``, a table of
-    ``(table_name, row)`` partitioned by table name. ``out`` defaults to a new folder under the session's shared
-    checkpoint folder. Returns ``table_name, rows_read, rows_bad, rows_current``.
+    Writes ``<out>/current/<table>.parquet``, a folder that every report reads like a raw
+    extract, and ``<out>/quarantine``, a table of ``(table_name, row)``
+    partitioned by table name. ``out`` defaults to a folder that belongs to this extract,
+    beside the session's checkpoints, so a rerun replaces it. Rows are counted while they are
+    written. Returns ``table_name, rows_read, rows_bad, rows_current``.
     """
-    out = (out or scratch_path(spark, "lms-extract")).rstrip("/")
-    quarantine = f"{out}/quarantine"
+    out = (out or lasting_path(spark, f"lms-extract-{zlib.crc32(root.rstrip('/').encode())}")).rstrip("/")
     counts = []
     for name in tables:
         raw = blank_to_null(read_table(spark, root, name))
         flagged = raw.withColumn("_bad", bad_row(name))
-        bad = flagged.where("_bad").drop("_bad")
-        good = flagged.where(~F.col("_bad")).drop("_bad")
+        read, published = Observation(), Observation()
         # One partition folder per table, replaced whole (also when now empty).
-        bad.select(F.to_json(F.struct(*raw.columns)).alias("row")).write.mode("overwrite").parquet(
-            f"{quarantine}/table_name={name}"
-        )
-        current_path = f"{out}/current/{name}"
-        current_state(name, good).write.mode("overwrite").parquet(current_path)
-        read_stats = flagged.agg(
-            F.count(F.lit(1)).alias("rows_read"), F.count(F.when(F.col("_bad"), 1)).alias("rows_bad")
-        )
-        published = spark.read.parquet(current_path).agg(F.count(F.lit(1))).scalar()
-        counts.append(read_stats.select(
-            F.lit(name).alias("table_name"), "rows_read", "rows_bad", published.alias("rows_current")
-        ))
-    result = counts[0]
-    for frame in counts[1:]:
-        result = result.unionByName(frame)
-    return result.select("table_name", "rows_read", "rows_bad", "rows_current")
+        flagged.observe(read, F.count(F.lit(1)).alias("rows"), F.count_if("_bad").alias("bad")).where("_bad").select(
+            F.to_json(F.struct(*raw.columns)).alias("row")
+        ).write.mode("overwrite").parquet(f"{out}/quarantine/table_name={name}")
+        good = current_state(name, flagged.where(~F.col("_bad")).drop("_bad"))
+        good.observe(published, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(table_path(f"{out}/current", name))
+        counts.append((name, read.get["rows"], read.get["bad"], published.get["rows"]))
+    return spark.createDataFrame(counts, "table_name string, rows_read long, rows_bad long, rows_current long")

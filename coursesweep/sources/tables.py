@@ -88,13 +88,17 @@ def load_tables(
 
 
 class LmsTables:
-    """Lazy access to the extract tables of one root folder, plus shared views."""
+    """Lazy access to the extract tables of one root folder, plus shared views.
 
-    def __init__(self, spark: SparkSession, root: str, check: bool = True):
+    Instead of a folder, ``root`` may be the tables themselves by name, as
+    ``load_tables`` returns them or read from the database by ``sources.jdbc``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | dict[str, DataFrame], check: bool = True):
         self.spark = spark
         self.root = root
         self.check = check
-        self._frames: dict[str, DataFrame] = {}
+        self._frames: dict[str, DataFrame] = {} if isinstance(root, str) else dict(root)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:

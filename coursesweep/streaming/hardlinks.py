@@ -8,11 +8,11 @@ Structured Streaming query:
    state store;
 2. a streaming aggregation keyed by item keeps ``max_by(..., dtmodified)``, so a
    late older version or a repeated row can never replace a newer one;
-3. every micro-batch (``foreachBatch``, update mode) merges the changed items
+3. every micro-batch (``foreachBatch``, update mode) writes the changed items, merges them
    into a table of the items that currently have a finding and rewrites the
    per-course findings from it.
 
-Both tables are versioned by batch id and each batch reads only the version
+All tables are versioned by batch id and each batch reads only the version
 of the batch before it, so a batch replayed after a failure rewrites the same
 version with the same result; the streaming checkpoint records which input
 files each batch read, so a restart neither loses nor repeats changes.
@@ -32,6 +32,7 @@ from coursesweep.sources.tables import read_table, table_path
 
 ITEM_STATE = "items"
 FINDINGS = "findings"
+CHANGES = "changes"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -108,6 +109,10 @@ class _BatchMerger:
         items_dir = f"{self.state_dir}/{ITEM_STATE}"
         earlier = [v for v in _versions(spark, items_dir) if v < batch_id]
         cols = ["pk1", "dtmodified", "crsmain_pk1", "finding"]
+        # Read twice below; straight from the stream that would update the state twice.
+        changes_dir = f"{self.state_dir}/{CHANGES}/v={batch_id}"
+        changed.write.mode("overwrite").parquet(changes_dir)
+        changed = spark.read.parquet(changes_dir)
         # Only items whose newest version has a finding are kept; a changed item
         # without one simply drops out of the table.
         merged = changed.where(F.col("finding").isNotNull()).select(*cols)
@@ -128,13 +133,14 @@ def run_hardlinks_stream(
     changes_path: str,
     courses_root: str,
     state_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = 1_000,
     site: SiteProfile = DEFAULT_SITE,
 ) -> DataFrame:
     """Process every change file now available under ``changes_path``; return the findings.
 
     ``state_dir`` holds the streaming checkpoint and the versioned tables; run
-    again with the same folder to pick up new change files incrementally.
+    again with the same folder to pick up new change files incrementally. A
+    backfill takes ``files_per_batch`` files at a time.
     """
     state_dir = state_dir.rstrip("/")
     changes = (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import duckdb
@@ -195,16 +196,24 @@ def test_host_and_rule_counts_match_brute_force(spark):
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
-def test_hardlink_rate_agrees_with_per_term_reports(spark, dataset):
+def test_hardlink_rate_matches_brute_force(spark, dataset):
     root = data_dir(dataset)
+    items, courses = _current_bodies(root)
+    scanned = {crs for _, crs, _, body in items if body is not None and "<a" in body}
+    expected = {}
+    for key, cid in courses.items():
+        term = (cid or "").split("-")[0]
+        if not re.fullmatch("1[0-9]{2}[1478]", term):
+            continue
+        counts = expected.setdefault(term, [0, 0])
+        if cid.startswith(f"{term}-INST00-"):
+            counts[0] += 1
+            counts[1] += key in scanned and "A" <= cid[12:13] <= "Z"
     rates = {r.term: r for r in links.hardlink_rate_by_term(spark, root).collect()}
-    assert rates
-    for term in ("1157", "1161"):
-        if term in rates:
-            flagged = links.hardlinks_report(spark, root, term).count()
-            assert rates[term].flagged == flagged
-            if rates[term].scanned:
-                assert rates[term].share == pytest.approx(flagged / rates[term].scanned)
+    assert {term: [r.courses, r.scanned] for term, r in rates.items()} == expected
+    for term, r in rates.items():
+        assert r.flagged == len(_brute_hardlinks(root, term))
+        assert r.share == (pytest.approx(r.flagged / r.scanned) if r.scanned else None)
 
 
 def test_distinct_hosts_estimate_within_tolerance(spark):

@@ -12,6 +12,7 @@ from conftest import data_dir
 from coursesweep.plans import links, runner
 from coursesweep.sources import export, extract
 from coursesweep.sources.schemas import SCHEMAS
+from coursesweep.sources.tables import load_tables
 from coursesweep.streaming import hardlinks as stream
 from extract_builder import write_extract
 
@@ -35,9 +36,9 @@ def test_load_lms_extract_quarantines_and_publishes(spark, scratch):
     assert counts["users"] == (4, 2, 1)
     assert counts["course_contents"] == (4, 1, 1)
     assert counts["files"] == (0, 0, 0)
-    current = spark.read.parquet(f"{out}/current/course_contents").collect()
+    current = spark.read.parquet(f"{out}/current/course_contents.parquet").collect()
     assert [(r.pk1, r.title, r.main_data) for r in current] == [(1, "new", None)]
-    users = spark.read.parquet(f"{out}/current/users").collect()
+    users = spark.read.parquet(f"{out}/current/users.parquet").collect()
     assert [(r.user_id, r.email) for r in users] == [("ab1", None)]
     bad = spark.read.parquet(f"{out}/quarantine").where(F.col("table_name") == "users").collect()
     assert len(bad) == 2
@@ -45,7 +46,17 @@ def test_load_lms_extract_quarantines_and_publishes(spark, scratch):
     again = {r.table_name: r.rows_current for r in extract.load_lms_extract(spark, root, out).collect()}
     assert again["users"] == 1
     assert spark.read.parquet(f"{out}/quarantine").count() == 3
-    assert spark.read.parquet(f"{out}/current/users").count() == 1
+    assert spark.read.parquet(f"{out}/current/users.parquet").count() == 1
+
+
+def test_reports_read_published_tables_and_frames(spark, scratch):
+    root = data_dir("sf0.001")
+    expected = sorted(map(tuple, links.bad_links_by_item(spark, root).collect()))
+    assert expected
+    extract.load_lms_extract(spark, root, scratch, ("course_contents", "course_main"))
+    assert sorted(map(tuple, links.bad_links_by_item(spark, f"{scratch}/current").collect())) == expected
+    frames = load_tables(spark, root, names=("course_contents", "course_main"))
+    assert sorted(map(tuple, links.bad_links_by_item(spark, frames).collect())) == expected
 
 
 def test_export_round_trip(spark, scratch):
@@ -100,7 +111,7 @@ def test_stream_keeps_newest_version_and_resumes(spark, scratch):
     # A fix, then a late older version of the same item, then a repeat.
     _write_changes(spark, [row(10, 1, good, T(2014, 1, 1))], f"{changes}/part2")
     _write_changes(spark, [row(10, 1, bad, T(2012, 6, 1)), row(20, 2, bad, T(2013, 1, 1))], f"{changes}/part3")
-    second = sorted(tuple(r) for r in stream.run_hardlinks_stream(spark, f"{changes}/*", root, state).collect())
+    second = sorted(tuple(r) for r in stream.run_hardlinks_stream(spark, f"{changes}/*", root, state, files_per_batch=1).collect())
     assert second == [("1154-INST00-b", "/courses/bad")]
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from conftest import data_dir
@@ -37,3 +39,18 @@ def test_term_filter_and_columns_reach_the_scan(spark):
 def test_top_k_limits_before_the_shuffle(spark):
     text = plan_text(registry.QUERIES["large_file_top_k"](spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in text
+
+
+@pytest.mark.parametrize("name", ["link_verdicts", "bad_links_by_item", "hardlink_rate_by_term", "cross_course_links"])
+def test_bodies_are_not_shuffled(spark, name):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = registry.QUERIES[name](spark, data_dir("sf0.001"))._jdf.queryExecution().explainString(
+            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        )
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert shuffled and not any("main_data" in columns for columns in shuffled)
+    assert len(re.findall("ReadSchema: .*main_data", plan)) == 1
