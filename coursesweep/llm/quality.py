@@ -3,7 +3,8 @@
 Words and pairs of words are hashed to BINS. Two multinomials over
 the bins, one of trusted documents and one of all documents, give
 each of a text's n-grams a log-likelihood ratio; their mean is the score. A
-document stays if it scores at least what nearly all trusted ones do.
+document stays if it scores at least what nearly all trusted ones do when
+their own n-grams are left out of the trusted counts, as those of a new document are.
 """
 
 from __future__ import annotations
@@ -16,12 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursesweep.llm.samples import labelled_sample
 from coursesweep.llm.stored import stored
 from coursesweep.llm.words import hashed, slices, windows, words
 
 BINS = 1 << 16
-TRUSTED_ROWS = 20_000
 # Share of the trusted documents that may fall below the threshold, and the steps in which it is found.
 LOST, STEP = 0.01, 0.001
 
@@ -47,12 +46,20 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used])], ["bin", "n"])
 
 
-def multinomial(docs: DataFrame) -> np.ndarray:
-    """Log-probability of each bin in the texts of ``docs``, with one occurrence added to each."""
+def occurrences(docs: DataFrame) -> np.ndarray:
+    """How often each bin occurs in the texts of ``docs``, with one occurrence added to each."""
     counts = np.ones(BINS)
     for row in docs.select("text").mapInArrow(_count, "bin int, n long").groupBy("bin").agg(F.sum("n").alias("n")).collect():
         counts[row["bin"]] += row["n"]
-    return np.log(counts / counts.sum())
+    return counts
+
+
+def _unseen(bins: np.ndarray, row: np.ndarray, grams: np.ndarray, trusted: np.ndarray, raw: np.ndarray) -> np.ndarray:
+    """The score of each trusted text by the counts of the other trusted ones; without meaning for other texts."""
+    own, n = np.unique(row * BINS + bins, return_counts=True)
+    row, bins = own // BINS, own % BINS
+    others = np.maximum(1, trusted[bins] - n) / np.maximum(BINS, trusted.sum() - grams)[row]
+    return np.bincount(row, n * (np.log(others) - raw[bins]), len(grams)) / np.maximum(1, grams)
 
 
 def _repeated(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -78,10 +85,13 @@ def _repeated_lines(texts: pa.Array) -> list[int]:
     return out
 
 
-_MEASURES = "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, score double"
+_MEASURES = "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, score double, unseen double"
+
 
+def _measure(trusted: np.ndarray, corpus: np.ndarray):
+    raw = np.log(corpus / corpus.sum())
+    ratio = np.log(trusted / trusted.sum()) - raw
 
-def _measure(ratio: np.ndarray):
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             texts = pc.fill_null(batch.column("text"), "")
@@ -97,32 +107,33 @@ def _measure(ratio: np.ndarray):
                 _repeated_lines(texts), _repeated(hashes, coded.rows),
             ]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *[pa.array(c).cast(pa.int64()) for c in columns], pa.array(score)],
-                ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "score"],
+                [batch.column("doc_id"), *[pa.array(c).cast(pa.int64()) for c in columns], pa.array(score),
+                 pa.array(_unseen(bins, row, grams, trusted, raw))],
+                ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "score", "unseen"],
             )
 
     return measure
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, trusted_rows: int = TRUSTED_ROWS, lost: float = LOST) -> DataFrame:
+def judge_quality(docs: DataFrame, labels: DataFrame, lost: float = LOST) -> DataFrame:
     """Measures, score and verdict for every document of ``docs`` (doc_id, text).
 
     n_words words with word_chars characters, n_symbols signs of markup,
     n_dup_lines lines that repeat an earlier one, n_repeat_words words in
     repeated triples. base_failed: fewer than LEAST_WORDS words, or more than
     MOST_REPEATED of them in repeated triples. kept: not so, and the score reaches the
-    threshold that all but ``lost`` of the trusted documents reach.
+    threshold that all but ``lost`` of the trusted documents reach without their own n-grams.
 
-    Trusted are documents with quality 1 in ``labels``, of which at most
-    ``trusted_rows`` are learnt from; the raw corpus is counted whole. Without any
-    trusted document the rules decide alone. A null text is empty and fails.
+    Trusted are documents with quality 1 in ``labels``; they and the raw corpus
+    are counted whole. Without any trusted document the rules decide alone. A null text is empty and fails.
     Rows keep their id, repeated or null; other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    trusted = stored(labelled_sample(docs, labels.where("quality = 1"), "quality", trusted_rows), "trusted")
-    measure = _measure(multinomial(trusted) - multinomial(docs))
-    steps = F.floor(F.col("score") / STEP)
-    found = trusted.select("doc_id", "text").mapInArrow(measure, _MEASURES).where(f"n_words >= {LEAST_WORDS}")
+    trusted = labels.where("quality = 1").select(F.col("doc_id").cast("long")).distinct()
+    measure = _measure(occurrences(docs.join(trusted, "doc_id", "left_semi")), occurrences(docs))
+    measured = stored(docs.mapInArrow(measure, _MEASURES), "quality")
+    steps = F.floor(F.col("unseen") / STEP)
+    found = measured.join(trusted, "doc_id", "left_semi").where(f"n_words >= {LEAST_WORDS}")
     scores = sorted((row["step"], row["count"]) for row in found.groupBy(steps.alias("step")).count().collect())
     below, threshold = 0, -np.inf
     for step, count in scores:
@@ -131,6 +142,6 @@ def judge_quality(docs: DataFrame, labels: DataFrame, trusted_rows: int = TRUSTE
             threshold = step * STEP
             break
     failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    return docs.mapInArrow(measure, _MEASURES).withColumn("base_failed", failed).withColumn(
+    return measured.drop("unseen").withColumn("base_failed", failed).withColumn(
         "kept", ~F.col("base_failed") & (F.col("score") >= float(threshold))
     )
