@@ -9,6 +9,8 @@ from coursesweep.llm.stored import stored
 
 RATIO = 0.02
 LEAST_PAGES = 10
+# Share of its text that a page must have beside common lines; pages with less are near copies.
+LEAST_OWN = 0.2
 
 
 def _key(line: Column) -> Column:
@@ -19,15 +21,26 @@ def boilerplate(pages: DataFrame, ratio: float, least_pages: int) -> DataFrame:
     """(host, lines): the hashes of each site's boilerplate lines, from ``pages`` (host, text).
 
     A page counts once for each line it has, and pages with the same text count
-    once, so that copies don't turn their own content into boilerplate. A site has
-    fewer such lines than a page has lines, divided by ``ratio``, on average.
+    once. Pages with hardly any text but lines that are common on the site are near copies of each
+    other and don't count, so that copies don't turn their own content into boilerplate. A
+    site has fewer common lines than a page has lines, divided by ``ratio``, on average.
     """
-    page = pages.select("host", F.xxhash64("text").alias("page"), F.split("text", "\n").alias("lines"))
-    total = page.groupBy("host").agg(F.countDistinct("page").alias("pages"))
-    line = page.select("host", "page", F.explode("lines").alias("line")).where(F.trim("line") != "")
-    counts = line.select("host", _key(F.col("line")).alias("line"), "page").distinct().groupBy("host", "line").agg(F.count("*").alias("n"))
-    common = counts.where(F.col("n") >= least_pages).join(total, "host").where(F.col("n") > ratio * F.col("pages"))
-    return common.groupBy("host").agg(F.collect_set("line").alias("lines"))
+    lines = F.filter(F.split("text", "\n"), lambda line: F.trim(line) != "")
+    lines = F.array_distinct(F.transform(lines, lambda line: F.struct(_key(line).alias("key"), F.length(F.trim(line)).alias("size"))))
+    page = stored(pages.select("host", F.xxhash64("text").alias("page"), lines.alias("lines")).dropDuplicates(["host", "page"]), "pages")
+    total = page.groupBy("host").agg(F.count("*").alias("pages"))
+
+    def frequent(lines: DataFrame) -> DataFrame:
+        counts = lines.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages)
+        often = counts.join(total, "host").where(F.col("n") > ratio * F.col("pages"))
+        return often.groupBy("host").agg(F.collect_set("line").alias("common"))
+
+    common = stored(frequent(page.select("host", F.explode("lines.key").alias("line"))), "common-lines")
+    size = lambda lines: F.aggregate(lines, F.lit(0), lambda total, line: total + line["size"])
+    own = F.filter("lines", lambda line: ~F.array_contains("common", line["key"]))
+    differing = page.join(common, "host").where(size(own) >= LEAST_OWN * size(F.col("lines")))
+    found = frequent(differing.select("host", F.explode(F.array_intersect("lines.key", "common")).alias("line")))
+    return found.withColumnRenamed("common", "lines")
 
 
 def remove_boilerplate(
@@ -36,7 +49,7 @@ def remove_boilerplate(
     """``docs`` with boilerplate lines cut from their text, and the columns lines_total and lines_removed.
 
     A line is boilerplate if more than ``ratio`` of its site's pages have it,
-    and at least ``least_pages``. White space around a line doesn't matter.
+    and at least ``least_pages``, not counting copies and near copies. White space around a line doesn't matter.
     Blank lines stay. A page that is all boilerplate keeps its row with
     an empty text, a null text stays null, and pages without a site count as one site.
     Other columns and repeated rows are kept as they are, but for columns with the new names.

@@ -146,3 +146,17 @@ def test_boilerplate_lines_by_share_of_the_site(spark):
     assert found[205] == ("copied line\nof one page", 2, 0)
     assert found[300][0] is None and found[301] == ("", 1, 0) and found[302] == ("", 1, 1)
     assert remove_boilerplate(docs.limit(0)).count() == 0
+
+
+def _lines_left(spark, pages):
+    """The lines left of each page of one site."""
+    docs = spark.createDataFrame([(i, text, "site", 0) for i, text in enumerate(pages)], SCHEMA)
+    return {r.doc_id: r.text.split("\n") for r in remove_boilerplate(docs).collect()}
+
+
+def test_near_copies_keep_the_lines_they_share(spark):
+    menu, copied = ["Home", "About us", "Contact"], [f"line {k} of a page that has near copies" for k in range(20)]
+    copies = [[f"line changed in copy {i}" if k == i else line for k, line in enumerate(copied)] for i in range(20)]
+    others = [[f"sentence {k} of page {i}" for k in range(5)] for i in range(380)]
+    left = _lines_left(spark, ["\n".join(menu + page) for page in copies + others])
+    assert [left[i] for i in range(400)] == copies + others
