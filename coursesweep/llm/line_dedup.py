@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from coursesweep.llm.stored import stored
 
 RATIO = 0.02
-LEAST_PAGES = 10
+# Fewer pages than this don't make a line repeated, however small the site.
+LEAST_PAGES = 3
 # Share of its text that a page must have beside common lines; pages with less are near copies.
 LEAST_OWN = 0.2
 

@@ -160,3 +160,8 @@ def test_near_copies_keep_the_lines_they_share(spark):
     others = [[f"sentence {k} of page {i}" for k in range(5)] for i in range(380)]
     left = _lines_left(spark, ["\n".join(menu + page) for page in copies + others])
     assert [left[i] for i in range(400)] == copies + others
+
+
+def test_small_sites_lose_their_menu(spark):
+    left = _lines_left(spark, [f"Home\nAbout us\ntext of page {i}\nmore of page {i}" for i in range(5)])
+    assert left == {i: [f"text of page {i}", f"more of page {i}"] for i in range(5)}
