@@ -14,8 +14,13 @@ LEAST_PAGES = 3
 LEAST_OWN = 0.2
 
 
+def _bare(line: Column) -> Column:
+    """The line without ASCII white space around it."""
+    return F.trim(line, F.lit(" \t\n\v\f\r"))
+
+
 def _key(line: Column) -> Column:
-    return F.xxhash64(F.trim(line))
+    return F.xxhash64(_bare(line))
 
 
 def boilerplate(pages: DataFrame, ratio: float, least_pages: int) -> DataFrame:
@@ -26,8 +31,8 @@ def boilerplate(pages: DataFrame, ratio: float, least_pages: int) -> DataFrame:
     other and don't count, so that copies don't turn their own content into boilerplate. A
     site has fewer common lines than a page has lines, divided by ``ratio``, on average.
     """
-    lines = F.filter(F.split("text", "\n"), lambda line: F.trim(line) != "")
-    lines = F.array_distinct(F.transform(lines, lambda line: F.struct(_key(line).alias("key"), F.length(F.trim(line)).alias("size"))))
+    lines = F.filter(F.split("text", "\n"), lambda line: _bare(line) != "")
+    lines = F.array_distinct(F.transform(lines, lambda line: F.struct(_key(line).alias("key"), F.length(_bare(line)).alias("size"))))
     page = stored(pages.select("host", F.xxhash64("text").alias("page"), lines.alias("lines")).dropDuplicates(["host", "page"]), "pages")
     total = page.groupBy("host").agg(F.count("*").alias("pages"))
 
@@ -63,7 +68,7 @@ def remove_boilerplate(
     joined = docs.alias("d").withColumn("_host", site).join(common, F.col("_host") == F.col("_site.host"), "left")
     lines = F.split("d.text", "\n")
     drop = F.coalesce(F.col("_site.lines"), F.array().cast("array<long>"))
-    kept = F.filter(lines, lambda line: ~F.array_contains(drop, _key(line)) | (F.trim(line) == ""))
+    kept = F.filter(lines, lambda line: ~F.array_contains(drop, _key(line)) | (_bare(line) == ""))
     out = joined.select(*names, lines.alias("_all"), kept.alias("_kept"))
     rest = [F.array_join("_kept", "\n").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns]
     return out.select(

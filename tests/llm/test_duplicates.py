@@ -165,3 +165,9 @@ def test_near_copies_keep_the_lines_they_share(spark):
 def test_small_sites_lose_their_menu(spark):
     left = _lines_left(spark, [f"Home\nAbout us\ntext of page {i}\nmore of page {i}" for i in range(5)])
     assert left == {i: [f"text of page {i}", f"more of page {i}"] for i in range(5)}
+
+
+def test_white_space_around_lines_does_not_matter(spark):
+    ends = ["", "\r", "\t", "\v\f"]
+    left = _lines_left(spark, [f"Menu{ends[i % 4]}\n\r\ntext of page {i}\r" for i in range(8)])
+    assert left == {i: ["\r", f"text of page {i}\r"] for i in range(8)}
