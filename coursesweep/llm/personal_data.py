@@ -36,8 +36,8 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # Spans that may be personal data but lack the standard form.
 _SPELLED = re.compile(r"\b[\w.+-]{1,64} ?(?:\(at\)|\[at\]) ?[\w-]{1,63}(?: ?(?:\.|\(dot\)|\[dot\]) ?[\w-]{2,63}){1,4}")
 _LOCAL_PHONE = re.compile(r"[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?!\w)")
-_CREDENTIAL = re.compile(r"\bAKIA[0-9A-Z]{16}\b|\b(?:password|passwd|secret|token|api_key) ?[=:] ?\"?[\w/+-]{8,200}\"?")
-_CREDENTIAL_WORDS = ("AKIA", "password", "passwd", "secret", "token", "api_key")
+_CREDENTIAL = re.compile(r"\bAKIA[0-9A-Z]{16}\b|\b(?ai:password|passwd|secret|token|api_key) ?[=:] ?\"?[\w/+-]{8,}\"?")
+_CREDENTIAL_WORDS = ("akia", "password", "passwd", "secret", "token", "api_key")
 
 # Words that announce personal data of a kind, in English, German, French and Spanish.
 CUES = {
@@ -90,7 +90,8 @@ def _candidates(text: str, standard: list[tuple[str, int, int]]) -> list[tuple[s
         start = m.start() - (text[max(0, m.start() - 1) : m.start()] == "(")
         if not re.match(r"[\w+]", text[max(0, start - 1) : start]):
             found.append(("phone", start, m.end()))
-    if any(word in text for word in _CREDENTIAL_WORDS):
+    lower = text.lower()
+    if any(word in lower for word in _CREDENTIAL_WORDS):
         found += [("credential", *m.span()) for m in _CREDENTIAL.finditer(text)]
     taken = sorted((a, b) for _, a, b in standard)
     starts = np.array([a for a, _ in taken])
@@ -108,7 +109,7 @@ def _votes(text: str, kind: str, start: int, end: int, standard: bool) -> tuple[
         known = 1 if digits.startswith(_ISSUERS) else -1
     elif kind == "credential":
         check = 1 if digits and len(digits) < len(span) - 2 else -1
-        known = 1 if span.startswith(("AKIA", "password", "secret")) else 0
+        known = 1 if span[:8].lower().startswith(("akia", "password", "secret")) else 0
     elif kind == "email":
         check = 0
         known = 1 if span.rpartition(".")[2].lower() in _DOMAINS else 0
