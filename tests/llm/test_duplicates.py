@@ -15,6 +15,7 @@ import pytest
 sys.path.insert(0, str(Path(__file__).parent))
 from corpus import SCHEMA, WORDS, documents, passage, words_of
 
+from corpus_pipeline import without_near_duplicates
 from coursesweep.llm.components import components
 from coursesweep.llm.exact_dedup import DigestIndex, new_index
 from coursesweep.llm.jaccard_join import near_duplicates
@@ -171,3 +172,11 @@ def test_white_space_around_lines_does_not_matter(spark):
     ends = ["", "\r", "\t", "\v\f"]
     left = _lines_left(spark, [f"Menu{ends[i % 4]}\n\r\ntext of page {i}\r" for i in range(8)])
     assert left == {i: ["\r", f"text of page {i}\r"] for i in range(8)}
+
+
+def test_one_row_of_each_near_duplicate_stays_whatever_the_ids(spark):
+    one, two, three = (passage(random.Random(seed), 100) for seed in (1, 2, 3))
+    rows = [(9, one), (1, one + " end"), (1, two), (5, two), (5, two), (None, three), (None, three), (7, None), (8, None)]
+    docs = spark.createDataFrame([(doc, text, None, 0) for doc, text in rows], SCHEMA)
+    left = [(r.doc_id, r.text) for r in without_near_duplicates(spark, docs, "").collect()]
+    assert sorted(left, key=str) == sorted([(1, one + " end"), (1, two), (None, three), (7, None), (8, None)], key=str)
