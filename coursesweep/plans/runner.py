@@ -20,6 +20,8 @@ from coursesweep.config import DEFAULT_SITE, validate_term
 from coursesweep.plans import domains, links, roster, storage
 from coursesweep.session import lasting_path
 from coursesweep.sources.export import write_report
+from coursesweep.sources.schemas import SCHEMAS
+from coursesweep.sources.tables import files_digest, table_path
 
 # Reports of a term run, and whether each one takes the term.
 SCHEDULED_REPORTS: dict[str, Callable[..., DataFrame]] = {
@@ -66,12 +68,14 @@ def run_reports_for_term(
 
     ``out_dir`` defaults to a lasting folder on the shared storage. Each extract, term and
     date has its own folder in it, so repeating the call resumes the same run, also
-    from another application, and other terms run beside it.
+    from another application, and other terms run beside it. An extract whose files
+    have changed is another extract.
     Manifest columns: ``report``, ``term`` (``all`` for reports that ignore it)
     and ``rows``.
     """
     term = validate_term(term, required=True)
-    run = f"{term}-{as_of:%Y%m%d}-{zlib.crc32(root.rstrip('/').encode()):08x}"
+    files = files_digest(spark, [table_path(root, name) for name in SCHEMAS])
+    run = f"{term}-{as_of:%Y%m%d}-{zlib.crc32(root.rstrip('/').encode()):08x}-{files}"
     out_dir = f"{(out_dir or lasting_path(spark, 'term-runs')).rstrip('/')}/{run}"
     run_ts = dt.datetime.combine(as_of, dt.time())
     manifest = f"{out_dir}/_manifest"

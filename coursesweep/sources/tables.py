@@ -8,6 +8,8 @@ is a lazy plan, so Catalyst prunes columns and pushes filters into each scan.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coursesweep.sources.schemas import SCHEMAS
@@ -32,6 +34,19 @@ def _path_state(spark: SparkSession, path: str) -> tuple[int, int]:
     return status.getModificationTime(), status.getLen()
 
 
+def files_digest(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the names, sizes and modification times of all files at or below ``paths``."""
+    jvm, found = spark.sparkContext._jvm, []
+    for path in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        files = fs.listFiles(hpath, True) if fs.exists(hpath) else None
+        while files and files.hasNext():
+            status = files.next()
+            found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return hashlib.sha256(repr(sorted(found)).encode()).hexdigest()[:16]
+
+
 def check_schema(spark: SparkSession, name: str, path: str) -> None:
     """Compare the files' own schema (read from one footer) with the declared one.
 

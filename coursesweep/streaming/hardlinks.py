@@ -20,6 +20,8 @@ files each batch read, so a restart neither loses nor repeats changes.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ from coursesweep.functions.links import first_bad_link
 from coursesweep.functions.terms import has_valid_term_scope
 from coursesweep.session import lasting_path
 from coursesweep.sources.schemas import SCHEMAS
-from coursesweep.sources.tables import read_table, table_path
+from coursesweep.sources.tables import files_digest, read_table, table_path
 
 ITEM_STATE = "items"
 FINDINGS = "findings"
@@ -128,6 +130,36 @@ class _BatchMerger:
         )
 
 
+def _outdated(spark: SparkSession, state_dir: str, whole: bool) -> bool:
+    """Whether a file that the stream has read was changed since or, with ``whole``, is gone."""
+    log = f"{state_dir}/checkpoint/sources/0"
+    fs, hpath = _fs(spark, log)
+    if not fs.exists(hpath):
+        return False
+    jvm = spark.sparkContext._jvm
+    for row in spark.read.text(log).where("value like '{%'").distinct().toLocalIterator():
+        entry = json.loads(row["value"])
+        file = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(entry["path"]))
+        fs = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(file):
+            if whole:
+                return True
+        elif fs.getFileStatus(file).getModificationTime() != entry["timestamp"]:
+            return True
+    return False
+
+
+def _current_state(spark: SparkSession, state_dir: str, whole: bool) -> str:
+    """The folder of the stream's last start, or a new one below ``state_dir`` if its input is outdated."""
+    folder, starts = state_dir, 1
+    while True:
+        following = f"{state_dir}/start={starts + 1}"
+        fs, hpath = _fs(spark, following)
+        if not fs.exists(hpath):
+            return following if _outdated(spark, folder, whole) else folder
+        folder, starts = following, starts + 1
+
+
 def run_hardlinks_stream(
     spark: SparkSession,
     changes_path: str,
@@ -135,14 +167,17 @@ def run_hardlinks_stream(
     state_dir: str,
     files_per_batch: int = 1_000,
     site: SiteProfile = DEFAULT_SITE,
+    whole: bool = False,
 ) -> DataFrame:
     """Process every change file now available under ``changes_path``; return the findings.
 
     ``state_dir`` holds the streaming checkpoint and the versioned tables; run
     again with the same folder to pick up new change files incrementally. A
-    backfill takes ``files_per_batch`` files at a time.
+    backfill takes ``files_per_batch`` files at a time. If a file that was read has
+    changed since, all files are read anew; with ``whole``, for a path that holds
+    all content and not only changes, also if one is gone.
     """
-    state_dir = state_dir.rstrip("/")
+    state_dir = _current_state(spark, state_dir.rstrip("/"), whole)
     changes = (
         spark.readStream.schema(SCHEMAS["course_contents"])
         .option("maxFilesPerTrigger", files_per_batch)
@@ -167,10 +202,11 @@ def hardlinks_stream(spark: SparkSession, root: str, site: SiteProfile = DEFAULT
     """Stream the extract's content changes through the incremental hard-link job.
 
     The state folder is derived from the extract location under the shared
-    checkpoint folder, so a repeated call resumes from its checkpoint.
+    checkpoint folder, so a repeated call resumes from its checkpoint. Findings name
+    courses, so a changed course table starts anew.
     """
     import zlib
 
-    tag = zlib.crc32(root.rstrip("/").encode())
+    tag = f"{zlib.crc32(root.rstrip('/').encode())}-{files_digest(spark, [table_path(root, 'course_main')])}"
     state_dir = lasting_path(spark, f"hardlinks-stream-{tag}")
-    return run_hardlinks_stream(spark, table_path(root, "course_contents"), root, state_dir, site=site)
+    return run_hardlinks_stream(spark, table_path(root, "course_contents"), root, state_dir, site=site, whole=True)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import os
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -115,6 +116,34 @@ def test_stream_keeps_newest_version_and_resumes(spark, scratch):
     assert second == [("1154-INST00-b", "/courses/bad")]
 
 
+def test_replaced_extract_is_read_anew(spark, scratch, monkeypatch):
+    root = f"{scratch}/extract"
+    body = lambda name: f'<a href="/courses/{name}">x</a>'
+
+    def replace(name, courses):
+        new = write_extract(spark, f"{scratch}/{name}", {
+            "course_main": [(k, f"1157-INST0{k}-A", "A", "Y", T(2012, 1, 1), T(2012, 1, 1)) for k in range(courses)],
+            "course_contents": [(10, None, 0, "t", "h", "Y", body(name), T(2012, 1, 1), T(2013, 1, 1))],
+        })
+        for table in ("course_main", "course_contents"):
+            os.makedirs(f"{root}/{table}.parquet", exist_ok=True)
+            [part] = glob.glob(f"{new}/{table}.parquet/part-*.parquet")
+            shutil.copyfile(part, f"{root}/{table}.parquet/part.parquet")
+
+    monkeypatch.setattr(runner, "SCHEDULED_REPORTS", {
+        "courses": lambda spark, root, term: spark.read.parquet(f"{root}/course_main.parquet").select("course_id")
+    })
+    contents, state = f"{root}/course_contents.parquet", f"{scratch}/state"
+    for name, courses in (("old", 1), ("new", 2), ("new", 2)):
+        if not os.path.exists(f"{scratch}/{name}"):
+            replace(name, courses)
+        expected = [("1157-INST00-A", f"/courses/{name}")]
+        assert [tuple(r) for r in stream.hardlinks_stream(spark, root).collect()] == expected
+        assert [tuple(r) for r in stream.run_hardlinks_stream(spark, contents, root, state).collect()] == expected
+        assert [r.rows for r in runner.run_reports_for_term(spark, root, "1157", out_dir=f"{scratch}/run").collect()] == [courses]
+    assert sorted(f for f in os.listdir(state) if "start" in f) == ["start=2"]
+
+
 def test_stream_matches_batch_rule(spark):
     root = data_dir("sf0.01")
     streamed = {tuple(r) for r in stream.hardlinks_stream(spark, root).collect()}
