@@ -103,7 +103,7 @@ def _decode(ranks: bytes):
         for batch in batches:
             ids = batch.column("ids")
             data = [b"".join([table[i] for i in x.values.to_numpy().tolist()]) if x.is_valid else b"" for x in ids]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, pa.array(data, pa.binary())], ["doc_id", "ids", "data"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(data, pa.binary())], [*batch.schema.names, "data"])
 
     return decode
 
@@ -113,8 +113,10 @@ def decode(tokens: DataFrame, ranks: bytes) -> DataFrame:
 
     Bytes are joined before they are read, so characters split over tokens
     come out whole; one cut off at either end shows as U+FFFD. Null ids count
-    as none. An id that the ranks don't have is an error.
+    as none. An id that the ranks don't have is an error. Offsets (starts, ends) are kept behind the text.
     """
-    found = tokens.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
-    found = found.mapInArrow(_decode(ranks), "doc_id long, ids array<int>, data binary")
-    return found.withColumn("text", F.make_valid_utf8(F.col("data").cast("string")))
+    offsets = [c for c in ("starts", "ends") if c in tokens.columns]
+    found = tokens.select(F.col("doc_id").cast("long"), *[F.col(c).cast("array<int>") for c in ("ids", *offsets)])
+    lists = "".join(f", {c} array<int>" for c in ("ids", *offsets))
+    found = found.mapInArrow(_decode(ranks), f"doc_id long{lists}, data binary")
+    return found.select("doc_id", "ids", "data", F.make_valid_utf8(F.col("data").cast("string")).alias("text"), *offsets)

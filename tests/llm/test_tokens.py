@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import sys
@@ -17,7 +18,7 @@ from tokenizers import Tokenizer
 sys.path.insert(0, str(Path(__file__).parent))
 from corpus import SCHEMA, documents
 
-from coursesweep.llm import byte_bpe, packing, sharding, words
+from coursesweep.llm import byte_bpe, packing, queries, sharding, words
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ODD_TEXTS = ["<|endoftext|> don't we'll", "🙂🙂 é é İ", "a" * 300 + "!" * 90 + " " * 33, "\n\n  x \t\r\n", "3.14,15;9"]
@@ -69,6 +70,15 @@ def test_byte_tokens_equal_another_library_and_decode_to_the_text(spark):
     assert {r.doc_id: r.text for r in cut.collect()} == {1: "�", 2: ""}
 
 
+def test_byte_tokens_query_has_a_digest_of_the_offsets(spark, scratch):
+    spark.createDataFrame([(1, "é a"), (2, None)], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    ranks = byte_bpe.read_ranks(_file("byte_bpe_multi_50k.tiktoken"))
+    tokens = byte_bpe.encode(spark.read.parquet(f"{scratch}/documents.parquet"), ranks).collect()
+    expected = {r.doc_id: ";".join(",".join(map(str, x)) for x in (r.starts, r.ends)) for r in tokens}
+    found = {r.doc_id: r.offsets_sha256 for r in queries.byte_tokens(spark, scratch).collect()}
+    assert found == {doc: hashlib.sha256(text.encode()).hexdigest() for doc, text in expected.items()}
+
+
 def test_packed_sequences_hold_every_token_once(spark):
     with open(_file("word_bpe_49k.json"), encoding="utf-8") as file:
         content = file.read()
