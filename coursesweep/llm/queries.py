@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursesweep.llm import byte_bpe, exact_dedup, jaccard_join, line_dedup, packing, personal_data, quality, sharding, substring_dedup, toxicity
+from coursesweep.llm import (
+    byte_bpe, exact_dedup, jaccard_join, line_dedup, packing, personal_data, quality, sharding, simhash_dedup, substring_dedup, toxicity,
+)
 
 SHARDS = 16
 # The id that ends a document in packed sequences.
@@ -113,3 +115,9 @@ def byte_tokens(spark: SparkSession, root: str) -> DataFrame:
         F.sha2("data", 256).alias("decoded_sha256"),
         F.sha2(F.concat_ws(";", listed("starts"), listed("ends")), 256).alias("offsets_sha256"),
     )
+
+
+def fingerprint_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's SimHash fingerprint as hexadecimal digits, and the group of those close to it."""
+    found = simhash_dedup.near_duplicates(_table(spark, root, "documents"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

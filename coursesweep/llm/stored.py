@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from coursesweep.session import scratch_path
 
@@ -16,3 +17,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(rows: DataFrame, *order: str) -> DataFrame:
+    """``rows`` with their ``place`` in the given order, from 0. Rows are counted by partition, never brought into one task."""
+    keys = [F.col(c).asc_nulls_first() for c in order]
+    rows = stored(
+        rows.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("place", F.monotonically_increasing_id()), "in-order"
+    )
+    part = F.shiftright("place", 33)
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # over a row for each partition
+    parts = rows.groupBy(part.alias("part")).agg(F.count("*").alias("n")).select("part", F.sum("n").over(earlier).alias("before"))
+    return rows.join(parts, part == F.col("part")).withColumn(
+        "place", F.col("place") - F.shiftleft("part", 33) + F.coalesce("before", F.lit(0))
+    ).drop("part", "before")
