@@ -152,6 +152,32 @@ def managed_store_id(url: Column) -> Column:
     return F.when(digits != "", digits.try_cast("bigint"))
 
 
+def percent_decoded(text: Column) -> Column:
+    """``%`` and two hex digits read as a byte of UTF-8, once. ``+`` and any other ``%`` stay as they are."""
+    literal = F.regexp_replace(F.replace(text, F.lit("+"), F.lit("%2B")), "%(?![0-9A-Fa-f]{2})", "%25")
+    return F.url_decode(literal)
+
+
+def store_path(raw: Column) -> Column:
+    """The content-store path a raw link names after ``bbcswebdav`` (any case), without query and fragment, decoded.
+
+    Null for links that don't lead into the store.
+    """
+    path = F.regexp_extract(raw, r"(?i)bbcswebdav([^?#]*)", 1)
+    path = F.regexp_replace(path, r"\p{IsWhite_Space}+\z", "")
+    return F.when(leads_to_store(raw), percent_decoded(path))
+
+
+def leads_to_store(raw: Column) -> Column:
+    """Whether a raw link names the content store, in any case."""
+    return F.lower(raw).contains("bbcswebdav")
+
+
+def managed_link(file_id: Column, rules: LinkRules) -> Column:
+    """The link by which content refers to a stored file wherever it is moved."""
+    return F.concat(F.lit(f"{rules.url_stub}bbcswebdav/xid-"), file_id, F.lit("_1"))
+
+
 def first_bad_link(body: Column, rules: LinkRules) -> Column:
     """The first bad normalised link of a body (anchors, then images), or null.
 

@@ -21,9 +21,9 @@ def latest_versions(
     timestamp per key is a narrow aggregation (key and timestamp only, combined
     map-side); the versions, optionally narrowed by ``where`` (a predicate or a
     function of the versions, e.g. a semi join), join it on the key
-    alone, so both sides are hash-partitioned on ``key`` and the final
-    dedup of copies (a hash aggregate) reuses that partitioning. Late-arriving
-    older versions never win, whatever the file order.
+    alone, so both sides are hash-partitioned and sorted on ``key``. Copies are then
+    removed by ``key``, in that order and without comparing the other columns, which may
+    hold whole bodies. Late-arriving older versions never win, whatever the file order.
     """
     latest = versions.groupBy(key).agg(F.max(ts).alias("_latest_ts"))
     if where is None:
@@ -36,12 +36,12 @@ def latest_versions(
     rows = rows.select(*keep)
     # ">=" against the maximum means "equal", but unlike "==" it is not turned
     # into a second join key, so the join stays partitioned on ``key`` alone and
-    # the copy-removing distinct below needs no exchange of its own.
+    # removing the copies below needs no exchange of its own.
     current = (
         rows.join(latest, key)
         .where(F.col(ts) >= F.col("_latest_ts"))
         .drop("_latest_ts")
-        .distinct()
+        .dropDuplicates([key])
     )
     out = [key] + [c for c in cols if c != key]
     return current.select(*out)

@@ -1,8 +1,9 @@
 """Institutional-domain queries: where courses sit and who administers them.
 
-Only direct placement counts (``domain_course_coll``); parent domains are not
-searched. ``domain_admin`` is small and does not grow with the extract, so
-the planner is free to broadcast it by its measured size.
+Courses are placed in domains (``domain_course_coll``). Most queries count direct
+placement only; ``managed_hierarchy_courses`` also searches the domains above.
+``domain_admin`` and ``domain`` are small and do not grow with the extract, so
+the planner is free to broadcast them by their measured size.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursesweep.config import DEFAULT_SITE, SiteProfile
+from coursesweep.operators.hierarchy import ancestor_walk
 from coursesweep.sources.tables import LmsTables
 
 
@@ -71,3 +73,34 @@ def zero_credit_managed_courses(spark: SparkSession, root: str, site: SiteProfil
         .distinct()
         .orderBy(F.col("course_name").asc_nulls_last())
     )
+
+
+def domains_above(spark: SparkSession, t: LmsTables) -> DataFrame:
+    """(domain_pk1, above_pk1, levels): each domain with itself (0) and every domain above it, by steps up.
+
+    A parent that doesn't exist ends the way up; a cycle of parents is followed once round.
+    """
+    nodes = t["domain"].select(F.col("pk1").alias("id"), F.col("parent_pk1").alias("parent"), F.col("pk1").cast("string").alias("label"))
+    walk = ancestor_walk(spark, nodes).select("id", F.concat(F.array(F.col("id").cast("string")), F.reverse("labels")).alias("way"))
+    return walk.select(F.col("id").alias("domain_pk1"), F.posexplode("way").alias("levels", "above")).select(
+        "domain_pk1", F.col("above").cast("long").alias("above_pk1"), "levels"
+    )
+
+
+def managed_hierarchy_courses(
+    spark: SparkSession, root: str, role: str = DEFAULT_SITE.enrollment_manager_role
+) -> DataFrame:
+    """Courses that an administrator with ``role`` is responsible for, through any domain above them.
+
+    Who manages a domain manages those below it too. One row per course and managing domain that covers it, with
+    the domain's name and the fewest ``levels`` between that domain and one that holds the course.
+    """
+    t = LmsTables(spark, root)
+    managing = t["domain"].select(F.col("pk1").alias("above_pk1"), F.col("name").alias("domain_name")).join(
+        _role_domains(t, role).withColumnRenamed("domain_pk1", "above_pk1"), "above_pk1", "left_semi"
+    )
+    covered = domains_above(spark, t).join(managing, "above_pk1")
+    per_course = _placements(t).join(covered, "domain_pk1").groupBy("pk1", "above_pk1", "domain_name").agg(F.min("levels").alias("levels"))
+    return t.courses("course_id", "course_name").join(per_course, "pk1").select(
+        "course_id", "course_name", F.col("above_pk1").alias("domain_pk1"), "domain_name", "levels"
+    )

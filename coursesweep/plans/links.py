@@ -86,7 +86,7 @@ def _hardlink_findings(t: LmsTables, courses: DataFrame, site: SiteProfile) -> D
     )
 
 
-def _html_file_items(t: LmsTables, site: SiteProfile, courses: DataFrame | None = None) -> DataFrame:
+def html_file_items(t: LmsTables, site: SiteProfile, courses: DataFrame | None = None) -> DataFrame:
     """Current available file items joined to the HTML files they deploy (not e-reserve pages)."""
 
     def deployable(versions: DataFrame) -> DataFrame:
@@ -229,7 +229,7 @@ def hardlinks_greedy_report(
     t = LmsTables(spark, root)
     courses = t.courses("course_id").where(in_scanned_scope(F.col("course_id"), term, site))
     markers = (
-        _html_file_items(t, site, courses)
+        html_file_items(t, site, courses)
         .select(F.col("crsmain_pk1").alias("pk1"))
         .distinct()
         .join(courses, "pk1")
@@ -275,7 +275,7 @@ def hardlink_rate_by_term(spark: SparkSession, root: str, site: SiteProfile = DE
 def html_file_courses(spark: SparkSession, root: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """Courses in any term that deploy HTML files other than e-reserve pages, with the files."""
     t = LmsTables(spark, root)
-    rows = _html_file_items(t, site).distinct()
+    rows = html_file_items(t, site).distinct()
     courses = t.courses("course_id").select(F.col("pk1").alias("crsmain_pk1"), "course_id")
     return rows.join(courses, "crsmain_pk1", "left").select("course_id", "item_pk1", "files_pk1", "link_name")
 

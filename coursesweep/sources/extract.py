@@ -23,7 +23,7 @@ from pyspark.sql.types import StringType
 
 from coursesweep.operators.current import latest_versions
 from coursesweep.session import lasting_path
-from coursesweep.sources.schemas import FILLED, SCHEMAS, TABLE_NAMES
+from coursesweep.sources.schemas import FILLED, REPORT_TABLES, SCHEMAS
 from coursesweep.sources.tables import read_table, table_path
 
 
@@ -54,7 +54,7 @@ def current_state(name: str, good: DataFrame) -> DataFrame:
 
 
 def load_lms_extract(
-    spark: SparkSession, root: str, out: str | None = None, tables: tuple[str, ...] = TABLE_NAMES
+    spark: SparkSession, root: str, out: str | None = None, tables: tuple[str, ...] = REPORT_TABLES
 ) -> DataFrame:
     """Validate and publish an extract; returns per-table counts.
 

@@ -59,6 +59,8 @@ SCHEMAS: dict[str, StructType] = {
     "domain_admin": _schema(
         ("pk1", L), ("domain_pk1", L), ("users_pk1", L), ("system_role", S),
     ),
+    "domain": _schema(("pk1", L), ("parent_pk1", L), ("name", S)),
+    "file_bodies": _schema(("files_pk1", L), ("body", S)),
 }
 
 # Columns that a valid row always carries.
@@ -75,6 +77,10 @@ FILLED: dict[str, tuple[str, ...]] = {
     "xyf_files": ("file_id",),
     "domain_course_coll": ("course_main_pk1", "domain_pk1"),
     "domain_admin": ("domain_pk1", "pk1", "system_role", "users_pk1"),
+    "domain": ("pk1",),
+    "file_bodies": ("files_pk1",),
 }
 
 TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
+# What the ten reports read, and so what the loader publishes unless told otherwise.
+REPORT_TABLES: tuple[str, ...] = tuple(name for name in SCHEMAS if name not in ("domain", "file_bodies"))
