@@ -64,3 +64,8 @@ def in_scanned_scope(course_id: Column, term: str, site: SiteProfile = DEFAULT_S
 def has_valid_term_scope(course_id: Column, site: SiteProfile = DEFAULT_SITE) -> Column:
     """Ids that read ``<valid term>-INST00-`` at the start, any term."""
     return course_id.rlike(rf"\A{TERM_PATTERN}-{site.institution}-")
+
+
+def in_any_scanned_scope(course_id: Column, site: SiteProfile = DEFAULT_SITE) -> Column:
+    """``in_scanned_scope`` of any valid term."""
+    return course_id.rlike(rf"\A{TERM_PATTERN}-{site.institution}-[A-Z]")

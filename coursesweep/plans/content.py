@@ -8,28 +8,33 @@ from pyspark.sql import functions as F
 from coursesweep.config import DEFAULT_SITE, SiteProfile
 from coursesweep.functions.filters import content_type_filter
 from coursesweep.functions.terms import term_of
-from coursesweep.operators.current import latest_versions
 from coursesweep.operators.hierarchy import ancestor_walk
+from coursesweep.session import lasting_path
+from coursesweep.sources.keyed import KeyedTable
 from coursesweep.sources.schemas import SCHEMAS
-from coursesweep.sources.tables import LmsTables
+from coursesweep.sources.tables import LmsTables, files_digest, table_path
+
 
-CONTENT_COLUMNS = tuple(f.name for f in SCHEMAS["course_contents"].fields)
 PATH_SEPARATOR = " > "
 
 
-def merge_versions(state: DataFrame, changes: DataFrame) -> DataFrame:
-    """Upsert change rows into a current-state table: per ``pk1`` the newest ``dtmodified`` wins.
+def current_content_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The stored table of every content item's latest version, in the folder ``path``."""
+    return KeyedTable(spark, path, SCHEMAS["course_contents"], "pk1", "dtmodified")
 
-    Idempotent: merging the same changes again returns the same state, and an
-    older version arriving late never replaces a newer one.
-    """
-    both = state.select(*CONTENT_COLUMNS).unionByName(changes.select(*CONTENT_COLUMNS))
-    return latest_versions(both, "pk1", "dtmodified", CONTENT_COLUMNS)
 
+def content_current_state(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Merge an extract of content changes into the current-state table, and return that: the latest version of every item.
 
-def content_current_state(spark: SparkSession, root: str) -> DataFrame:
-    """The latest version of every content item, all columns unchanged."""
-    return LmsTables(spark, root).current_contents(*CONTENT_COLUMNS)
+    With ``path``, the folder of a table that lives on, successive extracts are merged into it: newer versions
+    replace older ones, and only the parts of the table in which something changes are written. By default
+    each extract has a table of its own on the shared storage. Running again with the same extract changes nothing.
+    """
+    if path is None:
+        path = lasting_path(spark, f"current-content-{files_digest(spark, [table_path(root, 'course_contents')])}")
+    table = current_content_table(spark, path)
+    table.upsert(LmsTables(spark, root)["course_contents"])
+    return table.read()
 
 
 def _hash_pair(col):

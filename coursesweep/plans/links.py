@@ -8,7 +8,7 @@ ships at most one candidate per course however large a course is.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursesweep.config import DEFAULT_SITE, SiteProfile, validate_term
@@ -58,31 +58,58 @@ def _course_terms(t: LmsTables) -> DataFrame:
     )
 
 
+# Courses whose keys are sent to every task that reads bodies; 8 bytes each.
+MOST_SENT_COURSES = 1_000_000
+
+
+def body_finding(site: SiteProfile = DEFAULT_SITE) -> Column:
+    """A body's first bad link; only bodies that contain a lower-case ``<a`` are scanned."""
+    return F.when(body_search(F.col("main_data"), "<a"), L.first_bad_link(F.col("main_data"), site.links))
+
+
+def first_findings(items: DataFrame) -> DataFrame:
+    """Per course (crsmain_pk1) the ``link_found`` of its lowest-key item that has a ``finding``, null if none has."""
+    return first_per_group(items, ["crsmain_pk1"], ["pk1"], "finding", "link_found", skip_nulls=True)
+
+
 def _course_first_bad(t: LmsTables, site: SiteProfile, courses: DataFrame | None = None) -> DataFrame:
     """Per course with a current item whose body contains a lower-case ``<a``: its finding.
 
-    ``link_found`` is the first bad link of the lowest-key item that has one
-    (null when none has). ``courses`` (pk1) limits which bodies are parsed. No
-    filter refers to the parsed value: it would be pushed into the scan and parse every
-    body twice. Items without a finding get a null ordering key, which
+    ``courses`` (pk1) limits which bodies are parsed: their keys go to the tasks that read
+    bodies. Of more courses than MOST_SENT_COURSES the bodies are parsed first and only what is
+    found in them is shuffled. No filter refers to the parsed value: it would be pushed into the
+    scan and parse every body twice. Items without a finding get a null ordering key, which
     ``min_by`` skips.
     """
+    keys = None if courses is None else courses.select(F.col("pk1").alias("crsmain_pk1"))
+    few = keys is not None and keys.count() <= MOST_SENT_COURSES
 
     def parsed(versions: DataFrame) -> DataFrame:
         rows = versions.where(body_search(F.col("main_data"), "<a"))
-        if courses is not None:
-            rows = rows.join(courses.select(F.col("pk1").alias("crsmain_pk1")), "crsmain_pk1", "left_semi")
-        return rows.select("pk1", "dtmodified", "crsmain_pk1", L.first_bad_link(F.col("main_data"), site.links).alias("finding"))
+        if few:
+            rows = rows.join(F.broadcast(keys), "crsmain_pk1", "left_semi")
+        rows = rows.select("pk1", "dtmodified", "crsmain_pk1", body_finding(site).alias("finding"))
+        # Not a semi join, which the planner would move below the parsing, and so shuffle the bodies.
+        return rows if few or keys is None else rows.join(keys.distinct(), "crsmain_pk1")
+
+    return first_findings(t.current_contents("crsmain_pk1", "finding", where=parsed))
 
-    items = t.current_contents("crsmain_pk1", "finding", where=parsed)
-    return first_per_group(items, ["crsmain_pk1"], ["pk1"], "finding", "link_found", skip_nulls=True)
 
+def with_course_ids(found: DataFrame, courses: DataFrame) -> DataFrame:
+    """The findings (crsmain_pk1, link_found) of the given courses (pk1, course_id), without those that have none."""
+    return found.where(F.col("link_found").isNotNull()).join(
+        courses.select(F.col("pk1").alias("crsmain_pk1"), "course_id"), "crsmain_pk1"
+    ).select("course_id", "link_found")
 
-def _hardlink_findings(t: LmsTables, courses: DataFrame, site: SiteProfile) -> DataFrame:
-    """Hard-link findings (course_id, link_found) for the given courses (pk1, course_id)."""
-    found = _course_first_bad(t, site, courses).where(F.col("link_found").isNotNull())
-    return found.join(courses.select(F.col("pk1").alias("crsmain_pk1"), "course_id"), "crsmain_pk1").select(
-        "course_id", "link_found"
+
+def html_file_markers(t: LmsTables, courses: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
+    """One row (course_id, ``HTML FILE``) for each of the courses (pk1, course_id) that deploys HTML files."""
+    return (
+        html_file_items(t, site, courses)
+        .select(F.col("crsmain_pk1").alias("pk1"))
+        .distinct()
+        .join(courses, "pk1")
+        .select("course_id", F.lit(HTML_FILE_MARKER).alias("link_found"))
     )
 
 
@@ -213,29 +240,24 @@ def hardlinks_report(
     term = validate_term(term, required=True)
     t = LmsTables(spark, root)
     courses = t.courses("course_id").where(in_scanned_scope(F.col("course_id"), term, site))
-    return _hardlink_findings(t, courses, site)
+    return with_course_ids(_course_first_bad(t, site, courses), courses)
 
 
 def hardlinks_greedy_report(
     spark: SparkSession, root: str, term: str | None = DEFAULT_SITE.example_term,
-    site: SiteProfile = DEFAULT_SITE,
+    site: SiteProfile = DEFAULT_SITE, hardlinks: DataFrame | None = None,
 ) -> DataFrame:
     """The term's hard-link rows plus an ``HTML FILE`` marker per course deploying HTML files.
 
     Marker rows come first; the two kinds are not deduplicated against each
-    other, so a course may appear twice.
+    other, so a course may appear twice. ``hardlinks`` is the term's hard-link report, if it has been run already.
     """
     term = validate_term(term, required=True)
     t = LmsTables(spark, root)
     courses = t.courses("course_id").where(in_scanned_scope(F.col("course_id"), term, site))
-    markers = (
-        html_file_items(t, site, courses)
-        .select(F.col("crsmain_pk1").alias("pk1"))
-        .distinct()
-        .join(courses, "pk1")
-        .select("course_id", F.lit(HTML_FILE_MARKER).alias("link_found"))
-    )
-    return markers.unionByName(_hardlink_findings(t, courses, site))
+    if hardlinks is None:
+        hardlinks = with_course_ids(_course_first_bad(t, site, courses), courses)
+    return html_file_markers(t, courses, site).unionByName(hardlinks)
 
 
 def hardlink_rate_by_term(spark: SparkSession, root: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
@@ -280,7 +302,6 @@ def html_file_courses(spark: SparkSession, root: str, site: SiteProfile = DEFAUL
     return rows.join(courses, "crsmain_pk1", "left").select("course_id", "item_pk1", "files_pk1", "link_name")
 
 
-
 def bad_link_course_keys(t: LmsTables, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """Keys of courses with at least one bad link in any current item (no ``<a`` test)."""
     return _verdicts(t, site).where("bad").select("course_pk1").distinct()

@@ -178,7 +178,7 @@ def force_completion_summary(spark: SparkSession, root: str, site: SiteProfile =
 
 # ---------------------------------------------------------------- ad hoc usage reports
 
-def _items_with_instructors(t: LmsTables, items: DataFrame, site: SiteProfile) -> DataFrame:
+def items_with_instructors(t: LmsTables, items: DataFrame, site: SiteProfile) -> DataFrame:
     """Items (pk1, crsmain_pk1, title) joined to their course and its instructors."""
     courses = t.courses("course_id").withColumnRenamed("pk1", "course_pk1")
     users = t["users"].select(F.col("pk1").alias("users_pk1"), "user_id", "email")
@@ -199,7 +199,7 @@ def integration_usage_report(
     """Instructors, courses and item titles using a content integration, in every term."""
     t = LmsTables(spark, root)
     items = t.current_contents("crsmain_pk1", "title", where=content_type_filter(F.col("cnthndlr_handle"), handler))
-    return _items_with_instructors(t, items, site).orderBy("user_id", "course_id")
+    return items_with_instructors(t, items, site).orderBy("user_id", "course_id")
 
 
 def embedded_url_usage_report(
@@ -217,7 +217,7 @@ def embedded_url_usage_report(
         return versions.where(body_search(F.col("main_data"), url)).join(scoped, "crsmain_pk1", "left_semi")
 
     items = t.current_contents("crsmain_pk1", "title", where=mentions)
-    return _items_with_instructors(t, items, site).orderBy(
+    return items_with_instructors(t, items, site).orderBy(
         F.col("course_id").asc_nulls_last(), F.col("title").asc_nulls_last()
     )
 

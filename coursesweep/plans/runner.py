@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from coursesweep.config import DEFAULT_SITE, validate_term
 from coursesweep.plans import domains, links, roster, storage
 from coursesweep.session import lasting_path
-from coursesweep.sources.export import write_report
+from coursesweep.sources.export import PLACE, stored_report, write_report
 from coursesweep.sources.schemas import SCHEMAS
 from coursesweep.sources.tables import files_digest, table_path
 
@@ -41,14 +41,6 @@ REQUESTED_REPORTS: dict[str, Callable[..., DataFrame]] = {
 }
 TERMLESS = ("stale_courses_report", "orphaned_internal_report")
 
-# Order of the exported rows, re-applied to the stored data when it is exported.
-EXPORT_ORDER: dict[str, Callable[[], list]] = {
-    "stale_courses_report": lambda: [F.col("course_id")],
-    "force_completion_report": lambda: [F.col("user_id")],
-    "hardlinks_greedy_report": lambda: [F.col("link_found") != links.HTML_FILE_MARKER],
-    "orphaned_internal_report": lambda: [F.col("size_mb").desc_nulls_last()],
-}
-
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -88,15 +80,13 @@ def run_reports_for_term(
             df = build(spark, root, as_of=as_of)
         elif report == "orphaned_internal_report":
             df = build(spark, root)
+        elif report == "hardlinks_greedy_report":
+            df = build(spark, root, term=term, hardlinks=spark.read.parquet(f"{out_dir}/data/hardlinks_report").drop(PLACE))
         else:
             df = build(spark, root, term=term)
-        data = f"{out_dir}/data/{report}"
-        df.write.mode("overwrite").parquet(data)
-        written = spark.read.parquet(data)
-        order = EXPORT_ORDER.get(report)
-        export = written.orderBy(*order()) if order else written
+        written = stored_report(df, f"{out_dir}/data/{report}")
         write_report(
-            export, f"{out_dir}/export", report, None if report_term == "all" else term, run_ts, labelled=True
+            written.orderBy(PLACE).drop(PLACE), f"{out_dir}/export", report, None if report_term == "all" else term, run_ts, labelled=True
         )
         rows = written.agg(F.count(F.lit(1)).alias("rows"))
         rows.select(F.lit(report_term).alias("term"), "rows").write.mode("overwrite").parquet(entry)

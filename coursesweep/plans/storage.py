@@ -8,7 +8,7 @@ range or cross join, so they shuffle like any keyed join and stay linear.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coursesweep.config import DEFAULT_SITE, TERM_PATTERN, SiteProfile, validate_term
@@ -66,20 +66,18 @@ def media_files_per_course(spark: SparkSession, root: str, site: SiteProfile = D
     )
 
 
+def ereserve_rows(t: LmsTables, in_folder: Column, site: SiteProfile) -> DataFrame:
+    """Library e-reserve HTML files (file_name, full_path) in the course folders for which ``in_folder`` is true."""
+    return t["xyf_urls"].where(in_folder & filename_match(F.col("file_name"), site.ereserve_strict)).select("file_name", "full_path").distinct()
+
+
 def ereserve_html_files(
     spark: SparkSession, root: str, term: str = DEFAULT_SITE.example_term, site: SiteProfile = DEFAULT_SITE
 ) -> DataFrame:
     """Library e-reserve HTML files stored in one term's course folders."""
     term = validate_term(term, required=True)
-    urls = LmsTables(spark, root)["xyf_urls"]
-    return (
-        urls.where(
-            F.col("full_path").startswith(f"{site.courses_root}/{site.term_prefix(term)}")
-            & filename_match(F.col("file_name"), site.ereserve_strict)
-        )
-        .select("file_name", "full_path")
-        .distinct()
-    )
+    folder = f"{site.courses_root}/{site.term_prefix(term)}"
+    return ereserve_rows(LmsTables(spark, root), F.col("full_path").startswith(folder), site)
 
 
 # ---------------------------------------------------------------- folders
@@ -240,16 +238,20 @@ def stale_course_storage(spark: SparkSession, root: str, as_of=None, site: SiteP
 
 # ---------------------------------------------------------------- size statistics
 
+def term_of_path(full_path: Column, site: SiteProfile = DEFAULT_SITE) -> Column:
+    """The term of a path below ``/courses/<valid term>-INST00-``, null for any other."""
+    inside = full_path.rlike(rf"\A{site.courses_root}/{TERM_PATTERN}-{site.institution}-")
+    return F.when(inside, F.substring(full_path, len(site.courses_root) + 2, 4))
+
+
 def term_file_candidates(t: LmsTables, site: SiteProfile) -> DataFrame:
     """Live, sized files below ``/courses/<valid term>-INST00-``, one row per path, with ``term``."""
-    scoped = t["xyf_urls"].where(
-        F.col("full_path").rlike(rf"\A{site.courses_root}/{TERM_PATTERN}-{site.institution}-")
-    )
-    start = len(site.courses_root) + 2
+    term = term_of_path(F.col("full_path"), site)
+    scoped = t["xyf_urls"].where(term.isNotNull())
     return (
         scoped.join(t["xyf_files"], "file_id")
         .where(F.col("file_size").isNotNull() & is_live(F.col("mime_type")))
-        .select(F.substring("full_path", start, 4).alias("term"), "full_path", "file_size", "mime_type")
+        .select(term.alias("term"), "full_path", "file_size", "mime_type")
     )
 
 

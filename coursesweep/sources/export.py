@@ -3,13 +3,17 @@
 A report lands in ``<out_dir>/<report>[_<mode>]_<term or all>_<YYYYmmdd-HHMMSS>/`` as
 CSV part files. Part files keep the DataFrame's partition order, so a sorted
 report reads back in order without funnelling it through one task.
+
+Reports are stored as data first, with the place of each row in the report, and
+exported from there in that order.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import inspect
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -48,6 +52,44 @@ def report_name(report: str, term: str | None, run_ts: dt.datetime, mode: str |
     return "_".join(parts)
 
 
+PLACE = "place_in_report"
+
+
+def stored_report(report: DataFrame, path: str) -> DataFrame:
+    """The report written to ``path`` as data, replacing what is there, with the column PLACE in the order of its rows."""
+    report.withColumn(PLACE, F.monotonically_increasing_id()).write.mode("overwrite").parquet(path)
+    return report.sparkSession.read.parquet(path)
+
+
+def _as_text(df: DataFrame) -> DataFrame:
+    """Array columns as their elements joined by ``; ``."""
+    return df.select(*[
+        F.array_join(F.col(f.name), "; ").alias(f.name) if isinstance(f.dataType, ArrayType) else F.col(f.name)
+        for f in df.schema.fields
+    ])
+
+
+def _csv(writer: DataFrameWriter) -> DataFrameWriter:
+    return writer.options(header=True, nullValue=NULL_TEXT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+
+
+def write_report_by_term(stored: DataFrame, terms: list[str], out_dir: str, report: str, run_ts: dt.datetime) -> str:
+    """Write a stored report (with PLACE and ``term``) as one headed CSV report per term, and return their folder.
+
+    Each term's rows are in ``<report>_<YYYYmmdd-HHMMSS>/term=<term>``. A term without rows has a file with the header only.
+    """
+    path = f"{out_dir.rstrip('/')}/{report}_{run_ts:%Y%m%d-%H%M%S}"
+    labels = REPORT_LABELS.get(report) or {c: c for c in stored.columns if c not in ("term", PLACE)}
+    labelled = _as_text(label_columns(stored.orderBy("term", PLACE), labels | {"term": "term"}))
+    _csv(labelled.write.mode("overwrite").partitionBy("term")).csv(path)
+    found = {row["term"] for row in stored.select("term").distinct().collect()}  # a few hundred codes exist
+    empty = [(term, ",".join(labels.values())) for term in terms if term not in found]
+    if empty:
+        spark = stored.sparkSession
+        spark.createDataFrame(empty, "term string, header string").write.mode("append").partitionBy("term").text(path)
+    return path
+
+
 def write_report(
     df: DataFrame,
     out_dir: str,
@@ -66,19 +108,7 @@ def write_report(
         df = label_columns(df, REPORT_LABELS[report])
     run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
     path = f"{out_dir.rstrip('/')}/{report_name(report, term, run_ts, mode)}"
-    cols = [
-        F.array_join(F.col(f.name), "; ").alias(f.name) if isinstance(f.dataType, ArrayType) else F.col(f.name)
-        for f in df.schema.fields
-    ]
-    (
-        df.select(*cols)
-        .write.mode("overwrite")
-        .option("header", True)
-        .option("nullValue", NULL_TEXT)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    _csv(_as_text(df).write.mode("overwrite")).csv(path)
     return path
 
 
@@ -93,12 +123,23 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
 
 
 def export_report(
-    spark: SparkSession, root: str, report: str = "stale_courses_report", out_dir: str | None = None
+    spark: SparkSession, root: str, report: str = "stale_courses_report", out_dir: str | None = None, term: str | None = None,
+    run_ts: dt.datetime | None = None,
 ) -> DataFrame:
-    """Run one registered report over ``root``, write it, and return the file read back."""
+    """Run one registered report over ``root``, write it, and return the file read back.
+
+    ``term`` goes to reports that take one; without it they use their own default. The
+    name carries the term that was used, and the greedy mode of the hard-link report as a mode.
+    """
     from coursesweep.plans.runner import REQUESTED_REPORTS, SCHEDULED_REPORTS
 
     build = (SCHEDULED_REPORTS | REQUESTED_REPORTS)[report]
-    df = build(spark, root)
-    path = write_report(df, out_dir or scratch_path(spark, "reports"), report)
+    taken = inspect.signature(build).parameters.get("term")
+    if taken is None:
+        term, df = None, build(spark, root)
+    else:
+        term = term or taken.default
+        df = build(spark, root, term=term)
+    name, mode = ("hardlinks_report", "greedy") if report == "hardlinks_greedy_report" else (report, None)
+    path = write_report(df, out_dir or scratch_path(spark, "reports"), name, term, run_ts, mode)
     return read_report(spark, path)

@@ -1,163 +1,30 @@
 """Keeping each course's first hard link current while content changes stream in.
 
-Change rows of ``course_contents`` arrive as files, in any order. The job is a
-Structured Streaming query:
+Change rows of ``course_contents`` arrive as files, in any order. Each is reduced,
+inside the scan, to the item's first bad link, and a table of the items' newest versions takes that in.
+A late older version or a repeated row never replaces a newer one, and only the parts of
+the table in which something changes are written. A course's finding is read off that table.
 
-1. each change row is reduced, statelessly and inside the JVM, to the item's
-   first bad link (``functions.links.first_bad_link``) — bodies never reach the
-   state store;
-2. a streaming aggregation keyed by item keeps ``max_by(..., dtmodified)``, so a
-   late older version or a repeated row can never replace a newer one;
-3. every micro-batch (``foreachBatch``, update mode) writes the changed items, merges them
-   into a table of the items that currently have a finding and rewrites the
-   per-course findings from it.
-
-All tables are versioned by batch id and each batch reads only the version
-of the batch before it, so a batch replayed after a failure rewrites the same
-version with the same result; the streaming checkpoint records which input
-files each batch read, so a restart neither loses nor repeats changes.
+The streaming checkpoint records which files were read. A batch replayed after a
+failure changes nothing a second time, so a restart neither loses nor repeats changes.
 """
 
 from __future__ import annotations
 
-import json
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursesweep.config import DEFAULT_SITE, SiteProfile
-from coursesweep.functions.links import first_bad_link
 from coursesweep.functions.terms import has_valid_term_scope
+from coursesweep.plans.links import body_finding, first_findings, with_course_ids
 from coursesweep.session import lasting_path
-from coursesweep.sources.schemas import SCHEMAS
+from coursesweep.sources.keyed import KeyedTable
 from coursesweep.sources.tables import files_digest, read_table, table_path
+from coursesweep.streaming.changes import state_folder, take_in_changes
 
-ITEM_STATE = "items"
-FINDINGS = "findings"
-CHANGES = "changes"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def _versions(spark: SparkSession, folder: str) -> list[int]:
-    """Batch ids with a completely written version under ``folder``."""
-    fs, hpath = _fs(spark, folder)
-    if not fs.exists(hpath):
-        return []
-    out = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-            status.getPath(), "_SUCCESS"
-        )):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def stream_source_path(spark: SparkSession, path: str) -> str:
-    """A path the file stream source accepts: a folder as is; a single file as a
-    glob that matches exactly that file (the source lists folders or globs)."""
-    fs, hpath = _fs(spark, path)
-    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
-        return f"{path[:-1]}[{path[-1]}]"
-    return path
-
-
-def item_findings(changes: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
-    """Per change row: item key, course, version time and the body's first bad link.
-
-    Only bodies containing a lower-case ``<a`` are scanned, as in the batch report.
-    """
-    body = F.col("main_data")
-    finding = F.when(body.contains("<a"), first_bad_link(body, site.links))
-    return changes.select("pk1", "crsmain_pk1", "dtmodified", finding.alias("finding"))
-
-
-def latest_item_state(findings: DataFrame) -> DataFrame:
-    """Streaming (or batch) aggregation: per item, the fields of its newest version."""
-    newest = F.max_by(F.struct("dtmodified", "crsmain_pk1", "finding"), F.col("dtmodified"))
-    return findings.groupBy("pk1").agg(newest.alias("v")).select(
-        "pk1", F.col("v.dtmodified").alias("dtmodified"), F.col("v.crsmain_pk1").alias("crsmain_pk1"),
-        F.col("v.finding").alias("finding"),
-    )
-
-
-def course_findings(items: DataFrame, courses: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
-    """Per course in a valid term scope: the finding of its lowest-key item having one."""
-    found = items.where(F.col("finding").isNotNull()).groupBy("crsmain_pk1").agg(
-        F.min_by("finding", F.col("pk1")).alias("link_found")
-    )
-    scoped = courses.where(has_valid_term_scope(F.col("course_id"), site)).select(
-        F.col("pk1").alias("crsmain_pk1"), "course_id"
-    )
-    return found.join(scoped, "crsmain_pk1").select("course_id", "link_found")
-
-
-class _BatchMerger:
-    """``foreachBatch`` sink: merge changed items, rewrite findings, both by batch id."""
-
-    def __init__(self, spark: SparkSession, state_dir: str, courses_root: str, site: SiteProfile):
-        self.spark = spark
-        self.state_dir = state_dir
-        self.courses_root = courses_root
-        self.site = site
-
-    def __call__(self, changed: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        items_dir = f"{self.state_dir}/{ITEM_STATE}"
-        earlier = [v for v in _versions(spark, items_dir) if v < batch_id]
-        cols = ["pk1", "dtmodified", "crsmain_pk1", "finding"]
-        # Read twice below; straight from the stream that would update the state twice.
-        changes_dir = f"{self.state_dir}/{CHANGES}/v={batch_id}"
-        changed.write.mode("overwrite").parquet(changes_dir)
-        changed = spark.read.parquet(changes_dir)
-        # Only items whose newest version has a finding are kept; a changed item
-        # without one simply drops out of the table.
-        merged = changed.where(F.col("finding").isNotNull()).select(*cols)
-        if earlier:
-            previous = spark.read.parquet(f"{items_dir}/v={earlier[-1]}")
-            kept = previous.join(changed.select("pk1"), "pk1", "left_anti")
-            merged = kept.select(*cols).unionByName(merged)
-        merged.write.mode("overwrite").parquet(f"{items_dir}/v={batch_id}")
-        items = spark.read.parquet(f"{items_dir}/v={batch_id}")
-        courses = read_table(spark, self.courses_root, "course_main", check=False)
-        course_findings(items, courses, self.site).write.mode("overwrite").parquet(
-            f"{self.state_dir}/{FINDINGS}/v={batch_id}"
-        )
-
-
-def _outdated(spark: SparkSession, state_dir: str, whole: bool) -> bool:
-    """Whether a file that the stream has read was changed since or, with ``whole``, is gone."""
-    log = f"{state_dir}/checkpoint/sources/0"
-    fs, hpath = _fs(spark, log)
-    if not fs.exists(hpath):
-        return False
-    jvm = spark.sparkContext._jvm
-    for row in spark.read.text(log).where("value like '{%'").distinct().toLocalIterator():
-        entry = json.loads(row["value"])
-        file = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(entry["path"]))
-        fs = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(file):
-            if whole:
-                return True
-        elif fs.getFileStatus(file).getModificationTime() != entry["timestamp"]:
-            return True
-    return False
-
-
-def _current_state(spark: SparkSession, state_dir: str, whole: bool) -> str:
-    """The folder of the stream's last start, or a new one below ``state_dir`` if its input is outdated."""
-    folder, starts = state_dir, 1
-    while True:
-        following = f"{state_dir}/start={starts + 1}"
-        fs, hpath = _fs(spark, following)
-        if not fs.exists(hpath):
-            return following if _outdated(spark, folder, whole) else folder
-        folder, starts = following, starts + 1
+ITEMS = "pk1 bigint, dtmodified timestamp_ntz, crsmain_pk1 bigint, finding string"
 
 
 def run_hardlinks_stream(
@@ -171,31 +38,22 @@ def run_hardlinks_stream(
 ) -> DataFrame:
     """Process every change file now available under ``changes_path``; return the findings.
 
-    ``state_dir`` holds the streaming checkpoint and the versioned tables; run
+    Findings are course_id and link_found of each course in a valid term scope that has one.
+    ``state_dir`` holds the streaming checkpoint and the table of items; run
     again with the same folder to pick up new change files incrementally. A
     backfill takes ``files_per_batch`` files at a time. If a file that was read has
     changed since, all files are read anew; with ``whole``, for a path that holds
     all content and not only changes, also if one is gone.
     """
-    state_dir = _current_state(spark, state_dir.rstrip("/"), whole)
-    changes = (
-        spark.readStream.schema(SCHEMAS["course_contents"])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(stream_source_path(spark, changes_path))
-    )
-    query = (
-        latest_item_state(item_findings(changes, site))
-        .writeStream.outputMode("update")
-        .foreachBatch(_BatchMerger(spark, state_dir, courses_root, site))
-        .option("checkpointLocation", f"{state_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    versions = _versions(spark, f"{state_dir}/{FINDINGS}")
-    if not versions:
-        return spark.createDataFrame([], "course_id string, link_found string")
-    return spark.read.parquet(f"{state_dir}/{FINDINGS}/v={versions[-1]}")
+    state_dir = state_folder(spark, state_dir.rstrip("/"), whole)
+    items = KeyedTable(spark, f"{state_dir}/items", ITEMS, "pk1", "dtmodified")
+
+    def take(batch: DataFrame) -> int:
+        return items.upsert(batch.select("pk1", "dtmodified", "crsmain_pk1", body_finding(site).alias("finding")))
+
+    take_in_changes(spark, changes_path, state_dir, files_per_batch, take)
+    courses = read_table(spark, courses_root, "course_main", check=False).where(has_valid_term_scope(F.col("course_id"), site))
+    return with_course_ids(first_findings(items.read()), courses)
 
 
 def hardlinks_stream(spark: SparkSession, root: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
@@ -205,8 +63,6 @@ def hardlinks_stream(spark: SparkSession, root: str, site: SiteProfile = DEFAULT
     checkpoint folder, so a repeated call resumes from its checkpoint. Findings name
     courses, so a changed course table starts anew.
     """
-    import zlib
-
     tag = f"{zlib.crc32(root.rstrip('/').encode())}-{files_digest(spark, [table_path(root, 'course_main')])}"
     state_dir = lasting_path(spark, f"hardlinks-stream-{tag}")
     return run_hardlinks_stream(spark, table_path(root, "course_contents"), root, state_dir, site=site, whole=True)

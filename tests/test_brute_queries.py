@@ -178,17 +178,6 @@ def test_load_lms_extract_counts(spark, scratch):
                            "domain_admin"}
 
 
-def test_current_state_merge_is_idempotent(spark):
-    root = data_dir("sf0.01")
-    versions = spark.read.parquet(f"{root}/course_contents.parquet")
-    state = content.content_current_state(spark, root)
-    merged = content.merge_versions(state, versions)
-    again = content.merge_versions(merged, versions)
-    key = sorted(tuple(r) for r in state.collect())
-    assert sorted(tuple(r) for r in merged.collect()) == key
-    assert sorted(tuple(r) for r in again.collect()) == key
-
-
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 def test_term_link_trend(spark, dataset):
     import datetime as dt

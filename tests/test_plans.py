@@ -8,6 +8,7 @@ import pytest
 
 from conftest import data_dir
 import registry
+from coursesweep.plans import links
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -41,8 +42,14 @@ def test_top_k_limits_before_the_shuffle(spark):
     assert "WindowGroupLimit" in text
 
 
-@pytest.mark.parametrize("name", ["link_verdicts", "bad_links_by_item", "hardlink_rate_by_term", "cross_course_links"])
-def test_bodies_are_not_shuffled(spark, name):
+@pytest.mark.parametrize(
+    "name, bodies",
+    [(name, "main_data") for name in ("link_verdicts", "bad_links_by_item", "hardlink_rate_by_term", "cross_course_links", "hardlinks_report")]
+    + [(name, "body") for name in ("greedy_file_links", "hardlink_repairs")],
+)
+@pytest.mark.parametrize("sent", [0, 1_000_000])
+def test_bodies_are_not_shuffled(spark, monkeypatch, name, bodies, sent):
+    monkeypatch.setattr(links, "MOST_SENT_COURSES", sent)
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
@@ -52,5 +59,5 @@ def test_bodies_are_not_shuffled(spark, name):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
-    assert shuffled and not any("main_data" in columns for columns in shuffled)
-    assert len(re.findall("ReadSchema: .*main_data", plan)) == 1
+    assert shuffled and not any(re.search(rf"\b{bodies}#", columns) for columns in shuffled)
+    assert len(re.findall(rf"ReadSchema: .*\b{bodies}:", plan)) == 1

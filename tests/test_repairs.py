@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 import brute
 from conftest import data_dir
 from coursesweep.functions.links import percent_decoded
-from coursesweep.plans import repairs, storage
+from coursesweep.plans import links, repairs, storage
 
 ERESERVE = re.compile("(DVD|VT|T)[0-9]{2,5}_(.+).html", re.IGNORECASE | re.DOTALL)
 
@@ -62,6 +62,13 @@ def plain(request):
     return root, Plain(root)
 
 
+def test_html_file_courses(spark, plain):
+    root, p = plain
+    got = [tuple(r) for r in links.html_file_courses(spark, root).collect()]
+    assert len(got) == len(p.deployed) > 0
+    assert set(got) == {(p.courses.get(p.items[item]["crsmain_pk1"]), item, file, name) for item, file, name in p.deployed}
+
+
 def test_greedy_file_links(spark, plain):
     root, p = plain
     bad = defaultdict(list)
