@@ -1,56 +1,49 @@
 """Tables that hold the newest version of each key, updated in place of being rewritten.
 
 Rows lie in buckets by a hash of their key. An update writes only the buckets in which
-something changes, beside the old ones, and then a small file that names the valid folder of
-every bucket. Readers follow the newest of these files, so they see the table either before an
-update or after it, and an update that is cut off changes nothing. One job may write at a time.
-
-    <path>/data/update=<n>/bucket=<k>/*.parquet
-    <path>/valid/<n>            JSON: bucket -> update that wrote it last
+something changes, beside the old ones, and then declares valid which folder holds
+every bucket. So readers see the table either before an update or after it, and an update
+that is cut off changes nothing. One job may write at a time.
 """
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coursesweep.session import file_system, scratch_path
-
-BUCKETS = 64
+from coursesweep.session import scratch_path
+from coursesweep.sources.releases import Releases
 
 
 class KeyedTable:
     """The newest row of each ``key`` by ``version``, in the folder ``path`` on shared storage.
 
-    ``buckets`` is fixed when the table gets its first rows; a bucket should fit into one task's memory.
+    ``buckets`` is fixed when the table gets its first rows, by default as the session's number of shuffle
+    partitions; a bucket should fit into one task's memory.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: str, version: str, buckets: int = BUCKETS):
-        self.spark, self.path, self.key, self.version, self.buckets = spark, path.rstrip("/"), key, version, buckets
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: str, version: str, buckets: int | None = None):
+        self.spark, self.releases, self.key, self.version = spark, Releases(spark, path), key, version
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def _valid(self) -> tuple[int, dict[int, int]]:
-        """The number of the last update, and for each bucket that has rows the update that wrote it."""
-        fs, folder = file_system(self.spark, f"{self.path}/valid")
-        files = fs.listStatus(folder) if fs.exists(folder) else []
-        last = max((int(f.getPath().getName()) for f in files if f.getPath().getName().isdigit()), default=0)
+    def _valid(self) -> dict[int, int]:
+        """For each bucket that has rows the release in which it was written last."""
+        last = self.releases.last()
         if not last:
-            return 0, {}
-        text = self.spark.read.text(f"{self.path}/valid/{last}", wholetext=True).first()[0]
-        found = json.loads(text)
+            return {}
+        found = self.releases.about(last)
         self.buckets = found["buckets"]
-        return last, {int(bucket): update for bucket, update in found["written"].items()}
+        return {int(bucket): release for bucket, release in found["written"].items()}
 
     def _read(self, written: dict[int, int]) -> DataFrame:
-        folders = [f"{self.path}/data/update={update}/bucket={bucket}" for bucket, update in sorted(written.items())]
+        folders = [f"{self.releases.folder(release)}/bucket={bucket}" for bucket, release in sorted(written.items())]
         return self.spark.read.schema(self.schema).parquet(*folders) if folders else self.spark.createDataFrame([], self.schema)
 
     def read(self) -> DataFrame:
         """The table as the last complete update left it."""
-        return self._read(self._valid()[1])
+        return self._read(self._valid())
 
     def upsert(self, changes: DataFrame) -> int:
         """Takes in the ``changes`` that are newer than what the table has for their key; returns the number of buckets written.
@@ -59,7 +52,7 @@ class KeyedTable:
         repeated changes and older versions that come late change nothing, and no file is written for
         them. Rows without key or version are left out.
         """
-        last, written = self._valid()
+        written = self._valid()
         key, version = self.key, F.col(self.version)
         bucket = F.pmod(F.hash(key), F.lit(self.buckets)).alias("bucket")
         # What is new is settled on keys and versions alone; the other columns are read once, when they are written.
@@ -73,18 +66,9 @@ class KeyedTable:
         if not touched:
             return 0
         fresh = changes.select(*self.schema.names).join(newer.select(key, "newest"), key).where(version >= F.col("newest")).dropDuplicates([key])
-        old = self._read({k: update for k, update in written.items() if k in touched}).join(newer.select(key), key, "left_anti")
+        old = self._read({k: release for k, release in written.items() if k in touched}).join(newer.select(key), key, "left_anti")
         merged = fresh.select(*self.schema.names, bucket).unionByName(old.select(*self.schema.names, bucket))
-        # A folder of this number can only be left from an update that was cut off.
-        merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/data/update={last + 1}")
-        self._publish(last + 1, written | dict.fromkeys(touched, last + 1))
+        release = self.releases.last() + 1
+        merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(self.releases.folder(release))
+        self.releases.publish(release, {"buckets": self.buckets, "written": written | dict.fromkeys(touched, release)})
         return len(touched)
-
-    def _publish(self, update: int, written: dict[int, int]) -> None:
-        fs, place = file_system(self.spark, f"{self.path}/valid/{update}")
-        unfinished = place.suffix(".new")
-        out = fs.create(unfinished, True)
-        out.write(bytearray(json.dumps({"buckets": self.buckets, "written": written}).encode()))
-        out.close()
-        if not fs.rename(unfinished, place):
-            raise OSError(f"{place} exists already; does another job write to this table?")

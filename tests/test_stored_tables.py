@@ -45,10 +45,10 @@ def test_update_writes_only_what_changes(spark, scratch):
     table = KeyedTable(spark, scratch, SCHEMA, "k", "at", buckets=50)
     table.upsert(spark.range(500).select(F.col("id").alias("k"), F.lit(1).cast("long").alias("at"), F.lit("old").alias("text")))
     assert table.upsert(spark.createDataFrame([(7, 2, "new"), (7, 1, "late"), (8, 0, "late")], SCHEMA)) == 1
-    assert len(glob.glob(f"{scratch}/data/update=2/bucket=*")) == 1
+    assert len(glob.glob(f"{scratch}/data/release=2/bucket=*")) == 1
     assert table.read().where("text = 'new'").count() == 1 and table.read().count() == 500
     # An update that was cut off before it was declared valid is not seen, and the next one takes its place.
-    os.makedirs(f"{scratch}/data/update=3/bucket=0")
+    os.makedirs(f"{scratch}/data/release=3/bucket=0")
     assert table.read().count() == 500
     assert table.upsert(spark.createDataFrame([(1000, 1, "more")], SCHEMA)) == 1
     assert table.read().count() == 501
