@@ -18,6 +18,8 @@ Extraction follows a tolerant reading of HTML:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -51,37 +53,35 @@ def decode_entities(value: Column) -> Column:
     return out
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value made once, however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _unquote(value: Column) -> Column:
     quoted = value.startswith('"') | value.startswith("'")
     return F.when(quoted, value.substr(F.lit(2), F.length(value) - 2)).otherwise(value)
 
 
-def _attribute_value(tag: Column, attribute: str) -> Column:
-    names = F.regexp_extract_all(tag, F.lit(_ATTR), 1)
-    values = F.regexp_extract_all(tag, F.lit(_ATTR), 2)
-    idx = F.array_position(F.transform(names, lambda n: F.lower(n)), attribute)
-    raw = F.when(idx > 0, F.try_element_at(values, idx.cast("int")))
-    return decode_entities(_unquote(raw))
-
-
-def attribute_values(tags: Column, tag: str, attribute: str) -> Column:
-    """Array of one attribute's values over every ``tag`` element of ``markup``, in document order.
-
-    Elements without the attribute are skipped; empty values are kept.
-    """
-    own = F.filter(tags, lambda t: t.rlike(rf"(?i)\A<{tag}[\s/>]"))
-    values = F.transform(own, lambda t: _attribute_value(t, attribute))
-    return F.filter(values, lambda v: v.isNotNull())
-
-
 def link_array(body: Column) -> Column:
-    """Array of ``struct(tag, raw_url)``: anchors' ``href`` in order, then images' ``src``."""
-    tags = markup(body)
-
-    def links(tag: str, attribute: str) -> Column:
-        return F.transform(attribute_values(tags, tag, attribute), lambda v: F.struct(F.lit(tag).alias("tag"), v.alias("raw_url")))
+    """Array of ``struct(tag, raw_url)``: anchors' ``href`` in order, then images' ``src``.
 
-    return F.concat(links("a", "href"), links("img", "src"))
+    Elements without the attribute are skipped; empty values are kept. Each step is a pass of its own
+    over what the one before has made, so no expression is evaluated more than once for a tag.
+    """
+    own = F.filter(markup(body), lambda t: t.rlike(r"(?i)\A<(?:a|img)[\s/>]"))
+    attributes = F.transform(own, lambda t: F.struct(
+        F.when(t.rlike(r"(?i)\A<a[\s/>]"), "a").otherwise("img").alias("tag"),
+        F.transform(F.regexp_extract_all(t, F.lit(_ATTR), 1), lambda n: F.lower(n)).alias("names"),
+        F.regexp_extract_all(t, F.lit(_ATTR), 2).alias("values"),
+    ))
+    wanted = lambda x: F.array_position(x["names"], F.when(x["tag"] == "a", "href").otherwise("src"))
+    found = F.transform(attributes, lambda x: F.struct(x["tag"].alias("tag"), F.get(x["values"], (wanted(x) - 1).cast("int")).alias("value")))
+    links = F.transform(
+        F.filter(found, lambda x: x["value"].isNotNull()),
+        lambda x: F.struct(x["tag"].alias("tag"), decode_entities(_unquote(x["value"])).alias("raw_url")),
+    )
+    return once(links, lambda every: F.concat(F.filter(every, lambda x: x["tag"] == "a"), F.filter(every, lambda x: x["tag"] == "img")))
 
 
 _EDGE_SPACE = r"\A\p{IsWhite_Space}+|\p{IsWhite_Space}+\z"
@@ -98,7 +98,7 @@ def normalize_url(raw: Column, rules: LinkRules) -> Column:
     trimmed = F.regexp_replace(spaced, _EDGE_SPACE, "")
     url = F.replace(trimmed, F.lit(" "), F.lit("%20"))
     url = F.lower(F.replace(url, F.lit(rules.url_stub), F.lit(rules.lms_base_url)))
-    return F.when(raw.isNull() | (raw == "") | (trimmed == ""), F.lit(None).cast("string")).otherwise(url)
+    return once(url, lambda u: F.when(u != "", u))
 
 
 def _any_contains(url: Column, needles: tuple[str, ...]) -> Column:
@@ -138,6 +138,16 @@ def is_bad_rule(rule: Column) -> Column:
     return rule.isin(*BAD_RULES)
 
 
+def judged_links(links: Column, rules: LinkRules) -> Column:
+    """The elements of ``link_array`` with their normalised ``url`` and the ``rule`` that applies to it.
+
+    The URL is made once for each link. As a column of its own it would be made again for each
+    of the rule's many tests, wherever the planner moves a filter on the rule.
+    """
+    with_url = F.transform(links, lambda k: F.struct(k["tag"].alias("tag"), k["raw_url"].alias("raw_url"), normalize_url(k["raw_url"], rules).alias("url")))
+    return F.transform(with_url, lambda k: F.struct(k["tag"], k["raw_url"], k["url"], link_rule(k["url"], rules).alias("rule")))
+
+
 def url_host(url: Column) -> Column:
     """Host of an absolute http(s) URL: after ``://`` up to ``/ ? # :`` or the end."""
     return F.when(

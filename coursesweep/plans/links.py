@@ -23,33 +23,28 @@ HTML_FILE_MARKER = "HTML FILE"
 
 # ---------------------------------------------------------------- building blocks
 
-def current_links(t: LmsTables, *cols: str) -> DataFrame:
+def current_links(t: LmsTables, *cols: str, site: SiteProfile | None = None) -> DataFrame:
     """One row per link of each current item: item_pk1, ``cols``, ``position`` (0-based), ``tag``, ``raw_url``.
 
-    The newest version is picked by an aggregation over the links, not over the
-    bodies. No later filter can move below it, so none makes the scan parse bodies twice.
+    With ``site`` also what ``exploded_links`` adds. The newest version is picked by an aggregation over the links, not
+    over the bodies. No later filter can move below it, so none makes the scan parse bodies twice.
     """
     version = F.struct(*cols, L.link_array(F.col("main_data")).alias("links"))
     versions = t["course_contents"].where("pk1 is not null").select("pk1", "dtmodified", version.alias("version"))
     items = versions.groupBy(F.col("pk1").alias("item_pk1")).agg(F.max_by("version", "dtmodified").alias("v"))
-    return items.select("item_pk1", *[f"v.{c}" for c in cols], F.posexplode("v.links").alias("position", "link")).select(
-        "item_pk1", *cols, "position", "link.tag", "link.raw_url"
-    )
-
-
-def classify_links(links: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
-    """Adds the normalised ``url``, its ``rule`` and ``bad``."""
-    classified = links.withColumn("url", L.normalize_url(F.col("raw_url"), site.links))
-    classified = classified.withColumn("rule", L.link_rule(F.col("url"), site.links))
-    return classified.withColumn("bad", L.is_bad_rule(F.col("rule")))
+    return exploded_links(items.select("item_pk1", *[f"v.{c}" for c in cols], "v.links"), site)
 
 
-def _inventory(t: LmsTables) -> DataFrame:
-    return current_links(t, "crsmain_pk1").withColumnRenamed("crsmain_pk1", "course_pk1")
+def exploded_links(rows: DataFrame, site: SiteProfile | None = None) -> DataFrame:
+    """One row per element of the column ``links``; with ``site`` also the normalised ``url``, its ``rule`` and ``bad``."""
+    keys = [c for c in rows.columns if c != "links"]
+    links = F.col("links") if site is None else L.judged_links(F.col("links"), site.links)
+    found = rows.select(*keys, F.posexplode(links).alias("position", "link")).select(*keys, "position", "link.*")
+    return found if site is None else found.withColumn("bad", L.is_bad_rule(F.col("rule")))
 
 
 def _verdicts(t: LmsTables, site: SiteProfile) -> DataFrame:
-    return classify_links(_inventory(t), site)
+    return current_links(t, "crsmain_pk1", site=site).withColumnRenamed("crsmain_pk1", "course_pk1")
 
 
 def _course_terms(t: LmsTables) -> DataFrame:
@@ -143,8 +138,8 @@ def html_file_items(t: LmsTables, site: SiteProfile, courses: DataFrame | None =
 
 def link_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Every link target of every current content body: anchors first, then images."""
-    return _inventory(LmsTables(spark, root)).select(
-        "item_pk1", "course_pk1", "position", "tag", "raw_url"
+    return current_links(LmsTables(spark, root), "crsmain_pk1").select(
+        "item_pk1", F.col("crsmain_pk1").alias("course_pk1"), "position", "tag", "raw_url"
     )
 
 
@@ -156,7 +151,7 @@ def link_verdicts(spark: SparkSession, root: str, site: SiteProfile = DEFAULT_SI
 def bad_links_by_item(spark: SparkSession, root: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """Every bad link of every course and term, for follow-up by course staff."""
     t = LmsTables(spark, root)
-    classified = classify_links(current_links(t, "crsmain_pk1", "title"), site).where("bad")
+    classified = current_links(t, "crsmain_pk1", "title", site=site).where("bad")
     courses = t.courses("course_id").select(F.col("pk1").alias("crsmain_pk1"), "course_id")
     return classified.join(courses, "crsmain_pk1", "left").select(
         "course_id", "item_pk1", "title", "position", "url", "rule"

@@ -12,16 +12,14 @@ from pyspark.sql import functions as F
 from coursesweep.config import DEFAULT_SITE, SiteProfile
 from coursesweep.functions import links as L
 from coursesweep.functions.sizes import size_mb
-from coursesweep.plans.links import classify_links, current_links, html_file_items
+from coursesweep.plans.links import current_links, exploded_links, html_file_items
 from coursesweep.plans.storage import media_file_rows
 from coursesweep.sources.tables import LmsTables
 
 
-def file_links(t: LmsTables) -> DataFrame:
-    """One row per link of each file's text: files_pk1, position (0-based), tag, raw_url."""
-    return t["file_bodies"].select("files_pk1", F.posexplode(L.link_array(F.col("body"))).alias("position", "link")).select(
-        "files_pk1", "position", "link.tag", "link.raw_url"
-    )
+def file_links(t: LmsTables, site: SiteProfile) -> DataFrame:
+    """One row per link of each file's text: files_pk1, position (0-based), tag, raw_url, url, rule, bad."""
+    return exploded_links(t["file_bodies"].select("files_pk1", L.link_array(F.col("body")).alias("links")), site)
 
 
 def greedy_file_links(spark: SparkSession, root: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
@@ -30,7 +28,7 @@ def greedy_file_links(spark: SparkSession, root: str, site: SiteProfile = DEFAUL
     One row per link and item that deploys its file, in all terms. Files without a stored text give none.
     """
     t = LmsTables(spark, root)
-    bad = classify_links(file_links(t), site).where("bad").select("files_pk1", "position", "url", "rule")
+    bad = file_links(t, site).where("bad").select("files_pk1", "position", "url", "rule")
     courses = t.courses("course_id").select(F.col("pk1").alias("crsmain_pk1"), "course_id")
     return html_file_items(t, site).distinct().join(bad, "files_pk1").join(courses, "crsmain_pk1", "left").select(
         "course_id", "item_pk1", "files_pk1", "link_name", "position", "url", "rule"
@@ -38,13 +36,14 @@ def greedy_file_links(spark: SparkSession, root: str, site: SiteProfile = DEFAUL
 
 
 def _links_to_store(t: LmsTables, site: SiteProfile) -> DataFrame:
-    """Classified links of items and deployed HTML files that name the content store, by source and source_pk1."""
-    items = current_links(t, "crsmain_pk1").select(F.lit("item").alias("source"), F.col("item_pk1").alias("source_pk1"), "position", "raw_url")
+    """Judged links of items and deployed HTML files that name the content store, by source and source_pk1."""
+    columns = ["position", "raw_url", "url", "rule", "bad"]
+    items = current_links(t, site=site).select(F.lit("item").alias("source"), F.col("item_pk1").alias("source_pk1"), *columns)
     deployed = html_file_items(t, site).select("files_pk1").distinct()
-    files = file_links(t).join(deployed, "files_pk1", "left_semi").select(
-        F.lit("file").alias("source"), F.col("files_pk1").alias("source_pk1"), "position", "raw_url"
+    files = file_links(t, site).join(deployed, "files_pk1", "left_semi").select(
+        F.lit("file").alias("source"), F.col("files_pk1").alias("source_pk1"), *columns
     )
-    return classify_links(items.unionByName(files).where(L.leads_to_store(F.col("raw_url"))), site)
+    return items.unionByName(files).where(L.leads_to_store(F.col("raw_url")))
 
 
 def _paths(t: LmsTables) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import zlib
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursesweep.config import DEFAULT_SITE, SiteProfile
@@ -25,14 +25,6 @@ ITEM_LINKS = (
 )
 
 
-def judged_links(body: Column, site: SiteProfile = DEFAULT_SITE) -> Column:
-    """The body's links in order, each with its normalised ``url`` and the ``rule`` that applies to it."""
-    with_url = F.transform(
-        L.link_array(body), lambda k: F.struct(k["tag"].alias("tag"), k["raw_url"].alias("raw_url"), L.normalize_url(k["raw_url"], site.links).alias("url"))
-    )
-    return F.transform(with_url, lambda k: F.struct(k["tag"], k["raw_url"], k["url"], L.link_rule(k["url"], site.links).alias("rule")))
-
-
 def update_link_table(
     spark: SparkSession, changes_path: str, state_dir: str, files_per_batch: int = 1_000, site: SiteProfile = DEFAULT_SITE,
     whole: bool = False,
@@ -47,7 +39,7 @@ def update_link_table(
     items = KeyedTable(spark, f"{state_dir}/links", ITEM_LINKS, "pk1", "dtmodified")
 
     def take(batch: DataFrame) -> int:
-        return items.upsert(batch.select("pk1", "dtmodified", "crsmain_pk1", judged_links(F.col("main_data"), site).alias("links")))
+        return items.upsert(batch.select("pk1", "dtmodified", "crsmain_pk1", L.judged_links(L.link_array(F.col("main_data")), site.links).alias("links")))
 
     take_in_changes(spark, changes_path, state_dir, files_per_batch, take)
     return items.read().select("pk1", "crsmain_pk1", "dtmodified", F.posexplode("links").alias("position", "link")).select(

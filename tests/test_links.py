@@ -46,7 +46,8 @@ VERDICT_CASES = [
 def test_verdict_cases(spark):
     rows = [(raw,) for raw, _, _ in VERDICT_CASES] + [(None,)]
     df = spark.createDataFrame(rows, "raw_url string")
-    classified = links.classify_links(df, DEFAULT_SITE).collect()
+    found = df.select(F.array(F.struct(F.lit("a").alias("tag"), "raw_url")).alias("links"))
+    classified = links.exploded_links(found, DEFAULT_SITE).collect()
     got = {r.raw_url: (r.url, r.rule, r.bad) for r in classified}
     for raw, rule, url in VERDICT_CASES:
         expected_url = None if url == "<null>" else (url or raw.lower())
