@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -17,6 +19,10 @@ from coursesweep.llm.tokens import PieceEncoder
 from coursesweep.llm.words import slices
 
 
+# Text that is encoded at once. Tokens and offsets take several times its memory.
+ENCODED_BYTES = 2 << 20
+
+
 def read_ranks(path: str) -> bytes:
     """The content of a rank file: a line for each token with its bytes in base64 and its id."""
     with open(path, "rb") as file:
@@ -71,7 +77,7 @@ def _encode(ranks: bytes, offsets: bool):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         to_ids = encoder(ranks)
         size = np.array([len(token_bytes(ranks).get(i, b"")) for i in range(max(token_bytes(ranks)) + 1)])
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", ENCODED_BYTES):
             ids, rows = to_ids.encode(batch.column("text"))
             columns = [batch.column("doc_id"), pa.ListArray.from_arrays(rows.astype(np.int32), ids.astype(np.int32))]
             if offsets:
@@ -120,3 +126,31 @@ def decode(tokens: DataFrame, ranks: bytes) -> DataFrame:
     lists = "".join(f", {c} array<int>" for c in ("ids", *offsets))
     found = found.mapInArrow(_decode(ranks), f"doc_id long{lists}, data binary")
     return found.select("doc_id", "ids", "data", F.make_valid_utf8(F.col("data").cast("string")).alias("text"), *offsets)
+
+
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sha(texts: Iterable[bytes]) -> pa.Array:
+        return pa.array([sha256(text).hexdigest() for text in texts], pa.string())
+
+    def listed(batch: pa.RecordBatch, column: str) -> list[bytes]:
+        lists = batch.column(column)
+        numbers = pa.ListArray.from_arrays(lists.offsets, lists.values.cast(pa.string()))
+        return pc.binary_join(numbers, ",").cast(pa.binary()).to_pylist()
+
+    for batch in batches:
+        offsets = map(b";".join, zip(listed(batch, "starts"), listed(batch, "ends")))
+        counts = batch.column("ids").value_lengths().cast(pa.int64())
+        columns = [batch.column("doc_id"), counts, sha(listed(batch, "ids")), sha(batch.column("data").to_pylist()), sha(offsets)]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "offsets_sha256"])
+
+
+def round_trip(docs: DataFrame, ranks: bytes) -> DataFrame:
+    """The texts of ``docs`` encoded and decoded again, to be compared with what another encoder makes of them.
+
+    For each row of ``encode`` the number of tokens and SHA-256 digests (lowercase hex) of the ids, joined by commas, of the
+    decoded bytes, and of the offsets. Both steps run in one pass, so tokens never leave the worker.
+    """
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    encoded, decoded = _encode(ranks, offsets=True), _decode(ranks)
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, offsets_sha256 string"
+    return docs.mapInArrow(lambda batches: _digests(decoded(encoded(batches))), schema)

@@ -105,16 +105,7 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 
 def byte_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Each document's number of byte-level tokens, and digests of them, of the text they decode to and of their offsets."""
-    ranks = byte_bpe.read_ranks(_tokenizer("byte_bpe_multi_50k.tiktoken"))
-    found = byte_bpe.decode(byte_bpe.encode(_table(spark, root, "documents"), ranks), ranks)
-    listed = lambda column: F.array_join(F.col(column).cast("array<string>"), ",")
-    return found.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(listed("ids"), 256).alias("ids_sha256"),
-        F.sha2("data", 256).alias("decoded_sha256"),
-        F.sha2(F.concat_ws(";", listed("starts"), listed("ends")), 256).alias("offsets_sha256"),
-    )
+    return byte_bpe.round_trip(_table(spark, root, "documents"), byte_bpe.read_ranks(_tokenizer("byte_bpe_multi_50k.tiktoken")))
 
 
 def fingerprint_groups(spark: SparkSession, root: str) -> DataFrame:

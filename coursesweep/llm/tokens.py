@@ -12,7 +12,8 @@ from tokenizers import Tokenizer
 
 from coursesweep.llm.words import pieces
 
-REMEMBERED = 1 << 18
+# Pieces to remember, and the most characters in one of them: so a worker's memory is bounded.
+REMEMBERED, LONGEST = 1 << 18, 64
 
 
 def gathered(flat: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -27,7 +28,7 @@ def gathered(flat: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> tuple[
 class PieceEncoder:
     """Encodes texts piece by piece. It suits tokenizers that never merge across white space or into punctuation.
 
-    What pieces became is remembered for the next batch, up to REMEMBERED of them.
+    What pieces became is remembered for the next batch, up to REMEMBERED of them and none longer than LONGEST.
     ``simplify`` may take from pieces what the tokenizer ignores, so that fewer differ.
     """
 
@@ -45,6 +46,9 @@ class PieceEncoder:
         for value, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.known[value] = array("I", found.ids).tobytes()
         own = [self.known[v] for v in values]
+        for value in new:
+            if len(value) > LONGEST:
+                del self.known[value]
         lengths = np.fromiter(map(len, own), np.int64, len(own)) // 4
         ids, ends = gathered(np.frombuffer(b"".join(own), np.uint32), lengths, cut.codes)
         return ids, np.append(0, ends)[cut.rows]

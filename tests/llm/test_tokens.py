@@ -70,13 +70,17 @@ def test_byte_tokens_equal_another_library_and_decode_to_the_text(spark):
     assert {r.doc_id: r.text for r in cut.collect()} == {1: "�", 2: ""}
 
 
-def test_byte_tokens_query_has_a_digest_of_the_offsets(spark, scratch):
-    spark.createDataFrame([(1, "é a"), (2, None)], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+def test_round_trip_digests_are_those_of_the_tokens(spark):
     ranks = byte_bpe.read_ranks(_file("byte_bpe_multi_50k.tiktoken"))
-    tokens = byte_bpe.encode(spark.read.parquet(f"{scratch}/documents.parquet"), ranks).collect()
-    expected = {r.doc_id: ";".join(",".join(map(str, x)) for x in (r.starts, r.ends)) for r in tokens}
-    found = {r.doc_id: r.offsets_sha256 for r in queries.byte_tokens(spark, scratch).collect()}
-    assert found == {doc: hashlib.sha256(text.encode()).hexdigest() for doc, text in expected.items()}
+    docs = spark.createDataFrame(documents(), SCHEMA)
+    sha = lambda data: hashlib.sha256(data).hexdigest()
+    listed = lambda numbers: ",".join(map(str, numbers)).encode()
+    text_of = {doc: text or "" for doc, text, *_ in documents()}
+    expected = {
+        (r.doc_id, len(r.ids), sha(listed(r.ids)), sha(text_of[r.doc_id].encode()), sha(listed(r.starts) + b";" + listed(r.ends)))
+        for r in byte_bpe.encode(docs, ranks).collect()
+    }
+    assert {tuple(r) for r in byte_bpe.round_trip(docs, ranks).collect()} == expected
 
 
 def test_packed_sequences_hold_every_token_once(spark):
