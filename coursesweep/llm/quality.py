@@ -17,10 +17,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coursesweep.llm.samples import labelled_sample
 from coursesweep.llm.stored import stored
 from coursesweep.llm.words import hashed, slices, windows, words
 
 BINS = 1 << 16
+# Trusted documents that the multinomial is learnt from, at most.
+TRUSTED_ROWS = 20_000
 # Share of the trusted documents that may fall below the threshold, and the steps in which it is found.
 LOST, STEP = 0.01, 0.001
 
@@ -115,7 +118,7 @@ def _measure(trusted: np.ndarray, corpus: np.ndarray):
     return measure
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, lost: float = LOST) -> DataFrame:
+def judge_quality(docs: DataFrame, labels: DataFrame, lost: float = LOST, trusted_rows: int = TRUSTED_ROWS) -> DataFrame:
     """Measures, score and verdict for every document of ``docs`` (doc_id, text).
 
     n_words words with word_chars characters, n_symbols signs of markup,
@@ -124,16 +127,20 @@ def judge_quality(docs: DataFrame, labels: DataFrame, lost: float = LOST) -> Dat
     MOST_REPEATED of them in repeated triples. kept: not so, and the score reaches the
     threshold that all but ``lost`` of the trusted documents reach without their own n-grams.
 
-    Trusted are documents with quality 1 in ``labels``; they and the raw corpus
-    are counted whole. Without any trusted document the rules decide alone. A null text is empty and fails.
+    Trusted are documents with quality 1 in ``labels``. Their multinomial is learnt from ``trusted_rows`` of them at
+    most, always the same ones; the raw corpus is counted whole, and the threshold comes from all trusted documents.
+    Without any the rules decide alone. A null text is empty and fails.
     Rows keep their id, repeated or null; other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    trusted = labels.where("quality = 1").select(F.col("doc_id").cast("long")).distinct()
-    measure = _measure(occurrences(docs.join(trusted, "doc_id", "left_semi")), occurrences(docs))
+    labels = labels.where("quality = 1")
+    learnt = labelled_sample(docs, labels, "quality", trusted_rows)
+    measure = _measure(occurrences(learnt), occurrences(docs))
     measured = stored(docs.mapInArrow(measure, _MEASURES), "quality")
-    steps = F.floor(F.col("unseen") / STEP)
-    found = measured.join(trusted, "doc_id", "left_semi").where(f"n_words >= {LEAST_WORDS}")
+    trusted = labels.select(F.col("doc_id").cast("long")).distinct()
+    own = F.broadcast(learnt.select("doc_id", F.lit(True).alias("learnt")).distinct())  # trusted_rows at most
+    found = measured.join(trusted, "doc_id", "left_semi").where(f"n_words >= {LEAST_WORDS}").join(own, "doc_id", "left")
+    steps = F.floor(F.when(F.col("learnt"), F.col("unseen")).otherwise(F.col("score")) / STEP)
     scores = sorted((row["step"], row["count"]) for row in found.groupBy(steps.alias("step")).count().collect())
     below, threshold = 0, -np.inf
     for step, count in scores:
