@@ -29,7 +29,8 @@ THRESHOLD = 0.5
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
-_IP = re.compile(r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)")
+# Begun only at the first digit of a number and without going back, so long numbers take no longer than their length.
+_IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
@@ -72,7 +73,8 @@ def standard_spans(text: str) -> list[tuple[str, int, int]]:
         if start < m.start():
             found.append(("email", start, m.end()))
             last = m.end()
-    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    parts = lambda m: [p.lstrip("0") for p in m[0].split(".")]
+    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p) <= 3 and int(p or "0") <= 255 for p in parts(m))]
     for m in _CARD.finditer(text):
         digits = _digits(m[0])
         if 16 <= len(digits) <= 19 and _luhn(digits):

@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import math
 import unicodedata
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import ahocorasick
@@ -113,7 +115,10 @@ def weight(text: str, automaton: ahocorasick.Automaton) -> float:
             spared.append((start, end))
         else:
             best[start] = max(best.get(start, 0.0), value)
-    total = sum(v for start, v in best.items() if not any(a <= start < b for a, b in spared))
+    spared.sort()
+    starts, ends = [a for a, _ in spared], list(accumulate((b for _, b in spared), max))
+    within = lambda at: (k := bisect_right(starts, at)) and ends[k - 1] > at
+    total = sum(v for start, v in best.items() if not within(start))
     return total / (1 + math.log1p(len(folded) / 1000))
 
 
