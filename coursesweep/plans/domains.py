@@ -16,7 +16,7 @@ from coursesweep.operators.hierarchy import ancestor_walk
 from coursesweep.sources.tables import LmsTables
 
 
-def _placements(t: LmsTables) -> DataFrame:
+def placements(t: LmsTables) -> DataFrame:
     return t["domain_course_coll"].select(F.col("course_main_pk1").alias("pk1"), "domain_pk1").distinct()
 
 
@@ -27,7 +27,7 @@ def _role_domains(t: LmsTables, role: str) -> DataFrame:
 def domain_course_coverage(spark: SparkSession, root: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """Per domain: its courses, zero-credit courses and administrator roles."""
     t = LmsTables(spark, root)
-    placed = _placements(t).join(t.courses("course_id"), "pk1")
+    placed = placements(t).join(t.courses("course_id"), "pk1")
     per_domain = placed.groupBy("domain_pk1").agg(
         F.countDistinct("pk1").alias("courses"),
         F.countDistinct(F.when(F.col("course_id").endswith(site.zero_credit_suffix), F.col("pk1"))).alias(
@@ -56,7 +56,7 @@ def domain_role_courses(
 ) -> DataFrame:
     """Courses placed directly in a domain that has an administrator with ``role``."""
     t = LmsTables(spark, root)
-    hits = _placements(t).join(_role_domains(t, role), "domain_pk1")
+    hits = placements(t).join(_role_domains(t, role), "domain_pk1")
     per_course = hits.groupBy("pk1").agg(F.countDistinct("domain_pk1").alias("domains"))
     return t.courses("course_id", "course_name").join(per_course, "pk1").select("course_id", "course_name", "domains")
 
@@ -64,7 +64,7 @@ def domain_role_courses(
 def zero_credit_managed_courses(spark: SparkSession, root: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """Zero-credit courses placed in a domain that has an enrollment manager, by name."""
     t = LmsTables(spark, root)
-    managed = _placements(t).join(_role_domains(t, site.enrollment_manager_role), "domain_pk1").select("pk1")
+    managed = placements(t).join(_role_domains(t, site.enrollment_manager_role), "domain_pk1").select("pk1")
     return (
         t.courses("course_id", "course_name")
         .where(F.col("course_id").endswith(site.zero_credit_suffix))
@@ -100,7 +100,7 @@ def managed_hierarchy_courses(
         _role_domains(t, role).withColumnRenamed("domain_pk1", "above_pk1"), "above_pk1", "left_semi"
     )
     covered = domains_above(spark, t).join(managing, "above_pk1")
-    per_course = _placements(t).join(covered, "domain_pk1").groupBy("pk1", "above_pk1", "domain_name").agg(F.min("levels").alias("levels"))
+    per_course = placements(t).join(covered, "domain_pk1").groupBy("pk1", "above_pk1", "domain_name").agg(F.min("levels").alias("levels"))
     return t.courses("course_id", "course_name").join(per_course, "pk1").select(
         "course_id", "course_name", F.col("above_pk1").alias("domain_pk1"), "domain_name", "levels"
     )
