@@ -84,6 +84,53 @@ def link_array(body: Column) -> Column:
     return once(links, lambda every: F.concat(F.filter(every, lambda x: x["tag"] == "a"), F.filter(every, lambda x: x["tag"] == "img")))
 
 
+def _cut(text: Column, pattern: str) -> Column:
+    """The text cut around each match of the pattern: elements 1, 3, 5 ... (from 0) are the matches, and joined it is whole again."""
+    # A text can't contain its own digest.
+    mark = F.concat(F.lit("\x00"), F.sha2(text, 256), F.lit("\x00"))
+    return F.split(F.regexp_replace(text, F.lit(pattern), F.concat(mark, F.lit("$0"), mark)), mark, -1)
+
+
+def _with_value(tag: Column, attribute: Column, value: Column) -> Column:
+    """A tag whose attribute has another value, in the same quotes or none. All else stays as it is. Null without a value."""
+    names = F.transform(F.regexp_extract_all(tag, F.lit(_ATTR), 1), lambda n: F.lower(n))
+    old = F.get(F.regexp_extract_all(tag, F.lit(_ATTR), 2), (F.array_position(names, attribute) - 1).cast("int"))
+    quote = F.regexp_extract(old, "\\A[\"']", 0)
+    own = 2 * F.array_position(names, attribute) - 1
+    replaced = lambda part: F.concat(part.substr(F.lit(1), F.length(part) - F.length(old)), quote, value, quote)
+    changed = F.array_join(F.transform(_cut(tag, _ATTR), lambda part, i: F.when(i == own, replaced(part)).otherwise(part)), "")
+    return F.when(value.isNotNull(), changed)
+
+
+def with_links(body: Column, new: Column) -> Column:
+    """The body with other targets for some of its links: ``new`` maps positions in ``link_array`` to them.
+
+    All else stays character for character, the same address in comments, scripts and plain text too.
+    """
+
+    def attribute(part: Column, i: Column) -> Column:
+        """What holds the part's link: ``href``, ``src``, or null if the part isn't a tag with a link."""
+        names = F.transform(F.regexp_extract_all(part, F.lit(_ATTR), 1), lambda n: F.lower(n))
+        wanted = F.when(part.rlike(r"(?i)\A<a[\s/>]"), "href").when(part.rlike(r"(?i)\A<img[\s/>]"), "src")
+        return F.when((i % 2 == 1) & wanted.isNotNull() & F.array_contains(names, wanted), wanted)
+
+    def order(parts: Column) -> Column:
+        """The numbers of the parts that have a link, in the order of ``link_array``."""
+        anchors, images = (F.filter(parts, chosen) for chosen in (lambda x: x["attribute"] == "href", lambda x: x["attribute"] == "src"))
+        return F.transform(F.concat(anchors, images), lambda x: x["i"])
+
+    def rebuilt(parts: Column) -> Column:
+        def part_with_value(places: Column) -> Column:
+            value = lambda x: F.try_element_at(new, (F.array_position(places, x["i"]) - 1).cast("int"))
+            valued = F.transform(parts, lambda x: F.struct(x["part"].alias("part"), x["attribute"].alias("attribute"), value(x).alias("value")))
+            return F.transform(valued, lambda x: F.coalesce(_with_value(x["part"], x["attribute"], x["value"]), x["part"]))
+
+        return F.array_join(once(order(parts), part_with_value), "")
+
+    named = F.transform(_cut(body, _MARKUP), lambda part, i: F.struct(part.alias("part"), attribute(part, i).alias("attribute"), i.alias("i")))
+    return once(named, rebuilt)
+
+
 _EDGE_SPACE = r"\A\p{IsWhite_Space}+|\p{IsWhite_Space}+\z"
 
 

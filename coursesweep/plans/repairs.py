@@ -14,6 +14,8 @@ from coursesweep.functions import links as L
 from coursesweep.functions.sizes import size_mb
 from coursesweep.plans.links import current_links, exploded_links, html_file_items
 from coursesweep.plans.storage import media_file_rows
+from coursesweep.session import scratch_path
+from coursesweep.sources.export import stored_report
 from coursesweep.sources.tables import LmsTables
 
 
@@ -67,6 +69,32 @@ def hardlink_repairs(spark: SparkSession, root: str, site: SiteProfile = DEFAULT
     )
 
 
+def repaired_content(spark: SparkSession, root: str, path: str | None = None, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
+    """Write the text of every content item and HTML file with its repairable links replaced by managed ones.
+
+    Only the values of those links change, so the texts can be put back into the courses. The originals are left alone. The
+    texts go to the folder ``path``, by default a new one on the shared storage. Columns: source, source_pk1,
+    ``repaired`` (links replaced) and ``text``.
+    """
+    t = LmsTables(spark, root)
+    entry = F.struct("position", "managed_url")
+    repairs = hardlink_repairs(spark, root, site).where(F.col("status") == "repairable").groupBy("source", "source_pk1").agg(
+        F.map_from_entries(F.collect_list(entry)).alias("new")
+    )
+    # Read twice below, once for each kind of text.
+    repairs = stored_report(repairs, scratch_path(spark, "repairs"))
+    of = lambda source, key: repairs.where(F.col("source") == source).select("source", F.col("source_pk1").alias(key), "new")
+    items = t.current_contents("main_data", where=lambda versions: versions.join(of("item", "pk1"), "pk1", "left_semi"))
+    items = items.join(of("item", "pk1"), "pk1").select("source", F.col("pk1").alias("source_pk1"), "new", F.col("main_data").alias("text"))
+    files = t["file_bodies"].join(of("file", "files_pk1"), "files_pk1").select("source", F.col("files_pk1").alias("source_pk1"), "new", F.col("body").alias("text"))
+    texts = items.unionByName(files).select(
+        "source", "source_pk1", F.size("new").cast("long").alias("repaired"), L.with_links(F.col("text"), F.col("new")).alias("text")
+    )
+    path = path or scratch_path(spark, "repaired-content")
+    texts.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def media_file_usage(spark: SparkSession, root: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """For each file of the media report, how many items, HTML files and courses link to it.
 

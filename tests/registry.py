@@ -15,4 +15,4 @@ for module in (content, domains, links, repairs, roster, storage):
             QUERIES[name] = fn
 
 # Queries that run jobs while they are being built (the tree walk materialises its levels, stored tables are updated).
-EAGER = {"content_item_paths", "content_tree_integrity", "force_completion_report", "managed_hierarchy_courses", "content_current_state"}
+EAGER = {"content_item_paths", "content_tree_integrity", "force_completion_report", "managed_hierarchy_courses", "content_current_state", "repaired_content"}

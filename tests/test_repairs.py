@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 import brute
 from conftest import data_dir
-from coursesweep.functions.links import percent_decoded
+from coursesweep.functions.links import percent_decoded, with_links
 from coursesweep.plans import links, repairs, storage
 
 ERESERVE = re.compile("(DVD|VT|T)[0-9]{2,5}_(.+).html", re.IGNORECASE | re.DOTALL)
@@ -99,6 +99,42 @@ def test_hardlink_repairs(spark, plain):
     assert {r[6] for r in got} >= {"missing", "repairable"}
 
 
+def test_repaired_content(spark, plain):
+    """Each repaired link is now managed, the others are as before, and outside the values nothing has changed."""
+    root, p = plain
+    bodies = {r["files_pk1"]: r["body"] for r in rows(root, "file_bodies")}
+    new = defaultdict(dict)
+    for r in repairs.hardlink_repairs(spark, root).where("status = 'repairable'").collect():
+        new[r["source"], r["source_pk1"]][r["position"]] = r["managed_url"]
+    found = {(r["source"], r["source_pk1"]): r for r in repairs.repaired_content(spark, root).collect()}
+    assert set(found) == set(new)
+    for (source, pk), row in found.items():
+        old = p.items[pk]["main_data"] if source == "item" else bodies[pk]
+        before, after = brute.extract_links(old), brute.extract_links(row["text"])
+        assert after == [(tag, new[source, pk].get(k, raw)) for k, (tag, raw) in enumerate(before)]
+        assert row["repaired"] == len(new[source, pk])
+        pieces = re.split("@X@EmbeddedFile.requestUrlStub@X@bbcswebdav/xid-[0-9]+_1", row["text"])
+        at = 0
+        for piece in pieces:
+            at = old.index(piece, at) + len(piece)
+
+
+def test_only_values_of_links_change(spark):
+    """Made-up bodies with the same address in every kind of place."""
+    bodies = {
+        "<a title='href=\"u\"' a HREF = u>u</a><!-- <a href='u'> --><img src='u'/><A href=\"u\">": {0: "N", 2: "M"},
+        "<script>'<a href=u>'</script><img alt=x SRC='u'>$0 \\ \x00<a name=u><a href='u&amp;v'>": {1: "N", 0: "M"},
+        "plain u": {},
+    }
+    want = [
+        "<a title='href=\"u\"' a HREF = N>u</a><!-- <a href='u'> --><img src='M'/><A href=\"u\">",
+        "<script>'<a href=u>'</script><img alt=x SRC='N'>$0 \\ \x00<a name=u><a href='M'>",
+        "plain u",
+    ]
+    df = spark.createDataFrame(list(bodies.items()), "body string, new map<int,string>")
+    assert [r[0] for r in df.select(with_links(F.col("body"), F.col("new"))).collect()] == want
+
+
 def test_media_file_usage(spark, plain):
     root, p = plain
     users = defaultdict(lambda: (set(), set(), set()))
