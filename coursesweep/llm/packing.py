@@ -27,6 +27,8 @@ from coursesweep.llm.tokens import PieceEncoder
 from coursesweep.llm.words import slices
 
 CAPACITY = 4096
+# Tokenized pieces of text that a worker remembers: at some 200 bytes each about 200 MB.
+REMEMBERED = 1 << 20
 # Ranks are counted in so many parts of each length, so that one frequent length is no single task.
 CELLS = 64
 
@@ -84,7 +86,7 @@ def _plain(pieces: pa.Array) -> pa.Array:
 def _encoder(tokenizer: str) -> PieceEncoder:
     loaded = Tokenizer.from_str(tokenizer)
     loaded.encode_special_tokens = True  # their strings in a text are ordinary text
-    return PieceEncoder(loaded, _plain)
+    return PieceEncoder(loaded, _plain, REMEMBERED)
 
 
 def _cut(tokenizer: str, end: int, capacity: int):

@@ -28,20 +28,22 @@ def gathered(flat: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> tuple[
 class PieceEncoder:
     """Encodes texts piece by piece. It suits tokenizers that never merge across white space or into punctuation.
 
-    What pieces became is remembered for the next batch, up to REMEMBERED of them and none longer than LONGEST.
+    What pieces became is remembered for the next batch, up to ``remembered`` of them and none longer than LONGEST.
     ``simplify`` may take from pieces what the tokenizer ignores, so that fewer differ.
     """
 
-    def __init__(self, tokenizer: Tokenizer, simplify: Callable[[pa.Array], pa.Array] = lambda values: values):
-        self.tokenizer, self.simplify = tokenizer, simplify
+    def __init__(
+        self, tokenizer: Tokenizer, simplify: Callable[[pa.Array], pa.Array] = lambda values: values, remembered: int = REMEMBERED
+    ):
+        self.tokenizer, self.simplify, self.remembered = tokenizer, simplify, remembered
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and for text i where its ids begin (i) and end (i + 1)."""
         cut = pieces(texts, marks=True)
         values = self.simplify(cut.values).to_pylist()
-        if len(self.known) + len(values) > REMEMBERED:
-            self.known = dict(islice(self.known.items(), REMEMBERED // 4))  # the first met are the most frequent
+        if len(self.known) + len(values) > self.remembered:
+            self.known = dict(islice(self.known.items(), self.remembered // 4))  # the first met are the most frequent
         new = list({v for v in values if v not in self.known})
         for value, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.known[value] = array("I", found.ids).tobytes()
