@@ -8,9 +8,11 @@ shingles that only one of them has. Similarity t allows at most
 (1 - t) / (1 + t) times the sum of both sizes of those, which is less than the number of
 filled cells; by the pigeonhole principle similar documents share cells.
 
-1. Every document sends the values of its cells to the part that owns them and
-   learns how many of them another document has too. If more are its own than
-   the similarity allows, it has no partner. This removes nearly all documents.
+1. Cells are ordered by their values, which are hashes. If two documents share n
+   cells, the first of those come within the first cells of either: as many as
+   may differ, and n. So of every document as many as may differ and ENOUGH
+   are counted among all documents. If fewer than ENOUGH of them are shared, it
+   has no partner. This removes most documents.
 2. The others join on their rarest cells only: as many as the similarity allows
    to differ, and one more.
 3. Candidates are verified with their whole shingle sets. First each document is
@@ -30,7 +32,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursesweep.llm.components import components
@@ -40,6 +42,8 @@ from coursesweep.llm.words import hashed, mixed, slices, windows, words
 WIDTH = 5
 PERCENT = 80
 BITS = 1024
+# Shared cells that a document must have to be compared, if its size allows to ask for as many.
+ENOUGH = 8
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -90,69 +94,61 @@ def _repeats(ranked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return again, shared
 
 
-_SENT = "part int, docs binary, counts binary, cells binary, told binary"
-_HEARD = "doc_id long, band int, least int, shared int"
-_SIZE = -1
+_FIRST = "doc_id long, n_shingles long, band int, missing int, cells array<long>"
 
 
-def _send(parts: int, width: int, percent: int):
-    """Cells by the part that owns them. Those that several documents of a slice share are settled here and sent once."""
+def _first_cells(width: int, percent: int):
+    """Of each sketch the first cells in the order of their values, and how many more of them another document must have.
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Cells that several documents of a slice have are settled here: they are sent once, for no document. So
+    no cell is sent more often than there are slices, however many copies of a text there are.
+    """
+
+    def first_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             heads, values = [], []
-            told = []
             for doc, shingles in zip(batch.column("doc_id").to_pylist(), shingle_sets(batch.column("text"), width)):
-                told.append((doc, _SIZE, len(shingles), 0))
                 for band, value, differ in sketches(shingles, percent):
-                    heads.append((doc, band, len(value) - differ))
-                    values.append(value)
-            lengths = np.array([len(v) for v in values], np.int64)
-            cells = np.concatenate(values) if values else np.zeros(0, np.uint64)
-            owner = np.repeat(np.arange(len(values)), lengths)
-            order = np.argsort(cells, kind="stable")
+                    heads.append((doc, len(shingles), band, min(ENOUGH, len(value) - differ)))
+                    values.append(np.sort(value)[: differ + ENOUGH])
+                if not len(shingles):
+                    heads.append((doc, 0, -1, ENOUGH))
+                    values.append(shingles)
+            nobody = len(heads)
+            heads = np.array([*heads, (0, 0, -1, 0)], np.int64)
+            cells = np.concatenate([*values, np.zeros(0, np.uint64)])
+            owner = np.repeat(np.arange(nobody), [len(v) for v in values])
+            order = np.argsort(cells)
             again, shared = _repeats(cells[order])
-            local = np.bincount(owner[order[shared]], minlength=len(values))
-            told += [(*head, int(n)) for head, n in zip(heads, local) if n or head[2] <= 0]
-            heads.append((-1, _SIZE, 0))  # owns the cells that are settled
-            owner[order[shared]] = len(values)
+            missing = heads[:, 3] - np.bincount(owner[order[shared]], minlength=len(heads))
+            owner[order[shared]] = nobody
+            owner[missing[owner] <= 0] = nobody
             keep = np.ones(len(cells), bool)
             keep[order[again]] = False
             cells, owner = cells[keep], owner[keep]
-            part = (cells % np.uint64(parts)).astype(np.int64)
-            order = np.lexsort((owner, part))
-            cells, owner, part = cells[order], owner[order], part[order]
-            edges = np.searchsorted(part, np.arange(parts + 1))
-            heads = np.array(heads, np.int64).reshape(-1, 3)
-            rows = []
-            for p in range(parts):
-                own = owner[edges[p] : edges[p + 1]]
-                if len(own):
-                    first = np.append(0, np.flatnonzero(own[1:] != own[:-1]) + 1)
-                    counts = np.diff(np.append(first, len(own))).astype(np.uint32)
-                    rows.append((p, heads[own[first]].tobytes(), counts.tobytes(), cells[edges[p] : edges[p + 1]].tobytes(), b""))
-            rows.append((int(told[0][0] or 0) % parts, b"", b"", b"", np.array(told, np.int64).tobytes()))
+            order = np.argsort(owner, kind="stable")
+            ends = np.searchsorted(owner[order], np.arange(len(heads) + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 4))],
-                ["part", "docs", "counts", "cells", "told"],
+                [
+                    pa.array(heads[:, 0], mask=np.arange(len(heads)) == nobody),
+                    pa.array(heads[:, 1]),
+                    pa.array(heads[:, 2].astype(np.int32)),
+                    pa.array(missing.astype(np.int32)),
+                    pa.ListArray.from_arrays(pa.array(ends), pa.array(cells[order].view(np.int64))),
+                ],
+                ["doc_id", "n_shingles", "band", "missing", "cells"],
             )
 
-    return send
+    return first_cells
 
 
-def _hear(table: pa.Table) -> pa.Table:
-    """For each document how many of its cells in this part another one has too, and what was settled before."""
-    joined = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-    heads, counts, cells = joined("docs", np.int64).reshape(-1, 3), joined("counts", np.uint32), joined("cells", np.uint64)
-    owner = np.repeat(np.arange(len(heads)), counts)
-    order = np.argsort(cells)
-    shared = np.bincount(owner[order[_repeats(cells[order])[1]]], minlength=len(heads))
-    heard = np.column_stack([heads, shared])[(shared > 0) & (heads[:, 1] != _SIZE)]
-    rows = np.concatenate([heard, joined("told", np.int64).reshape(-1, 4)])
-    return pa.table({
-        "doc_id": pa.array(rows[:, 0], pa.int64()),
-        **{name: pa.array(rows[:, k].astype(np.int32)) for k, name in enumerate(("band", "least", "shared"), 1)},
-    })
+def _possible(first: DataFrame) -> DataFrame:
+    """(doc_id) of documents that share as many of their first cells with others as similar ones do."""
+    cells = first.select("doc_id", "band", "missing", F.explode("cells").alias("cell"))
+    shared = cells.withColumn("docs", F.count("*").over(Window.partitionBy("cell"))).where("docs > 1 and doc_id is not null")
+    enough = shared.groupBy("doc_id", "band", "missing").agg(F.count("*").alias("n")).where("n >= missing")
+    settled = first.where("missing <= 0 and doc_id is not null")
+    return enough.select("doc_id").union(settled.select("doc_id")).distinct()
 
 
 def _bits(shingles: np.ndarray) -> np.ndarray:
@@ -212,29 +208,17 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     Repeated ids count as one document with any of the texts; a row
     without an id is left out. Other columns are ignored.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    heard = stored(
-        docs.mapInArrow(_send(parts, width, percent), _SENT).groupBy("part").applyInArrow(_hear, _HEARD), "shared-cells"
-    )
-    sizes = heard.where(F.col("band") == _SIZE).groupBy("doc_id").agg(F.max("least").cast("long").alias("n_shingles"))
-    possible = (
-        heard.where(F.col("band") != _SIZE)
-        .groupBy("doc_id", "band", "least")
-        .agg(F.sum("shared").alias("shared"))
-        .where("shared >= least")
-        .select("doc_id")
-        .distinct()
-    )
+    first = stored(docs.mapInArrow(_first_cells(width, percent), _FIRST), "first-cells")
+    sizes = first.where("doc_id is not null").groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
     every = stored(
-        docs.join(possible, "doc_id", "left_semi")
+        docs.join(_possible(first), "doc_id", "left_semi")
         .mapInArrow(_sets(width, percent), _SETS)
         .withColumn("digest", F.unhex(F.sha2("shingles", 256))),
         "possible",
     )
-    first = every.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    member = stored(every.select("doc_id", "digest").join(first, "digest").select("doc_id", "first").distinct(), "equal-sets")
+    smallest = every.groupBy("digest").agg(F.min("doc_id").alias("first"))
+    member = stored(every.select("doc_id", "digest").join(smallest, "digest").select("doc_id", "first").distinct(), "equal-sets")
     alone = member.where("doc_id = first").select("doc_id")
     sets = every.join(alone, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     cells = _rare_cells(sets)
