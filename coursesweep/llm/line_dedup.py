@@ -12,6 +12,8 @@ RATIO = 0.02
 LEAST_PAGES = 3
 # Share of its text that a page must have beside common lines; pages with less are near copies.
 LEAST_OWN = 0.2
+# A line on more than this part of a site's pages is boilerplate even if the pages have little else.
+MOST = 0.8
 
 
 def _bare(line: Column) -> Column:
@@ -28,8 +30,8 @@ def boilerplate(pages: DataFrame, ratio: float, least_pages: int) -> DataFrame:
 
     A page counts once for each line it has, and pages with the same text count
     once. Pages with hardly any text but lines that are common on the site are near copies of each
-    other and don't count, so that copies don't turn their own content into boilerplate. A
-    site has fewer common lines than a page has lines, divided by ``ratio``, on average.
+    other and don't count, so that copies don't turn their own content into boilerplate. But a line on more than MOST of all pages always
+    goes, so thin pages lose their menu. A site has fewer common lines than a page has lines, divided by ``ratio``, on average.
     """
     lines = F.filter(F.split("text", "\n"), lambda line: _bare(line) != "")
     lines = F.array_distinct(F.transform(lines, lambda line: F.struct(_key(line).alias("key"), F.length(_bare(line)).alias("size"))))
@@ -39,14 +41,16 @@ def boilerplate(pages: DataFrame, ratio: float, least_pages: int) -> DataFrame:
     def frequent(lines: DataFrame) -> DataFrame:
         counts = lines.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages)
         often = counts.join(total, "host").where(F.col("n") > ratio * F.col("pages"))
-        return often.groupBy("host").agg(F.collect_set("line").alias("common"))
+        nearly_all = F.when(F.col("n") > MOST * F.col("pages"), F.col("line"))
+        return often.groupBy("host").agg(F.collect_set("line").alias("common"), F.collect_set(nearly_all).alias("always"))
 
     common = stored(frequent(page.select("host", F.explode("lines.key").alias("line"))), "common-lines")
     size = lambda lines: F.aggregate(lines, F.lit(0), lambda total, line: total + line["size"])
     own = F.filter("lines", lambda line: ~F.array_contains("common", line["key"]))
-    differing = page.join(common, "host").where(size(own) >= LEAST_OWN * size(F.col("lines")))
+    differing = page.join(common.drop("always"), "host").where(size(own) >= LEAST_OWN * size(F.col("lines")))
     found = frequent(differing.select("host", F.explode(F.array_intersect("lines.key", "common")).alias("line")))
-    return found.withColumnRenamed("common", "lines")
+    found = common.select("host", "always").join(found.select("host", "common"), "host", "left")
+    return found.select("host", F.array_union("always", F.coalesce("common", F.array().cast("array<long>"))).alias("lines"))
 
 
 def remove_boilerplate(
@@ -63,16 +67,15 @@ def remove_boilerplate(
     docs = docs.drop("lines_total", "lines_removed")
     site = F.coalesce(F.col(f"`{host}`").cast("string"), F.lit(""))
     common = stored(boilerplate(docs.select(site.alias("host"), "text").where("text is not null"), ratio, least_pages), "boilerplate")
-    common = common.select(F.struct("host", "lines").alias("_site"))
-    names = [F.col(f"d.`{c}`") for c in docs.columns]
-    joined = docs.alias("d").withColumn("_host", site).join(common, F.col("_host") == F.col("_site.host"), "left")
-    lines = F.split("d.text", "\n")
-    drop = F.coalesce(F.col("_site.lines"), F.array().cast("array<long>"))
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")  # so that no column has a name used here
+    joined = docs.select(row, site.alias("host")).join(common, "host", "left")
+    lines = F.split("row.text", "\n")
+    drop = F.coalesce("lines", F.array().cast("array<long>"))
     kept = F.filter(lines, lambda line: ~F.array_contains(drop, _key(line)) | (_bare(line) == ""))
-    out = joined.select(*names, lines.alias("_all"), kept.alias("_kept"))
-    rest = [F.array_join("_kept", "\n").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns]
+    out = joined.select("row", lines.alias("all"), kept.alias("kept"))
+    rest = [F.array_join("kept", "\n").alias("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns]
     return out.select(
         *rest,
-        F.coalesce(F.size("_all"), F.lit(0)).alias("lines_total"),
-        (F.size("_all") - F.size("_kept")).alias("lines_removed"),
+        F.coalesce(F.size("all"), F.lit(0)).alias("lines_total"),
+        (F.size("all") - F.size("kept")).alias("lines_removed"),
     )

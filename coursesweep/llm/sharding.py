@@ -79,9 +79,15 @@ def assign_shards(rows: DataFrame, key: list[Column], shards: int, slack: float
     An empty table stays empty.
     """
     place = F.xxhash64(*key)
-    placed = rows.drop("shard", "slot").withColumn("_ring", F.struct(F.pmod(place, F.lit(CELLS)).cast("int").alias("cell"), place.alias("at")))
+    names = rows.drop("shard", "slot").columns
+    placed = rows.select(
+        F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"),  # so that no column has a name used here
+        F.pmod(place, F.lit(CELLS)).cast("int").alias("cell"),
+        place.alias("at"),
+        F.struct(*key).alias("key"),
+    )
     counts = np.zeros(CELLS, np.int64)
-    for row in placed.groupBy("_ring.cell").count().collect():  # at most CELLS rows
+    for row in placed.groupBy("cell").count().collect():  # at most CELLS rows
         counts[row["cell"]] = row["count"]
     dealt = deal(counts, shards, slack)
     start = (dealt[:, 0] << 40) + dealt[:, 1]
@@ -92,6 +98,6 @@ def assign_shards(rows: DataFrame, key: list[Column], shards: int, slack: float
         at = np.searchsorted(start, own, "right") - 1
         return pd.DataFrame({"shard": dealt[at, 2].astype(np.int32), "slot": dealt[at, 3] + own - start[at]})
 
-    rank = F.row_number().over(Window.partitionBy("_ring.cell").orderBy("_ring.at", *key))
-    found = placed.withColumn("_rank", rank).withColumn("_found", find("_ring.cell", "_rank"))
-    return found.select(*[F.col(f"`{c}`") for c in rows.drop("shard", "slot").columns], "_found.shard", "_found.slot")
+    rank = F.row_number().over(Window.partitionBy("cell").orderBy("at", "key"))
+    found = placed.select("row", "cell", rank.alias("rank")).select("row", find("cell", "rank").alias("found"))
+    return found.select(*[F.col(f"row.`{c}`") for c in names], "found.shard", "found.slot")

@@ -20,6 +20,7 @@ from coursesweep.llm.components import components
 from coursesweep.llm.exact_dedup import DigestIndex, new_index
 from coursesweep.llm.jaccard_join import near_duplicates
 from coursesweep.llm.line_dedup import remove_boilerplate
+from coursesweep.llm.sharding import assign_shards
 from coursesweep.llm.substring_dedup import remove_repeats
 
 
@@ -163,6 +164,23 @@ def test_near_copies_keep_the_lines_they_share(spark):
     assert [left[i] for i in range(400)] == copies + others
 
 
+def test_pages_that_are_mostly_menu_lose_it(spark):
+    menu = [f"menu entry {k}" for k in range(30)]
+    left = _lines_left(spark, ["\n".join([*menu, f"text of page {i}"]) for i in range(200)])
+    assert left == {i: [f"text of page {i}"] for i in range(200)}
+
+
+def test_columns_may_have_any_name(spark):
+    names = ["row", "host", "lines", "all", "kept", "cell", "at", "key", "rank", "found", "number", "_row", "_host", "a.b"]
+    docs = spark.createDataFrame(
+        [(i, f"Menu\ntext of page {i}", "site", *[i + k for k in range(len(names))]) for i in range(6)],
+        ["doc_id", "text", "source", *names],
+    )
+    others = {(i, *[i + k for k in range(len(names))]) for i in range(6)}
+    for result in (remove_boilerplate(docs), assign_shards(docs, [docs.doc_id], 2), without_near_duplicates(spark, docs, "")):
+        assert {tuple(r) for r in result.select("doc_id", *[f"`{c}`" for c in names]).collect()} == others
+
+
 def test_small_sites_lose_their_menu(spark):
     left = _lines_left(spark, [f"Home\nAbout us\ntext of page {i}\nmore of page {i}" for i in range(5)])
     assert left == {i: [f"text of page {i}", f"more of page {i}"] for i in range(5)}
