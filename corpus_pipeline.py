@@ -30,12 +30,13 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates; of rows with one id or none, only copies go."""
     # Written out, since a row read again may get another number.
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    groups = jaccard_join.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
-    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))
-    kept = members.groupBy("component_id").agg(first.alias("first")).select(F.col("first._row").alias("_row"))
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    rows = stored(docs.select(row, F.monotonically_increasing_id().alias("number")), "numbered")
+    groups = jaccard_join.near_duplicates(rows.select(F.col("number").alias("doc_id"), "row.text"))
+    members = groups.select(F.col("doc_id").alias("number"), "component_id").join(rows.select("number", "row.doc_id"), "number")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "number"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first.number")
+    return rows.join(kept, "number", "left_semi").select("row.*")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
