@@ -382,6 +382,17 @@ def user_id_anomalies(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- digest
 
+def _tests_by_courses(tests: DataFrame) -> DataFrame:
+    """(course_pk1, courses, tests): of the test items (item_pk1, course_pk1), how many belong to exactly these ``courses``.
+
+    Nearly all tests belong to one course. Counted this way they never meet each instructor of a
+    large course one by one, and a test of several courses still counts once for who teaches them all.
+    """
+    items = tests.groupBy("item_pk1").agg(F.sort_array(F.collect_set("course_pk1")).alias("courses"))
+    counts = items.groupBy("courses").agg(F.count(F.lit(1)).alias("tests"))
+    return counts.select(F.explode("courses").alias("course_pk1"), "courses", "tests")
+
+
 def instructor_action_digest(spark: SparkSession, root: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """One line per instructor with everything the audits ask them to fix.
 
@@ -399,8 +410,9 @@ def instructor_action_digest(spark: SparkSession, root: str, site: SiteProfile =
     people = pairs.groupBy("users_pk1", "user_id", "email").agg(F.countDistinct("course_pk1").alias("courses"))
     forced = (
         pairs.select("users_pk1", "course_pk1")
-        .join(forced_tests(t, None, site).select("course_pk1", "item_pk1"), "course_pk1")
-        .groupBy("users_pk1").agg(F.countDistinct("item_pk1").alias("forced_tests"))
+        .join(_tests_by_courses(forced_tests(t, None, site)), "course_pk1")
+        .groupBy("users_pk1", "courses").agg(F.max("tests").alias("tests"))
+        .groupBy("users_pk1").agg(F.sum("tests").alias("forced_tests"))
     )
     bad = (
         pairs.select("users_pk1", "course_pk1")

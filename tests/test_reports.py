@@ -6,8 +6,9 @@ import datetime as dt
 
 import pytest
 
-from coursesweep.config import InvalidTermError, validate_term
+from coursesweep.config import DEFAULT_SITE, InvalidTermError, validate_term
 from coursesweep.plans import domains, links, roster, storage
+from coursesweep.sources.tables import LmsTables
 from extract_builder import write_extract
 
 T = dt.datetime
@@ -220,3 +221,20 @@ def test_stale_cutoff_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert shifted == base
+
+
+def test_digest_counts_tests_once_without_meeting_each_instructor(spark, scratch):
+    handler = "resource/x-bb-asmt-test-link"
+    placed = [(i, 1) for i in range(100, 130)] + [(200, 1), (200, 2), (201, 2)]  # test 200 belongs to both courses
+    root = write_extract(spark, scratch, {
+        "course_main": [course(1, "1157-INST00-A-1"), course(2, "1157-INST00-B-2")],
+        "users": [user(1, "both"), user(2, "first"), user(3, "second")],
+        "course_users": [enrol(1, 1, 1, "P"), enrol(2, 2, 1, "P"), enrol(3, 1, 2, "P"), enrol(4, 2, 3, "P")],
+        "course_contents": [item(pk, 1, handler=handler) for pk in sorted({pk for pk, _ in placed})],
+        "course_assessment": [(k, crs, "t", "Y") for k, (_, crs) in enumerate(placed)],
+        "link": [(k, pk, "COURSE_ASSESSMENT", k) for k, (pk, _) in enumerate(placed)],
+    })
+    found = {r.user_id: r.forced_tests for r in roster.instructor_action_digest(spark, root).collect()}
+    assert found == {"both": 32, "first": 31, "second": 2}
+    counts = roster._tests_by_courses(roster.forced_tests(LmsTables(spark, root), None, DEFAULT_SITE)).collect()
+    assert sorted(map(tuple, counts)) == [(1, [1], 30), (1, [1, 2], 1), (2, [1, 2], 1), (2, [2], 1)]
