@@ -44,6 +44,8 @@ PERCENT = 80
 BITS = 1024
 # Shared cells that a document must have to be compared, if its size allows to ask for as many.
 ENOUGH = 8
+# Numbers of 64 bits in which the documents to be compared are marked; every task gets them.
+MARKS = 1 << 20
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -151,6 +153,19 @@ def _possible(first: DataFrame) -> DataFrame:
     return enough.select("doc_id").union(settled.select("doc_id")).distinct()
 
 
+def _marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose doc_id is among ``ids``, and few others, without moving any text between tasks.
+
+    Ids are marked in MARKS numbers at most, so what each task gets of them is bounded. A document that
+    shares another's mark is compared in vain, which changes no result.
+    """
+    place = F.xxhash64("doc_id")
+    slot = F.pmod(place, F.lit(MARKS)).alias("slot")
+    mark = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(place, 58).cast("int"))
+    marks = ids.groupBy(slot).agg(F.bit_or(mark).alias("marks"))
+    return docs.withColumn("slot", slot).join(F.broadcast(marks), "slot").where(F.col("marks").bitwiseAND(mark) != 0).select(docs.columns)
+
+
 def _bits(shingles: np.ndarray) -> np.ndarray:
     """Of each bit whether an odd number of shingles falls on it. Sets differ by no fewer shingles than their bits do."""
     return np.packbits(np.bincount((shingles % np.uint64(BITS)).astype(np.int64), minlength=BITS).astype(np.uint8) & 1).view(np.int64)
@@ -212,15 +227,18 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     first = stored(docs.mapInArrow(_first_cells(width, percent), _FIRST), "first-cells")
     sizes = first.where("doc_id is not null").groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
     every = stored(
-        docs.join(_possible(first), "doc_id", "left_semi")
+        _marked(docs, _possible(first))
         .mapInArrow(_sets(width, percent), _SETS)
-        .withColumn("digest", F.unhex(F.sha2("shingles", 256))),
+        .withColumns({"digest": F.unhex(F.sha2("shingles", 256)), "row": F.monotonically_increasing_id()}),
         "possible",
     )
     smallest = every.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    member = stored(every.select("doc_id", "digest").join(smallest, "digest").select("doc_id", "first").distinct(), "equal-sets")
-    alone = member.where("doc_id = first").select("doc_id")
-    sets = every.join(alone, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    member = stored(
+        every.select("doc_id", "digest", "row").join(smallest, "digest").groupBy("doc_id", "first").agg(F.min("row").alias("row")), "equal-sets"
+    )
+    # One row for each set and id, found by its number: the sets themselves are not grouped.
+    sets = every.join(member.where("doc_id = first").select("row"), "row", "left_semi").drop("row")
+    member = member.drop("row")
     cells = _rare_cells(sets)
     group = components(_verified(_nearest(cells), sets, percent))
     links = _verified(_across(cells, group, sets, percent), sets, percent)
@@ -240,8 +258,8 @@ def _rare_cells(sets: DataFrame) -> DataFrame:
     own = sets.select("doc_id", F.posexplode("sketches").alias("sketch", "s")).select(
         "doc_id", "sketch", F.col("s.differ").alias("differ"), F.explode("s.cells").alias("cell")
     )
-    counts = own.groupBy("cell").agg(F.count("*").alias("docs")).where("docs > 1")
-    common = own.join(counts, "cell").groupBy("doc_id", "sketch", "differ").agg(
+    counted = own.withColumn("docs", F.count("*").over(Window.partitionBy("cell"))).where("docs > 1")
+    common = counted.groupBy("doc_id", "sketch", "differ").agg(
         F.sort_array(F.collect_list(F.struct("docs", "cell"))).alias("common")
     )
     total = sets.select("doc_id", F.posexplode("sketches").alias("sketch", "s")).select("doc_id", "sketch", F.size("s.cells").alias("filled"))

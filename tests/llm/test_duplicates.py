@@ -18,6 +18,7 @@ from corpus import SCHEMA, WORDS, documents, passage, words_of
 from corpus_pipeline import without_near_duplicates
 from coursesweep.llm.components import components
 from coursesweep.llm.exact_dedup import DigestIndex, new_index
+from coursesweep.llm import jaccard_join
 from coursesweep.llm.jaccard_join import near_duplicates
 from coursesweep.llm.line_dedup import remove_boilerplate
 from coursesweep.llm.sharding import assign_shards
@@ -76,6 +77,20 @@ def test_near_duplicates_of_nothing(spark):
     assert [tuple(r) for r in only] == [(1, 0, 1)]
 
 
+def test_texts_are_not_moved_to_find_near_duplicates(spark, monkeypatch):
+    plans, store = [], jaccard_join.stored
+    monkeypatch.setattr(jaccard_join, "stored", lambda df, name: plans.append((name, df._jdf.queryExecution().simpleString())) or store(df, name))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were many documents
+    try:
+        rows = documents(50)
+        found = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _near(rows)
+    assert "SortMergeJoin" not in dict(plans)["possible"]
+
+
 def test_repeated_passages_equal_brute_force(spark):
     rows = documents()
     first, expected = {}, {}
