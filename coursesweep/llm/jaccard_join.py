@@ -154,12 +154,12 @@ def _possible(first: DataFrame) -> DataFrame:
 
 
 def _marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose doc_id is among ``ids``, and few others, without moving any text between tasks.
+    """Rows of ``docs`` whose id is among ``ids`` (one column that both have), and few others, without moving any text or set between tasks.
 
     Ids are marked in MARKS numbers at most, so what each task gets of them is bounded. A document that
     shares another's mark is compared in vain, which changes no result.
     """
-    place = F.xxhash64("doc_id")
+    place = F.xxhash64(*ids.columns)
     slot = F.pmod(place, F.lit(MARKS)).alias("slot")
     mark = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(place, 58).cast("int"))
     marks = ids.groupBy(slot).agg(F.bit_or(mark).alias("marks"))
@@ -227,7 +227,7 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     first = stored(docs.mapInArrow(_first_cells(width, percent), _FIRST), "first-cells")
     sizes = first.where("doc_id is not null").groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
     every = stored(
-        _marked(docs, _possible(first))
+        _marked(docs, stored(_possible(first), "possible-ids"))
         .mapInArrow(_sets(width, percent), _SETS)
         .withColumns({"digest": F.unhex(F.sha2("shingles", 256)), "row": F.monotonically_increasing_id()}),
         "possible",
@@ -236,8 +236,8 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     member = stored(
         every.select("doc_id", "digest", "row").join(smallest, "digest").groupBy("doc_id", "first").agg(F.min("row").alias("row")), "equal-sets"
     )
-    # One row for each set and id, found by its number: the sets themselves are not grouped.
-    sets = every.join(member.where("doc_id = first").select("row"), "row", "left_semi").drop("row")
+    # One row for each set and id, found by its number: the sets themselves are neither grouped nor moved.
+    sets = _marked(every, member.where("doc_id = first").select("row")).drop("row")
     member = member.drop("row")
     cells = _rare_cells(sets)
     group = components(_verified(_nearest(cells), sets, percent))
@@ -256,20 +256,15 @@ def _rare_cells(sets: DataFrame) -> DataFrame:
     central is how often documents meet this one in any cell. The text that copies were made from leads there.
     """
     own = sets.select("doc_id", F.posexplode("sketches").alias("sketch", "s")).select(
-        "doc_id", "sketch", F.col("s.differ").alias("differ"), F.explode("s.cells").alias("cell")
+        "doc_id", "sketch", (F.col("s.differ") + 1 - F.size("s.cells")).alias("spare"), F.explode("s.cells").alias("cell")
     )
     counted = own.withColumn("docs", F.count("*").over(Window.partitionBy("cell"))).where("docs > 1")
-    common = counted.groupBy("doc_id", "sketch", "differ").agg(
-        F.sort_array(F.collect_list(F.struct("docs", "cell"))).alias("common")
-    )
-    total = sets.select("doc_id", F.posexplode("sketches").alias("sketch", "s")).select("doc_id", "sketch", F.size("s.cells").alias("filled"))
-    room = F.greatest(F.lit(0), F.col("differ") + 1 - F.col("filled") + F.size("common"))
-    central = F.aggregate("common", F.lit(0).cast("long"), lambda met, c: met + c["docs"])
-    rare = F.explode(F.slice("common", F.lit(1), room.cast("int"))).alias("c")
-    return stored(
-        common.join(total, ["doc_id", "sketch"]).select("doc_id", central.alias("central"), rare).select("doc_id", "central", "c.cell"),
-        "rare-cells",
+    common = counted.groupBy("doc_id", "sketch", "spare").agg(
+        F.sort_array(F.collect_list(F.struct("docs", "cell"))).alias("common"), F.sum("docs").alias("central")
     )
+    room = F.greatest(F.lit(0), F.col("spare") + F.size("common"))
+    rare = F.explode(F.slice("common", F.lit(1), room)).alias("c")
+    return stored(common.select("doc_id", "central", rare).select("doc_id", "central", "c.cell"), "rare-cells")
 
 
 def _nearest(cells: DataFrame) -> DataFrame:

@@ -7,10 +7,12 @@ import itertools
 import random
 import re
 import sys
+import time
 from collections import defaultdict
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 sys.path.insert(0, str(Path(__file__).parent))
 from corpus import SCHEMA, WORDS, documents, passage, words_of
@@ -22,6 +24,7 @@ from coursesweep.llm import jaccard_join
 from coursesweep.llm.jaccard_join import near_duplicates
 from coursesweep.llm.line_dedup import remove_boilerplate
 from coursesweep.llm.sharding import assign_shards
+from coursesweep.llm.stored import stored
 from coursesweep.llm.substring_dedup import remove_repeats
 
 
@@ -89,6 +92,22 @@ def test_texts_are_not_moved_to_find_near_duplicates(spark, monkeypatch):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _near(rows)
     assert "SortMergeJoin" not in dict(plans)["possible"]
+    assert "SortMergeJoin" not in dict(plans)["rare-cells"]  # nor are the shingle sets
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    def shuffled():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in files.mkString("\n").split("\n") if "shuffle_" in name}
+
+    before = shuffled()
+    counted = stored(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counted")
+    for _ in range(50):  # Spark deletes them in the background
+        if not shuffled() - before:
+            break
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert sum(r["count"] for r in counted.collect()) == 1000
 
 
 def test_repeated_passages_equal_brute_force(spark):
