@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursesweep.llm.components import components
-from coursesweep.llm.stored import stored
+from coursesweep.llm.stored import stored, stored_alone
 from coursesweep.llm.words import hashed, mixed, slices, windows, words
 
 WIDTH = 5
@@ -44,6 +44,8 @@ PERCENT = 80
 BITS = 1024
 # Shared cells that a document must have to be compared, if its size allows to ask for as many.
 ENOUGH = 8
+# Bytes of text that a task works on at once.
+SLICE = 2 << 20
 # Numbers of 64 bits in which the documents to be compared are marked; every task gets them.
 MARKS = 1 << 20
 
@@ -107,7 +109,7 @@ def _first_cells(width: int, percent: int):
     """
 
     def first_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE):
             heads, values = [], []
             for doc, shingles in zip(batch.column("doc_id").to_pylist(), shingle_sets(batch.column("text"), width)):
                 for band, value, differ in sketches(shingles, percent):
@@ -176,7 +178,7 @@ _SETS = "doc_id long, shingles binary, sketches array<struct<differ:int,cells:ar
 
 def _sets(width: int, percent: int):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE):
             found = shingle_sets(batch.column("text"), width)
             cells = [
                 [{"differ": differ, "cells": value.view(np.int64)} for _, value, differ in sketches(shingles, percent)]
@@ -223,6 +225,10 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     Repeated ids count as one document with any of the texts; a row
     without an id is left out. Other columns are ignored.
     """
+    return stored_alone(lambda: _grouped(docs, width, percent), "near-duplicates")
+
+
+def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
     first = stored(docs.mapInArrow(_first_cells(width, percent), _FIRST), "first-cells")
     sizes = first.where("doc_id is not null").groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))

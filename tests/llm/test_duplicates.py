@@ -26,6 +26,7 @@ from coursesweep.llm.line_dedup import remove_boilerplate
 from coursesweep.llm.sharding import assign_shards
 from coursesweep.llm.stored import stored
 from coursesweep.llm.substring_dedup import remove_repeats
+from coursesweep.session import checkpoint_dir, file_system
 
 
 def _groups(pairs, nodes):
@@ -95,6 +96,18 @@ def test_texts_are_not_moved_to_find_near_duplicates(spark, monkeypatch):
     assert "SortMergeJoin" not in dict(plans)["rare-cells"]  # nor are the shingle sets
 
 
+def test_near_duplicates_leave_only_their_result_on_disk(spark):
+    def tables():
+        files, place = file_system(spark, checkpoint_dir(spark))
+        return {status.getPath().getName() for status in files.listStatus(place)} if files.exists(place) else set()
+
+    before = tables()
+    rows = documents(50)
+    found = near_duplicates(spark.createDataFrame(rows, SCHEMA))
+    assert [name.rsplit("-", 1)[0] for name in tables() - before] == ["near-duplicates"]
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == _near(rows)
+
+
 def test_stored_tables_leave_no_shuffle_files(spark):
     def shuffled():
         files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
