@@ -1,4 +1,4 @@
-"""Set-level operators shared by the reports: anti joins, lookups, first-per-group."""
+"""Set-level operators shared by the reports: anti joins, lookups, first-per-group, sorted pairs."""
 
 from __future__ import annotations
 
@@ -7,6 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coursesweep.session import checkpoint_dir, scratch_path
+
+# Most rows that ``sorted_pairs`` sends to every executor, and the pairs that one task makes.
+MOST_SENT_ROWS = 500_000
+PAIRS_PER_TASK = 500_000
+
 
 def not_in(rows: DataFrame, col: str, valid: DataFrame, valid_col: str) -> DataFrame:
     """Rows whose ``col`` is ``NOT IN`` the valid values, with SQL null semantics.
@@ -53,3 +59,30 @@ def first_per_group(
     if skip_nulls:
         key = F.when(F.col(value).isNotNull(), key)
     return rows.groupBy(*group).agg(F.min_by(F.col(value), key).alias(alias))
+
+
+def sorted_pairs(left: DataFrame, right: DataFrame, on: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``left`` joined with ``right`` on ``on``, sorted by columns of ``left``.
+
+    Where a key has many rows on both sides, there are far more pairs than rows. So ``left`` is
+    sorted, and each of its tasks makes its pairs in that order from all of ``right``: no pair is
+    shuffled or sorted. Only a ``right`` of more than ``MOST_SENT_ROWS`` rows is joined and sorted as usual.
+    """
+    spark = left.sparkSession
+    checkpoint_dir(spark)
+
+    def saved(rows: DataFrame, name: str) -> DataFrame:
+        path = scratch_path(spark, name)
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    right = saved(right, "pairs-right")
+    if right.count() > MOST_SENT_ROWS:
+        return left.join(right, on).orderBy(*order)
+    matches = right.groupBy(*on).agg(F.count("*").alias("_matches"))
+    left = saved(left.join(matches, on), "pairs-left")
+    pairs = left.agg(F.sum("_matches")).first()[0] or 0
+    tasks = pairs // PAIRS_PER_TASK + 1
+    # A checkpoint keeps the order of its rows, which the optimizer would drop as needless below a join.
+    in_order = left.drop("_matches").repartitionByRange(tasks, *order).sortWithinPartitions(*order).checkpoint()
+    return in_order.join(F.broadcast(right), on)

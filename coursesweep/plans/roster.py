@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursesweep.config import DEFAULT_SITE, SiteProfile, validate_term
@@ -25,6 +25,7 @@ from coursesweep.functions.terms import (
 )
 from coursesweep.functions.text import strip_space
 from coursesweep.operators.current import rows_at_group_max
+from coursesweep.operators.relational import sorted_pairs
 from coursesweep.sources.tables import LmsTables
 
 # The extract ends on 2016-06-30; reports run "as of" the following day by default.
@@ -135,13 +136,42 @@ def forced_test_rows(t: LmsTables, term: str | None, site: SiteProfile, initials
     With ``initials`` only user ids starting ``a``-``z`` are kept, as the
     per-initial batching of the notice run does.
     """
+    return forced_tests(t, term, site).join(notified_instructors(t, site, initials), "course_pk1")
+
+
+def notified_instructors(t: LmsTables, site: SiteProfile, initials: bool = True) -> DataFrame:
+    """Each course's instructors as the forced tests' report names them."""
     users = t["users"].select(
         F.col("pk1").alias("users_pk1"), "user_id",
         F.col("firstname").alias("first_name"), F.col("lastname").alias("last_name"), "email",
     )
     if initials:
         users = users.where(initial_in_range(F.col("user_id"), 0, "a", "z"))
-    return forced_tests(t, term, site).join(instructor_pairs(t, site), "course_pk1").join(users, "users_pk1")
+    return instructor_pairs(t, site).join(users, "users_pk1")
+
+
+def forced_tests_by_instructor(t: LmsTables, term: str | None, site: SiteProfile, group: Column | None = None) -> DataFrame:
+    """The rows of ``force_completion_report``.
+
+    With ``group``, an expression of ``course_id``, they have it as ``term`` and are sorted by it
+    first. Rows where it is null are left out.
+    """
+    from coursesweep.plans.content import item_paths
+
+    tests = forced_tests(t, term, site)
+    paths = item_paths(t.spark, t, site, tests.select(F.col("item_pk1").alias("id"))).select("item_pk1", "path")
+    # Tests of a folder stay together, which makes the written report smaller.
+    placed = tests.join(paths, "item_pk1", "left").select(
+        "course_pk1", "course_id", "course_name", "test_name", F.coalesce("path", F.lit("")).alias("path")
+    ).orderBy("course_pk1", "path", "test_name")
+    people, on, order = notified_instructors(t, site), ["course_pk1"], ["user_id"]
+    if group is not None:
+        placed = placed.withColumn("term", group)
+        terms = t.courses("course_id").select(F.col("pk1").alias("course_pk1"), group.alias("term")).distinct()
+        people, on, order = people.join(terms, "course_pk1"), ["course_pk1", "term"], ["term", "user_id"]
+    return sorted_pairs(people, placed, on, order).select(
+        "user_id", "first_name", "last_name", "email", "course_id", "course_name", "test_name", "path", *on[1:]
+    )
 
 
 def force_completion_report(
@@ -152,17 +182,7 @@ def force_completion_report(
     The path is the breadcrumb of the item's ancestors (top first), from a walk
     over the folders. Sorted by user id.
     """
-    from coursesweep.plans.content import item_paths
-
-    term = validate_term(term)
-    t = LmsTables(spark, root)
-    rows = forced_test_rows(t, term, site)
-    tests = forced_tests(t, term, site).select(F.col("item_pk1").alias("id"))
-    paths = item_paths(spark, t, site, tests).select("item_pk1", "path")
-    return rows.join(paths, "item_pk1", "left").select(
-        "user_id", "first_name", "last_name", "email", "course_id", "course_name", "test_name",
-        F.coalesce("path", F.lit("")).alias("path"),
-    ).orderBy("user_id")
+    return forced_tests_by_instructor(LmsTables(spark, root), validate_term(term), site)
 
 
 def force_completion_summary(spark: SparkSession, root: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
@@ -184,6 +204,7 @@ def items_with_instructors(t: LmsTables, items: DataFrame, site: SiteProfile) ->
     users = t["users"].select(F.col("pk1").alias("users_pk1"), "user_id", "email")
     return (
         items.select(F.col("crsmain_pk1").alias("course_pk1"), "title")
+        .distinct()
         .join(courses, "course_pk1")
         .join(instructor_pairs(t, site), "course_pk1")
         .join(users, "users_pk1")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from coursesweep.config import DEFAULT_SITE, validate_term
 from coursesweep.plans import domains, links, roster, storage
 from coursesweep.session import lasting_path
-from coursesweep.sources.export import PLACE, stored_report, write_report
+from coursesweep.sources.export import PLACE, REPORTS_OF_PAIRS, stored_report, write_report
 from coursesweep.sources.schemas import SCHEMAS
 from coursesweep.sources.tables import files_digest, table_path
 
@@ -85,8 +85,9 @@ def run_reports_for_term(
         else:
             df = build(spark, root, term=term)
         written = stored_report(df, f"{out_dir}/data/{report}")
+        in_order = df if report in REPORTS_OF_PAIRS else written.orderBy(PLACE).drop(PLACE)
         write_report(
-            written.orderBy(PLACE).drop(PLACE), f"{out_dir}/export", report, None if report_term == "all" else term, run_ts, labelled=True
+            in_order, f"{out_dir}/export", report, None if report_term == "all" else term, run_ts, labelled=True, rows=written.count()
         )
         rows = written.agg(F.count(F.lit(1)).alias("rows"))
         rows.select(F.lit(report_term).alias("term"), "rows").write.mode("overwrite").parquet(entry)

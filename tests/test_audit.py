@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import csv
 import glob
+import gzip
 
+import pytest
+
+from coursesweep.operators import relational
 from coursesweep.plans import audit, links, roster, runner, storage
 from coursesweep.sources import export
 from coursesweep.sources.tables import LmsTables
@@ -65,3 +69,37 @@ def test_export_is_named_by_the_term_used(spark, scratch):
         back = export.export_report(spark, data_dir("sf0.001"), report, f"{scratch}/{report}", run_ts=roster.dt.datetime(2016, 7, 1))
         assert glob.glob(f"{scratch}/{report}/*") == [f"{scratch}/{report}/{name}_20160701-000000"]
         assert back.columns
+
+
+@pytest.mark.parametrize("sent", [0, 1000])
+def test_pairs_are_sorted_without_being_shuffled(spark, monkeypatch, sent):
+    """A key with many rows on both sides; null keys meet nothing."""
+    monkeypatch.setattr(relational, "MOST_SENT_ROWS", sent)
+    monkeypatch.setattr(relational, "PAIRS_PER_TASK", 500)
+    left = [(1, f"u{k * 37 % 100:02}") for k in range(100)] + [(2, "u05"), (2, "u05"), (3, "u06"), (None, "u07")]
+    right = [(1, f"t{k}") for k in range(40)] + [(2, "t1"), (4, "t2"), (None, "t3")]
+    pairs = relational.sorted_pairs(
+        spark.createDataFrame(left, "k int, name string"), spark.createDataFrame(right, "k int, test string"), ["k"], ["name"])
+    got = [tuple(r) for r in pairs.collect()]
+    assert sorted(got) == sorted((k, name, test) for k, name in left for other, test in right if k is not None and k == other)
+    assert [name for _, name, _ in got] == sorted(name for _, name, _ in got)
+    if sent:
+        assert pairs.rdd.getNumPartitions() > 4
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+        assert "partitioning(" not in plan and "Sort" not in plan
+
+
+def test_long_reports_of_pairs_are_exported_in_order(spark, scratch, monkeypatch):
+    monkeypatch.setattr(export, "SPREADSHEET_ROWS", 20)
+    monkeypatch.setattr(relational, "PAIRS_PER_TASK", 20)
+    root = data_dir("sf0.01")
+    expected = roster.force_completion_report(spark, root, "1157").collect()
+    runner.run_reports_for_term(spark, root, "1157", out_dir=f"{scratch}/run")
+    [path] = glob.glob(f"{scratch}/run/*/export/force_completion_report_1157_*")
+    lines = []
+    for file in sorted(glob.glob(f"{path}/part-*.csv.gz")):
+        with gzip.open(file, "rt", encoding="utf-8", newline="") as part:
+            lines += list(csv.reader(part, escapechar="\\"))[1:]
+    assert len(lines) == len(expected) > 20
+    assert [line[0] for line in lines] == [r["user_id"] for r in expected] == sorted(r["user_id"] for r in expected)
+    assert export.read_report(spark, path).count() == len(expected)
