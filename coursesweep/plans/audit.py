@@ -19,7 +19,7 @@ from coursesweep.functions.terms import has_valid_term_scope, id_prefix, in_any_
 from coursesweep.operators.current import latest_versions
 from coursesweep.plans import domains, links, roster, storage
 from coursesweep.session import lasting_path
-from coursesweep.sources.export import stored_report, write_report_by_term
+from coursesweep.sources.export import REPORTS_OF_PAIRS, stored_report, write_report_by_term
 from coursesweep.sources.extract import load_lms_extract
 from coursesweep.sources.tables import LmsTables
 
@@ -58,7 +58,7 @@ def reports_of_all_terms(spark: SparkSession, root: str, facts: DataFrame, as_of
         "orphaned_internal_report": storage.orphaned_internal_report(spark, root, site).withColumn("term", every),
         "integration_usage_report": roster.integration_usage_report(spark, root, site=site).withColumn("term", every),
         "zero_credit_managed_courses": domains.zero_credit_managed_courses(spark, root, site).withColumn("term", every),
-        "force_completion_report": roster.force_completion_report(spark, root, site=site).withColumn("term", of_course),
+        "force_completion_report": roster.forced_tests_by_instructor(t, None, site, of_course),
         "hardlinks_report": hard.withColumn("term", of_course),
         "hardlinks_greedy_report": links.html_file_markers(t, scanned, site).unionByName(hard).withColumn("term", of_course),
         "media_files_report": storage.media_files_report(spark, root, site=site).withColumn("term", of_path("file_path")),
@@ -87,8 +87,10 @@ def audit_all_terms(
     counts = None
     for report, rows in reports_of_all_terms(spark, published, facts, as_of, site).items():
         own = [ALL] if report in TERMLESS else terms
-        data = stored_report(rows.where(F.col("term").isin(own)), f"{out_dir}/data/{report}")
-        write_report_by_term(data, own, f"{out_dir}/export", report, dt.datetime.combine(as_of, dt.time()))
+        rows = rows.where(F.col("term").isin(own))
+        data = stored_report(rows, f"{out_dir}/data/{report}")
+        in_order = rows if report in REPORTS_OF_PAIRS else None
+        write_report_by_term(data, own, f"{out_dir}/export", report, dt.datetime.combine(as_of, dt.time()), in_order)
         expected = spark.createDataFrame([(report, term) for term in own], "report string, term string")
         counted = expected.join(data.groupBy("term").agg(F.count("*").alias("rows")), "term", "left")
         counts = counts.unionByName(counted) if counts else counted
