@@ -13,6 +13,7 @@ from coursesweep.plans import audit, links, roster, runner, storage
 from coursesweep.sources import export
 from coursesweep.sources.tables import LmsTables
 from conftest import data_dir
+from extract_builder import write_extract
 
 
 def test_counts_equal_the_single_reports(spark, scratch):
@@ -92,7 +93,15 @@ def test_pairs_are_sorted_without_being_shuffled(spark, monkeypatch, sent):
 def test_long_reports_of_pairs_are_exported_in_order(spark, scratch, monkeypatch):
     monkeypatch.setattr(export, "SPREADSHEET_ROWS", 20)
     monkeypatch.setattr(relational, "PAIRS_PER_TASK", 20)
-    root = data_dir("sf0.01")
+    day = roster.dt.datetime(2013, 1, 1)
+    root = write_extract(spark, f"{scratch}/extract", {
+        "course_main": [(1, "1157-INST00-A", "A", "Y", day, day)],
+        "users": [(k, f"{'abcdefghij'[k * 7 % 10]}{k}", "F", "L", None) for k in range(10)],
+        "course_users": [(k, 1, k, "P", "Y", day, day) for k in range(10)],
+        "course_contents": [(k, None, 1, f"Test {k}", "resource/x-bb-asmt-test-link", "Y", None, day, day) for k in range(9)],
+        "course_assessment": [(k, 1, f"Test {k}", "Y") for k in range(9)],
+        "link": [(k, k, "COURSE_ASSESSMENT", k) for k in range(9)],
+    })
     expected = roster.force_completion_report(spark, root, "1157").collect()
     runner.run_reports_for_term(spark, root, "1157", out_dir=f"{scratch}/run")
     [path] = glob.glob(f"{scratch}/run/*/export/force_completion_report_1157_*")
@@ -100,6 +109,6 @@ def test_long_reports_of_pairs_are_exported_in_order(spark, scratch, monkeypatch
     for file in sorted(glob.glob(f"{path}/part-*.csv.gz")):
         with gzip.open(file, "rt", encoding="utf-8", newline="") as part:
             lines += list(csv.reader(part, escapechar="\\"))[1:]
-    assert len(lines) == len(expected) > 20
+    assert len(lines) == len(expected) == 90
     assert [line[0] for line in lines] == [r["user_id"] for r in expected] == sorted(r["user_id"] for r in expected)
     assert export.read_report(spark, path).count() == len(expected)
