@@ -27,8 +27,10 @@ from coursesweep.llm.tokens import PieceEncoder
 from coursesweep.llm.words import slices
 
 CAPACITY = 4096
-# Tokenized pieces of text that a worker remembers: at some 200 bytes each about 200 MB.
+# Tokenized pieces of text that a worker remembers: at some 40 bytes each about 40 MB.
 REMEMBERED = 1 << 20
+# Bytes of text that a task works on at once.
+SLICE = 4 << 20
 # Ranks are counted in so many parts of each length, so that one frequent length is no single task.
 CELLS = 64
 
@@ -92,7 +94,7 @@ def _encoder(tokenizer: str) -> PieceEncoder:
 def _cut(tokenizer: str, end: int, capacity: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE):
             ids, rows = _encoder(tokenizer).encode(batch.column("text"))
             ids, rows = np.insert(ids, rows[1:], end), rows + np.arange(len(rows))
             tokens = np.diff(rows)

@@ -32,7 +32,10 @@ class Coded(NamedTuple):
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batches cut so that each holds about ``limit`` bytes of text, or a single longer row."""
+    """The batches cut so that each holds about ``limit`` bytes of text, or a single longer row.
+
+    After each, Arrow gives back the memory it has finished with: workers outlive their tasks, and would keep it.
+    """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(sizes)
@@ -42,6 +45,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BY
             stop = max(start + 1, int(np.searchsorted(ends, done + limit, "right")))
             yield batch.slice(start, stop - start)
             start = stop
+            pa.default_memory_pool().release_unused()
 
 
 def pieces(texts: pa.Array, marks: bool = False) -> Coded:

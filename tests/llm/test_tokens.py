@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import sys
+import tracemalloc
 import zlib
 from collections import defaultdict
 from pathlib import Path
@@ -19,6 +20,7 @@ sys.path.insert(0, str(Path(__file__).parent))
 from corpus import SCHEMA, documents
 
 from coursesweep.llm import byte_bpe, packing, queries, sharding, words
+from coursesweep.llm.tokens import PieceEncoder
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ODD_TEXTS = ["<|endoftext|> don't we'll", "🙂🙂 é é İ", "a" * 300 + "!" * 90 + " " * 33, "\n\n  x \t\r\n", "3.14,15;9"]
@@ -104,6 +106,27 @@ def test_packed_sequences_hold_every_token_once(spark):
     assert packing.pack(spark.createDataFrame([], SCHEMA), content, end=2).count() == 0
 
 
+def test_a_worker_remembers_pieces_in_little_memory():
+    encoder = PieceEncoder(Tokenizer.from_file(_file("word_bpe_49k.json")))
+    texts = pa.array([" ".join(f"w{i}x{k}" for k in range(200)) for i in range(100)])
+    arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    encoder.encode(texts)
+    kept = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - arrow
+    tracemalloc.stop()
+    assert len(encoder.known) == 20_000 and kept < 80 * 20_000
+
+
+def test_tokens_stay_the_same_when_pieces_are_forgotten():
+    tokenizer = Tokenizer.from_file(_file("word_bpe_49k.json"))
+    encoder, rng = PieceEncoder(tokenizer, remembered=40), random.Random(5)
+    for _ in range(30):
+        texts = [" ".join(rng.choice(["one", "two", "x" * 70, str(rng.randrange(99))]) for _ in range(rng.randrange(9))) for _ in range(6)]
+        ids, rows = encoder.encode(pa.array([*texts, None]))
+        assert [ids[a:b].tolist() for a, b in zip(rows[:-1], rows[1:])] == [tokenizer.encode(t, add_special_tokens=False).ids for t in [*texts, ""]]
+        assert len(encoder.known) <= 40
+
+
 def test_packs_waste_little():
     rng = random.Random(4)
     counts = defaultdict(int)
